@@ -8,12 +8,12 @@ only for the columns concerned is that table joined.
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import array_of, literal, quote
-from riskloom.ml.stage import ColumnsStage, param
+from riskloom.ml.stage import ColumnsStage, StageWriter, param
 from riskloom.operators.columns import with_expressions
 from riskloom.operators.ordering import running_totals
 from riskloom.operators.reshape import cells
@@ -39,7 +39,7 @@ class LevelCodeModel(Model, ColumnsStage):
 
     code_table: DataFrame | None = None
 
-    def write(self) -> DefaultParamsWriter:
+    def write(self) -> StageWriter:
         """Return a writer that also saves the code table."""
         return _CodeTableWriter(self)
 
@@ -125,7 +125,8 @@ class OrdinalEncoder(_LevelEncoder):
             .agg(F.count("*").alias("copies"), F.lit(1).alias("levels"))
         )
         ranked = running_totals(levels, ["position"], {"value": "asc"}, ["levels"])
-        return self._model(ranked.withColumn("codes", F.expr("array(running_levels - 1)")), [-1])
+        table = ranked.withColumn("codes", F.expr("array(int(running_levels - 1))"))
+        return self._model(table, unseen=[-1])
 
 
 class TargetEncoder(_LevelEncoder):
@@ -172,11 +173,11 @@ class TargetEncoder(_LevelEncoder):
         return self._model(table, overall, fold)
 
 
-class _CodeTableWriter(DefaultParamsWriter):
+class _CodeTableWriter(StageWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
-        if self.instance.code_table is not None:
-            self.instance.code_table.write.parquet(join_path(path, "codes"))
+        if self.stage.code_table is not None:
+            self.stage.code_table.write.parquet(join_path(path, "codes"))
 
 
 class _CodeTableReader(DefaultParamsReader):

@@ -1,13 +1,14 @@
 """The base of all pipeline stages, and versioned storage for fitted ones."""
 
+import json
 from typing import Any, ClassVar
 
 from pyspark.ml import Transformer
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, MLWritable, MLWriter
 from pyspark.sql import SparkSession
 
-from riskloom.sources.storage import newest_version, publish
+from riskloom.sources.storage import join_path, newest_version, publish, write_text
 
 
 def param(name: str, doc: str) -> Param:
@@ -15,7 +16,26 @@ def param(name: str, doc: str) -> Param:
     return Param(Params._dummy(), name, doc)
 
 
-class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
+class StageWriter(MLWriter):
+    """Writes parameters in MLlib's own format, but without its Spark job for every stage."""
+
+    def __init__(self, stage: Params):
+        super().__init__()
+        self.stage = stage
+
+    def saveImpl(self, path: str) -> None:
+        """Write the metadata file that ``DefaultParamsReader`` expects."""
+        metadata = {
+            "class": f"{type(self.stage).__module__}.{type(self.stage).__name__}",
+            "uid": self.stage.uid,
+            "sparkVersion": self.sparkSession.version,
+            "paramMap": {key.name: value for key, value in self.stage.extractParamMap().items()},
+            "defaultParamMap": {},
+        }
+        write_text(self.sparkSession, join_path(path, "metadata", "part-0"), json.dumps(metadata))
+
+
+class Stage(Params, DefaultParamsReadable, MLWritable):
     """A stage that takes its parameters as keywords and is saved and loaded with them."""
 
     DEFAULTS: ClassVar[dict[str, Any]] = {}
@@ -28,6 +48,10 @@ class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
     def __getitem__(self, name: str) -> Any:
         return self.getOrDefault(name)
 
+    def write(self) -> StageWriter:
+        """Return the writer that ``save`` and pipelines use."""
+        return StageWriter(self)
+
 
 class ColumnsStage(Stage):
     """A stage that works on a list of columns and passes all others through."""

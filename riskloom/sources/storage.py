@@ -9,6 +9,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,6 +102,13 @@ def publish(
     return Version(number, kind, path)
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small text file without running a Spark job."""
+    files, path = _locate(spark, location)
+    with closing(files.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
 def _locate(spark: SparkSession, location: str):
     """Return the Hadoop file system that serves ``location``, and its path object."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
