@@ -25,15 +25,6 @@ from riskloom.sources.tables import read_path, read_table, write_table
 from riskloom.streaming import history, requests
 from riskloom.streaming.runner import read_arrivals
 
-EXPLORATIONS = {
-    "applications": exploration.explore_applications,
-    "bureau": exploration.explore_bureau,
-    "previous_application": exploration.explore_previous_applications,
-    "installments_payments": exploration.explore_installments,
-    "pos_cash_balance": exploration.explore_pos_cash,
-    "credit_card_balance": exploration.explore_credit_cards,
-}
-
 REPORTS = {
     function.__name__: function
     for function in (
@@ -44,6 +35,7 @@ REPORTS = {
         profiles.anomaly_report,
         profiles.value_frequencies,
         profiles.category_entropy,
+        profiles.columns_to_drop,
         profiles.history_histograms,
         profiles.histogram_by_target,
         profiles.target_rate_by_value,
@@ -51,6 +43,7 @@ REPORTS = {
         associations.application_hypothesis_tests,
         associations.chi_square_vs_target,
         associations.cramers_v_matrix,
+        associations.correlated_category_pairs,
         associations.application_kendall_matrix,
         associations.approx_kendall_matrix,
         associations.correlated_feature_pairs,
@@ -61,7 +54,7 @@ REPORTS = {
     )
 }
 
-_CHOICES = {"table": EXPLORATIONS, "name": REPORTS, "feature_set": FEATURE_SETS}
+_CHOICES = {"table": exploration.STUDIES, "name": REPORTS, "feature_set": FEATURE_SETS}
 
 
 def ingest(
@@ -78,9 +71,16 @@ def ingest(
     ingest_sources(sources, application_dir, history_dir, sample_dir, seed).show(truncate=False)
 
 
-def explore(spark: SparkSession, table: str, data_dir: str, output_dir: str) -> None:
-    """Profile one table, full or sampled, and relate its features to default."""
-    EXPLORATIONS[table](spark, data_dir, output_dir)
+def screen(spark: SparkSession, applications: str, output_dir: str) -> None:
+    """Describe every application column by its gaps, variety and link to default."""
+    exploration.study_applications(_applications(spark, applications), output_dir)
+
+
+def explore(
+    spark: SparkSession, table: str, applications: str, history_dir: str, output_dir: str
+) -> None:
+    """Profile one history table, full or sampled, and relate its features to default."""
+    exploration.study_history(table, _applications(spark, applications), history_dir, output_dir)
 
 
 def report(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> None:
@@ -208,6 +208,7 @@ def stream_decisions(
 
 JOBS = (
     ingest,
+    screen,
     explore,
     report,
     features,
@@ -246,7 +247,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., None]) ->
         elif parameter.default is parameter.empty:
             command.add_argument(flag, required=True, **value)
         else:
-            command.add_argument(flag, default=parameter.default, help="%(default)r if unset", **value)
+            value |= {"default": parameter.default, "help": "%(default)r if unset"}
+            command.add_argument(flag, **value)
 
 
 def _applications(spark: SparkSession, path: str) -> DataFrame:

@@ -21,7 +21,7 @@ def parse_integer(text: Column, dtype: str = "bigint") -> Column:
 def parse_double(text: Column) -> Column:
     """Read a finite decimal number with an optional exponent."""
     value = text.try_cast("double")
-    return F.when(text.rlike(DOUBLE_PATTERN) & (F.abs(value) < float("inf")), value)
+    return F.when(text.rlike(DOUBLE_PATTERN), F.when(F.abs(value) < float("inf"), value))
 
 
 def parse_typed_number(text: Column) -> Column:

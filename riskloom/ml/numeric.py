@@ -1,20 +1,19 @@
 """Standardise, compress and multiply named numeric columns."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Model, Transformer
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.functions.naming import product_name, require_unique
-from riskloom.functions.sql import array_of, literal, quote
+from riskloom.functions.sql import literal, quote
 from riskloom.ml.stage import ColumnsStage, param
 from riskloom.operators.columns import with_expressions
-from riskloom.operators.reshape import cells
+from riskloom.operators.reshape import as_matrix, cells, packed
 
 
 class StandardizerModel(Model, ColumnsStage):
@@ -73,7 +72,9 @@ class PrincipalComponentsModel(Model, ColumnsStage):
 class PrincipalComponents(Estimator, ColumnsStage):
     """Learns the fewest components that explain more than ``varianceShare`` of filled columns.
 
-    Each component is signed so that its largest loading is positive.
+    Each component is signed so that its largest loading is positive. Spark sums the covariance and
+    numpy decomposes it, because the LAPACK port behind MLlib's ``PCA`` can fail to converge when
+    several folds are fitted at the same time.
     """
 
     outputPrefix = param("outputPrefix", "the start of the score columns' names")
@@ -81,27 +82,22 @@ class PrincipalComponents(Estimator, ColumnsStage):
     DEFAULTS = {"outputPrefix": "pca", "varianceShare": 0.9}
 
     def _fit(self, dataset: DataFrame) -> PrincipalComponentsModel:
-        moments = _moments(dataset, self["inputCols"])
-        varies = any(column.deviation for column in moments)
-        loadings, ratios = self._decompose(dataset) if varies else ([], [])
+        columns = self["inputCols"]
+        centres = [column.centre or 0.0 for column in _moments(dataset, columns)]
+        variances, axes = np.linalg.eigh(_scatter_matrix(dataset, columns, centres))
+        loadings, ratios = [], []
+        for variance, axis in zip(variances[::-1], axes.T[::-1]):
+            if variance > 0 and sum(ratios) <= self["varianceShare"]:
+                loadings.append((axis * np.sign(max(axis, key=abs))).tolist())
+                ratios.append(float(variance / variances.sum()))
         return PrincipalComponentsModel(
-            inputCols=self["inputCols"],
+            inputCols=columns,
             outputPrefix=self["outputPrefix"],
-            centres=[column.centre for column in moments],
+            centres=centres,
             loadings=loadings,
             explainedRatios=ratios,
         )
 
-    def _decompose(self, dataset: DataFrame) -> tuple[list[list[float]], list[float]]:
-        columns = self["inputCols"]
-        values = F.expr(array_of(f"double({quote(name)})" for name in columns))
-        vectors = dataset.select(array_to_vector(values).alias("values"))
-        fitted = PCA(k=len(columns), inputCol="values").fit(vectors)
-        ratios = fitted.explainedVariance.toArray()
-        kept = np.searchsorted(np.cumsum(ratios), self["varianceShare"], side="right") + 1
-        loadings = [axis * np.sign(max(axis, key=abs)) for axis in fitted.pc.toArray().T[:kept]]
-        return [axis.tolist() for axis in loadings], ratios[:kept].tolist()
-
 
 class PolynomialProducts(Transformer, ColumnsStage):
     """Adds every product of two up to ``degree`` inputs as a named column."""
@@ -132,3 +128,21 @@ def _moments(df: DataFrame, columns: Sequence[str]) -> list[Row]:
     )
     found = {row.position: row for row in moments.collect()}
     return [found.get(at, Row(centre=None, deviation=None)) for at in range(len(columns))]
+
+
+def _scatter_matrix(df: DataFrame, columns: Sequence[str], centres: Sequence[float]) -> np.ndarray:
+    """Sum the products of every two centred columns; a null counts as the centre."""
+    width = len(columns)
+
+    def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((width, width))
+        for batch in batches:
+            centred = np.nan_to_num(as_matrix(batch.column(0), width) - centres)
+            sums += centred.T @ centred
+        yield pa.record_batch({"cell": np.arange(sums.size), "total": sums.ravel()})
+
+    per_task = df.select(packed(columns)).mapInArrow(sum_products, "cell long, total double")
+    matrix = np.zeros((width, width))
+    for cell, total in per_task.groupBy("cell").sum("total").collect():
+        matrix.flat[cell] = total
+    return matrix

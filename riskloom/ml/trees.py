@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riskloom.ml.examples import FEATURES
 from riskloom.operators.ordering import with_rank
+from riskloom.operators.reshape import as_matrix
 from riskloom.sources.storage import join_path
 from riskloom.sources.tables import collect_bounded, small_table
 
@@ -47,7 +48,7 @@ class TreeEnsemble:
         )
 
     def importance(self) -> DataFrame:
-        """Rank every input by the nodes that split on it, beside its share of the loss reduction."""
+        """Rank every input by the nodes that split on it, beside its share of loss reduction."""
         shares = self.model.featureImportances.toArray().tolist()
         inputs = small_table(
             self.nodes.sparkSession,
@@ -61,20 +62,19 @@ class TreeEnsemble:
         return ranked.select("importance_rank", *report.columns)
 
     def explain(self, vectors: DataFrame) -> DataFrame:
-        """Add ``contributions``, one per input, which add up from ``base_value`` to the log-odds."""
+        """Add ``contributions``, one per input, which lead from ``base_value`` to the log-odds."""
         leaves = self._leaves()
         shared = vectors.sparkSession.sparkContext.broadcast(leaves)
         width = len(self.inputs)
 
         @F.arrow_udf("array<double>")
         def contributions(rows: pa.Array) -> pa.Array:
-            values = shapley_values(rows.flatten().to_numpy().reshape(-1, width), shared.value)
+            values = shapley_values(as_matrix(rows, width), shared.value)
             return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * width, values.ravel())
 
         base_value = math.fsum(value * shares.prod() for *_, shares, value in leaves)
-        return vectors.withColumns(
-            {"contributions": contributions(vector_to_array(FEATURES)), "base_value": F.lit(base_value)}
-        )
+        explained = vectors.withColumn("contributions", contributions(vector_to_array(FEATURES)))
+        return explained.withColumn("base_value", F.lit(base_value))
 
     def _leaves(self) -> list[Leaf]:
         rows = collect_bounded(self.nodes, MAX_NODES, "tree nodes")

@@ -35,7 +35,7 @@ class FoldScore(NamedTuple):
 def prepare_folds(rows: DataFrame, preprocessor: Preprocessor, count: int = 3) -> list[Examples]:
     """Hold out each stratified fold in turn. The same rows and seed give the same folds."""
     conditions = preprocessor.folds(rows, count)
-    return map_concurrently(lambda is_training: preprocessor.examples(rows, is_training), conditions)
+    return map_concurrently(lambda condition: preprocessor.examples(rows, condition), conditions)
 
 
 def cross_validate(folds: Sequence[Examples], learner: Estimator) -> list[FoldScore]:

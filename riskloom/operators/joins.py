@@ -1,13 +1,14 @@
 """Equi-joins between parents, their history and their features."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.naming import require_unique
-from riskloom.operators.cleaning import fill_constant, is_one_of
+from riskloom.functions.sql import aliased, quote
+from riskloom.operators.cleaning import is_one_of
 from riskloom.sources.schemas import Link
 
 # The most numeric values (rows times columns) that a side may hold to be broadcast: 32 MB.
@@ -57,7 +58,7 @@ def semi_join(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
 def cascade(
     roots: Mapping[str, DataFrame], tables: Mapping[str, DataFrame], links: Iterable[Link]
 ) -> dict[str, DataFrame]:
-    """Restrict each child table to the descendants of ``roots``; parents come first in ``links``."""
+    """Restrict child tables to the descendants of ``roots``; parents come first in ``links``."""
     kept = dict(roots)
     lookups: dict[tuple[str, str], Lookup] = {}
     for child, parent, key in links:
@@ -67,18 +68,14 @@ def cascade(
     return kept
 
 
-def align_blocks(blocks: Iterable[DataFrame], key: str, how: str = "full") -> DataFrame:
-    """Put blocks with one row per key side by side. All joins share one partitioning."""
-    blocks = list(blocks)
-    require_unique(name for block in blocks for name in block.columns if name != key)
-    return reduce(lambda left, right: left.join(right, key, how), blocks)
+def align_features(blocks: Sequence[DataFrame], key: str) -> DataFrame:
+    """Put feature blocks side by side for every key that any of them has; gaps become 0."""
+    return _side_by_side(blocks, key, "full", first_filled=0)
 
 
-def attach_features(rows: DataFrame, blocks: Iterable[DataFrame], key: str) -> DataFrame:
+def attach_features(rows: DataFrame, blocks: Sequence[DataFrame], key: str) -> DataFrame:
     """Left-join feature blocks and fill gaps with 0, in the new columns only."""
-    joined = align_blocks([rows, *blocks], key, "left")
-    own = set(rows.columns)
-    return fill_constant(joined, 0, [name for name in joined.columns if name not in own])
+    return _side_by_side([rows, *blocks], key, "left", first_filled=1)
 
 
 def key_coverage(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
@@ -96,3 +93,21 @@ def key_coverage(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
         "count_if(children IS NULL) AS parents_without_rows",
         "coalesce(max(children), 0) AS max_rows_per_key",
     )
+
+
+def _side_by_side(blocks: Sequence[DataFrame], key: str, how: str, first_filled: int) -> DataFrame:
+    """Join blocks with one row per key. All joins share one partitioning.
+
+    Each block travels as a single struct, which a join copies as one run of bytes. Otherwise every
+    join would rewrite hundreds of columns one by one.
+    """
+    names = [[name for name in block.columns if name != key] for block in blocks]
+    require_unique(name for own in names for name in own)
+    packed, results = [], {}
+    for at, (block, own) in enumerate(zip(blocks, names)):
+        fields = ", ".join(map(quote, own))
+        packed.append(block.selectExpr(quote(key), f"struct({fields}) AS _{at}"))
+        result = "coalesce({}, 0)" if at >= first_filled else "{}"
+        results |= {name: result.format(f"_{at}.{quote(name)}") for name in own}
+    joined = reduce(lambda left, right: left.join(right, key, how), packed)
+    return joined.selectExpr(quote(key), *aliased(results))

@@ -16,15 +16,15 @@ uses a finer grid, skips the second step and bounds the error that this causes.
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched, combinations
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import array_of, quote
+from riskloom.functions.sql import quote
 from riskloom.operators.columns import with_expressions
 from riskloom.operators.pair_counts import (
     net_pairs_of_rows,
@@ -32,19 +32,20 @@ from riskloom.operators.pair_counts import (
     tied_pairs,
     untied_pairs,
 )
-from riskloom.operators.reshape import name_at, spread
+from riskloom.operators.reshape import as_matrix, name_at, packed, spread
 from riskloom.sources.tables import small_table
 
-STRIPE_ROWS = 50_000
-MIN_STRIPES = 4
+# The rows that one task orders at a time. Up to a point, a finer grid is cheaper than sorting.
+STRIPE_ROWS = 40_000
+CHEAP_STRIPES = 64
 # The most stripe edges over all columns. They are broadcast, at 9 bytes each.
 MAX_EDGES = 8_000_000
 # Sampled values per stripe. The sample places the edges; it has no effect on an exact result.
 SAMPLE_PER_STRIPE = 32
 # The most grid cells that one task holds at a time.
 BAND_CELLS = 2_000_000
-# Tasks count the grid over chunks of about this many values.
-CHUNK_VALUES = 16_000_000
+# Tasks count the grid over chunks of this many values, and emit this many values at a time.
+CHUNK_VALUES, BLOCK_VALUES = 16_000_000, 1_000_000
 
 APPROXIMATE_STRIPES = 128
 APPROXIMATE_TOLERANCE = 0.03
@@ -78,10 +79,12 @@ def kendall_pairs(
     be a stored table.
     """
     columns, numbered = _number_columns(pairs)
-    rows = df.select(_packed(columns))
+    rows = df.select(packed(columns))
     total = df.count()
-    count = min(max(math.ceil(total / stripe_rows), MIN_STRIPES), MAX_EDGES // len(columns))
-    stripes = _cut_stripes(rows.where(F.rand(0) * total < count * SAMPLE_PER_STRIPE), columns, count)
+    wanted = max(total / stripe_rows, min(10 * total / stripe_rows, CHEAP_STRIPES), 4)
+    count = min(math.ceil(wanted), MAX_EDGES // len(columns))
+    sample = rows.where(F.rand(0) * total < count * SAMPLE_PER_STRIPE)
+    stripes = _cut_stripes(sample, columns, count)
     rows = spread(rows)
     between = _grid_sums(rows, stripes, numbered, band_cells, _band_sums, _SUMS)
     within = _stripe_sums(rows, stripes, numbered)
@@ -109,7 +112,7 @@ def approximate_kendall_matrix(
     pairs = list(combinations(sorted(columns), 2))
     columns, numbered = _number_columns(pairs)
     draw = F.pmod(F.xxhash64(key), F.lit(max(df.count(), 1)))
-    sample = df.where(draw < stripe_count * SAMPLE_PER_STRIPE).select(_packed(columns))
+    sample = df.where(draw < stripe_count * SAMPLE_PER_STRIPE).select(packed(columns))
     stripes = _cut_stripes(sample, columns, stripe_count)
 
     def bounded_sums(table: np.ndarray, pair: int, is_top: bool) -> tuple[float, ...]:
@@ -121,7 +124,7 @@ def approximate_kendall_matrix(
         settled = tied_pairs(table[~(flat_a[:, None] & flat_b)])
         return *_band_sums(table, pair, is_top), hidden_a, hidden_b, hidden_a + hidden_b - settled
 
-    rows = spread(df.select(_packed(columns)))
+    rows = spread(df.select(packed(columns)))
     whole_grid = (stripe_count + 1) ** 2
     sums = _grid_sums(rows, stripes, numbered, whole_grid, bounded_sums, _SUMS + _HIDDEN)
     least_divisor = "sqrt(untied_a * untied_b)"
@@ -153,10 +156,6 @@ def _number_columns(pairs: Sequence[tuple[str, str]]) -> tuple[list[str], Pairs]
     return columns, [(columns.index(a), columns.index(b)) for a, b in pairs]
 
 
-def _packed(columns: Sequence[str]) -> Column:
-    return F.expr(array_of(f"double({quote(name)})" for name in columns)).alias("values")
-
-
 def _per_pair(sums: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Add up partial sums under the names of their pair; a pair without rows gets zeros."""
     measures = sums.columns[1:]
@@ -211,19 +210,19 @@ def _grid_sums(
     bands = math.ceil(width / height)
     levels = next(level for level in range(1, 64) if height**level >= width)
 
+    def filled_cells(chunk: np.ndarray) -> Iterator[np.ndarray]:
+        known = chunk >= 0
+        for pair, (a, b) in enumerate(pairs):
+            both = known[a] & known[b]
+            x, y = chunk[a][both].astype(np.int64), chunk[b][both]
+            for level in range(levels):
+                cells, counts = _tally(x // height**level * width + y)
+                yield np.array([cells + (pair * levels + level) * bands * height * width, counts])
+
     def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _stripe_chunks(batches, stripes.value):
-            known = chunk >= 0
-            for some_pairs in batched(enumerate(pairs), len(chunk)):
-                counted = []
-                for pair, (a, b) in some_pairs:
-                    both = known[a] & known[b]
-                    x, y = chunk[a][both].astype(np.int64), chunk[b][both]
-                    for level in range(levels):
-                        cells, counts = _tally(x // height**level * width + y)
-                        first_cell = (pair * levels + level) * bands * height * width
-                        counted.append((first_cell + cells, counts))
-                cells, counts = map(np.concatenate, zip(*counted))
+        numbered = (_stripe_numbers(batch, stripes.value) for batch in batches)
+        for chunk in _joined(numbered, CHUNK_VALUES):
+            for cells, counts in _joined(filled_cells(chunk), BLOCK_VALUES):
                 groups, cells = np.divmod(cells, height * width)
                 yield _pack_blocks(groups, np.column_stack([cells, counts]).astype(np.int32))
 
@@ -262,7 +261,7 @@ def _stripe_sums(rows: DataFrame, stripes: Broadcast, pairs: Pairs) -> DataFrame
 
     def deal_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = _matrix(batch, column_count)
+            values = as_matrix(batch.column(0), column_count)
             for column, (edges, flat) in enumerate(stripes.value):
                 stripe = _stripe_of(values[:, column], edges)
                 kept = np.flatnonzero((stripe >= 0) & ~flat[stripe])
@@ -287,25 +286,26 @@ def _stripe_sums(rows: DataFrame, stripes: Broadcast, pairs: Pairs) -> DataFrame
     return blocks.groupBy("group").applyInArrow(sum_stripe, _sums_schema(_SUMS))
 
 
-def _matrix(batch: pa.RecordBatch, column_count: int) -> np.ndarray:
-    """Return packed rows as a matrix in which nulls are NaN."""
-    return batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, column_count)
-
-
 def _stripe_of(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Return each value's stripe, or -1 for NaN."""
     return np.where(np.isnan(values), -1, np.searchsorted(edges, values))
 
 
-def _stripe_chunks(batches: Iterator[pa.RecordBatch], stripes: Sequence) -> Iterator[np.ndarray]:
-    """Yield stripe numbers, one row per column, for as many batches at a time as fit a chunk."""
-    held = []
-    for batch in batches:
-        columns = zip(_matrix(batch, len(stripes)).T, stripes)
-        held.append(np.array([_stripe_of(values, s[0]) for values, s in columns], dtype=np.int32))
-        if sum(part.size for part in held) >= CHUNK_VALUES:
+def _stripe_numbers(batch: pa.RecordBatch, stripes: Sequence) -> np.ndarray:
+    """Return the stripe of every value of a batch, with one row per column."""
+    columns = zip(as_matrix(batch.column(0), len(stripes)).T, stripes)
+    return np.array([_stripe_of(values, edges) for values, (edges, _) in columns], dtype=np.int32)
+
+
+def _joined(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """Put consecutive matrices side by side until they hold ``size`` values."""
+    held, total = [], 0
+    for part in parts:
+        held.append(part)
+        total += part.size
+        if total >= size:
             yield np.hstack(held)
-            held = []
+            held, total = [], 0
     if held:
         yield np.hstack(held)
 

@@ -29,7 +29,7 @@ def with_rank(report: DataFrame, order: Order, name: str) -> DataFrame:
 
 
 def top_k(df: DataFrame, order: Order, k: int, rank: str = "rank") -> DataFrame:
-    """Return the first ``k`` rows, numbered from 1. Each task passes on only its own first ``k``."""
+    """Return the first ``k`` rows, numbered from 1. Each task passes on only its first ``k``."""
     return with_rank(sort_rows(df, order).limit(k), order, rank).select(rank, *df.columns)
 
 

@@ -8,22 +8,16 @@ from pyspark.sql import functions as F
 from riskloom.functions.sql import literal, quote
 from riskloom.operators.columns import column_names
 from riskloom.operators.ordering import with_rank
-from riskloom.operators.reshape import aggregate_columns, cells, name_at, union_all
+from riskloom.operators.reshape import aggregate_columns, cells, name_at, name_columns, union_all
 from riskloom.sources.tables import small_table
 
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
-# Percentiles stand within 1 / 2000 of the rows from their true position.
-PERCENTILE_ACCURACY = 2_000
+# A KLL sketch of this size places a percentile within about 0.02% of the rows.
+PERCENTILE_SKETCH_SIZE = 16_384
 PERCENTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
 
-def for_every_column(report: DataFrame, columns: Sequence[str], zero: Sequence[str]) -> DataFrame:
-    """Complete a report keyed by ``column_name`` with the columns that had no rows to describe."""
-    names = small_table(report.sparkSession, zip(columns), "column_name string")
-    return names.join(report, "column_name", "left").fillna(0, list(zero))
-
-
 def column_profile(df: DataFrame) -> DataFrame:
     """Give every column's type, filled rows, exact distinct count and numeric range."""
     integers, reals = column_names(df, "integer"), column_names(df, "real")
@@ -38,22 +32,25 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def approximate_profile(df: DataFrame) -> DataFrame:
-    """Sketch every column's distinct count and percentiles in one pass, without a shuffle of rows."""
+    """Sketch every column's distinct count and percentiles in one pass that shuffles no rows."""
     numeric = set(column_names(df, "numeric"))
 
     def measures(name: str) -> dict[str, str]:
-        shares = literal(PERCENTILES.values())
-        sketch = f"percentile_approx(double({quote(name)}), {shares}, {PERCENTILE_ACCURACY})"
+        value = quote(name)
+        hashed = f"if({value} IS NULL, NULL, xxhash64({value}))"
+        sketch = f"kll_sketch_agg_double(double({value}), {PERCENTILE_SKETCH_SIZE})"
+        found = f"kll_sketch_get_quantile_double({sketch}, {literal(PERCENTILES.values())})"
+        percentiles = f"if(count({value}) > 0, {found}, NULL)" if name in numeric else "NULL"
+        distinct = f"hll_sketch_estimate(hll_sketch_agg({hashed}, {DISTINCT_SKETCH_BITS}))"
         return {
-            "non_null_count": f"count({quote(name)})",
-            "distinct_estimate": _distinct_estimate(quote(name), DISTINCT_SKETCH_BITS),
-            **{
-                label: f"{sketch}[{position}]" if name in numeric else "double(NULL)"
-                for position, label in enumerate(PERCENTILES)
-            },
+            "non_null_count": f"count({value})",
+            "distinct_estimate": distinct,
+            "percentiles": f"CAST({percentiles} AS array<double>)",
         }
 
-    return aggregate_columns(df, {name: measures(name) for name in df.columns})
+    report = aggregate_columns(df, {name: measures(name) for name in df.columns})
+    percentiles = {label: F.get("percentiles", at) for at, label in enumerate(PERCENTILES)}
+    return report.withColumns(percentiles).drop("percentiles")
 
 
 def count_hits(df: DataFrame, conditions: Mapping[str, str], name: str = "hit") -> DataFrame:
@@ -118,9 +115,8 @@ def category_entropy(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                 " / sum(copies) AS entropy"
             ),
         )
-        .select(name_at(columns).alias("column_name"), "level_count", "entropy")
     )
-    return for_every_column(sums, columns, ["level_count", "entropy"]).selectExpr(
+    return name_columns(sums, columns, zero=["level_count", "entropy"]).selectExpr(
         "*", "if(level_count > 1, entropy / ln(level_count), entropy) AS normalized_entropy"
     )
 
@@ -128,19 +124,20 @@ def category_entropy(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def discrete_columns(df: DataFrame, columns: Sequence[str], limit: int = 30) -> list[str]:
     """List the numeric columns with at most ``limit`` distinct values and a range within ``limit``.
 
-    A sketch first rules out the clearly continuous columns, so their values are never shuffled.
+    Each value first sets one of 64 bits. More than ``limit`` bits prove more than ``limit`` values,
+    so the values of continuous columns never have to be shuffled and counted.
     """
-    sketches = (
+    screened = (
         cells(df, columns)
+        .dropna()
         .groupBy("position")
-        .agg(F.expr("max(value) - min(value) AS span"), F.expr(_distinct_estimate("value", 10)))
-        .collect()
+        .agg(
+            F.expr("max(value) - min(value) AS span"),
+            F.expr("bit_count(bit_or(shiftleft(1L, hash(value) & 63))) AS bits"),
+        )
     )
-    candidates = [
-        columns[position]
-        for position, span, estimate in sorted(sketches)
-        if (span or 0) <= limit and estimate <= 2 * limit
-    ]
+    ruled_out = {row.position for row in screened.collect() if max(row.span, row.bits) > limit}
+    candidates = [name for position, name in enumerate(columns) if position not in ruled_out]
     levels = cells(df, candidates).dropna().distinct().groupBy("position").count()
     counts = dict(levels.collect())
     return [name for position, name in enumerate(candidates) if counts.get(position, 0) <= limit]
@@ -189,8 +186,3 @@ def _measure_values(df: DataFrame, columns: Sequence[str], dtype: str) -> DataFr
         )
     )
     return measures.withColumn("column_name", name_at(columns)).drop("position")
-
-
-def _distinct_estimate(value: str, bits: int) -> str:
-    hashed = f"if({value} IS NULL, NULL, xxhash64({value}))"
-    return f"hll_sketch_estimate(hll_sketch_agg({hashed}, {bits}))"

@@ -54,7 +54,7 @@ def exact_medians(
 
 
 def approximate_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Return ``value_count``, ``missing_count`` and a sketched ``median`` per column in one pass."""
+    """Give ``value_count``, ``missing_count`` and a sketched ``median`` per column in one pass."""
     return aggregate_columns(
         df,
         {
@@ -93,7 +93,7 @@ def _sketch_brackets(values: DataFrame, brackets: Sequence[Bracket]) -> list[Row
 
 
 def _narrow(bracket: Bracket, sketch: Row) -> Bracket:
-    """Pick the steps that are sure to enclose both middle values, allowing for the sketch's error."""
+    """Pick steps that are sure to enclose both middle values, despite the sketch's error."""
     if not sketch.inside:
         return bracket
     middle = min(max(sketch.total / 2 - sketch.below, 0), sketch.inside)

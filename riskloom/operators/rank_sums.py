@@ -7,36 +7,35 @@ downwards. It is found from counts per distinct value, so no pair of rows is eve
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.ordering import RANGE, with_ranges
-from riskloom.operators.profiling import for_every_column
-from riskloom.operators.reshape import cells, name_at
+from riskloom.operators.reshape import cells, name_columns
 
-_SUMS = ("positives", "negatives", "distinct_count", "net_pairs", "tied_pairs", "tie_cubes")
+Tallies = dict[str, Column] | None
 
 
-def label_counts(values: DataFrame, label: str) -> DataFrame:
-    """Reduce rows of ``position``, ``value`` and label to class counts per distinct value."""
-    return (
-        values.where("value IS NOT NULL")
-        .groupBy("position", "value")
-        .agg(
-            F.count_if(F.col(label) == 1).alias("positives"),
-            F.count_if(F.col(label) == 0).alias("negatives"),
-        )
-    )
+def label_counts(values: DataFrame, label: str, tallies: Tallies = None) -> DataFrame:
+    """Reduce rows of ``position``, ``value`` and label to class counts per distinct value.
+
+    ``tallies`` names further conditions whose rows are counted in the same pass.
+    """
+    classes = {"positives": F.col(label) == 1, "negatives": F.col(label) == 0}
+    counts = (F.count_if(rows).alias(name) for name, rows in (classes | (tallies or {})).items())
+    return values.where("value IS NOT NULL").groupBy("position", "value").agg(*counts)
 
 
-def rank_sums(values: DataFrame, label: str) -> DataFrame:
+def rank_sums(values: DataFrame, label: str, tallies: Tallies = None) -> DataFrame:
     """Summarise rows of ``position``, ``value`` and label in one row per position.
 
+    ``auc`` is null without both classes, and ``tau`` (tau-b) also if the values are all equal.
     Summaries of neighbouring values merge into a summary of the same form. So values merge into
     ranges of bounded size, and those into the result.
     """
     copies = "double(positives + negatives)"
-    per_value = with_ranges(label_counts(values, label), ["position"], {"value": "asc"}).selectExpr(
+    counts = label_counts(values, label, tallies)
+    per_value = with_ranges(counts, ["position"], {"value": "asc"}).selectExpr(
         "*",
         "1L AS distinct_count",
         "0D AS net_pairs",
@@ -44,28 +43,18 @@ def rank_sums(values: DataFrame, label: str) -> DataFrame:
         f"{copies} * ({copies} * {copies} - 1) AS tie_cubes",
     )
     per_range = _merge(per_value, ["position", RANGE], "value")
+    untied = f"if(distinct_count > 1, {copies} * ({copies} - 1) / 2 - tied_pairs, 0)"
     return _merge(per_range, ["position"], RANGE).selectExpr(
-        "*", "0.5 + try_divide(net_pairs, 2 * double(positives) * negatives) AS auc"
+        "*",
+        "0.5 + try_divide(net_pairs, 2 * double(positives) * negatives) AS auc",
+        f"try_divide(net_pairs, sqrt({untied} * positives * negatives)) AS tau",
     )
 
 
 def column_rank_sums(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """Return ``rank_sums`` per ``column_name``, over the rows where the column has a value."""
     sums = rank_sums(cells(df, columns, [label]), label)
-    named = sums.withColumn("column_name", name_at(columns)).drop("position")
-    return for_every_column(named, columns, _SUMS)
-
-
-def kendall_with_label(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
-    """Give each column's exact tau-b with the label, null if either is constant."""
-    rows = "double(positives + negatives)"
-    untied = f"if(distinct_count > 1, {rows} * ({rows} - 1) / 2 - tied_pairs, 0)"
-    return column_rank_sums(df, columns, label).selectExpr(
-        "column_name",
-        "positives + negatives AS row_count",
-        "distinct_count",
-        f"try_divide(net_pairs, sqrt({untied} * positives * negatives)) AS tau",
-    )
+    return name_columns(sums, columns, zero=["positives", "negatives", "distinct_count"])
 
 
 def _merge(summaries: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -79,4 +68,5 @@ def _merge(summaries: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     upwards = positives.cast("double") * (F.sum(negatives).over(so_far) - negatives)
     downwards = negatives.cast("double") * (F.sum(positives).over(so_far) - positives)
     spanning = summaries.withColumn("net_pairs", F.col("net_pairs") + upwards - downwards)
-    return spanning.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _SUMS))
+    sums = (F.sum(name).alias(name) for name in summaries.columns if name not in (*keys, order))
+    return spanning.groupBy(*keys).agg(*sums)

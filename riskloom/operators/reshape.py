@@ -3,10 +3,13 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import array_of, literal, quote, struct_of
+from riskloom.sources.tables import small_table
 
 
 def cells(
@@ -30,6 +33,15 @@ def name_at(columns: Iterable[str], position: str = "position") -> Column:
     return F.expr(f"CAST({literal(list(columns))} AS array<string>)[{position}]")
 
 
+def name_columns(report: DataFrame, columns: Sequence[str], zero: Sequence[str]) -> DataFrame:
+    """Key a report with one row per ``position`` by ``column_name`` instead.
+
+    A column that had no values to describe gets a row too, with 0 in the ``zero`` columns.
+    """
+    names = small_table(report.sparkSession, enumerate(columns), "position int, column_name string")
+    return names.join(report, "position", "left").drop("position").fillna(0, list(zero))
+
+
 def melt(
     df: DataFrame,
     columns: Sequence[str],
@@ -44,6 +56,16 @@ def melt(
     )
 
 
+def packed(columns: Iterable[str]) -> Column:
+    """Return numeric columns as one array of doubles, named ``values``."""
+    return F.expr(array_of(f"double({quote(name)})" for name in columns)).alias("values")
+
+
+def as_matrix(rows: pa.Array, width: int) -> np.ndarray:
+    """Inside a task, view a batch of ``packed`` rows as a matrix in which nulls are NaN."""
+    return rows.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
 def aggregate_columns(df: DataFrame, aggregates: Mapping[str, Mapping[str, str]]) -> DataFrame:
     """Evaluate ``{column: {result: aggregate}}`` in one pass and return one row per column."""
     rows = (struct_of({"column_name": literal(name), **aggregates[name]}) for name in aggregates)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from riskloom.operators import association, inference, kendall
 from riskloom.operators.columns import category_names, column_names
 from riskloom.operators.ordering import with_rank
-from riskloom.operators.rank_sums import kendall_with_label
-from riskloom.operators.reshape import cells, name_at, spread, stack
-from riskloom.plans.feature_tables import build_feature_table
+from riskloom.operators.rank_sums import rank_sums
+from riskloom.operators.reshape import cells, name_columns, spread, stack
+from riskloom.plans.feature_tables import build_feature_table, with_history
 from riskloom.plans.recipes import feature_names
 from riskloom.plans.roles import CATEGORY, HOUSING, NUMERIC, OUTSIDE_SCORES
 from riskloom.plans.rules import null_employment_placeholder
@@ -37,6 +37,11 @@ def cramers_v_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return association.cramers_v_matrix(categories, CATEGORY).drop("degrees_of_freedom", "p_value")
 
 
+def correlated_category_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the categories that nearly repeat each other, and those with no significant link."""
+    return association.flag_pairs(cramers_v_matrix(spark, data_dir), "cramers_v")
+
+
 def application_hypothesis_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare defaulters with other applicants on every application column.
 
@@ -87,26 +92,21 @@ def approx_kendall_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlated_feature_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the deployed history features that nearly repeat each other or have no variance."""
     features = feature_names("final")
-    table = kendall.round_to_float(_labelled_features(spark, data_dir, "final"), features)
-    return association.flag_pairs(kendall.kendall_matrix(table, features), "tau")
+    table = build_feature_table(_labels(spark, data_dir), data_dir, work_folder(spark))
+    matrix = kendall.kendall_matrix(kendall.round_to_float(table, features), features)
+    return association.flag_pairs(matrix, "tau")
 
 
 def wide_feature_target_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all candidate history features by their rank correlation with default."""
     features = feature_names("wide")
-    table = _labelled_features(spark, data_dir, "wide")
-    taus = kendall_with_label(kendall.round_to_float(table, features), features, LABEL)
-    nonzero = (
-        cells(table, features)
-        .groupBy("position")
-        .agg(F.count_if(F.abs("value") > NEGLIGIBLE).alias("nonzero_count"))
-        .withColumn("column_name", name_at(features))
+    values = cells(with_history(_labels(spark, data_dir), data_dir, "wide"), features, [LABEL])
+    rounded = values.withColumns(
+        {"is_nonzero": F.abs("value") > NEGLIGIBLE, "value": F.col("value").cast("float")}
     )
-    report = taus.join(nonzero, "column_name", "left").selectExpr(
-        "column_name AS feature",
-        "coalesce(nonzero_count, 0) AS nonzero_count",
-        "tau",
-        "round(abs(tau), 9) AS strength",
+    sums = rank_sums(rounded, LABEL, tallies={"nonzero_count": F.col("is_nonzero")})
+    report = name_columns(sums, features, zero=["nonzero_count"]).selectExpr(
+        "column_name AS feature", "nonzero_count", "tau", "round(abs(tau), 9) AS strength"
     )
     ranked = with_rank(report, {"strength": "desc", "feature": "asc"}, "strength_rank")
     return ranked.drop("strength")
@@ -122,6 +122,5 @@ def _applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_employment_placeholder(read_table(spark, data_dir, "applications"))
 
 
-def _labelled_features(spark: SparkSession, data_dir: str, feature_set: str) -> DataFrame:
-    labels = read_table(spark, data_dir, "applications").select(APPLICANT, LABEL)
-    return build_feature_table(labels, data_dir, work_folder(spark), feature_set)
+def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "applications").select(APPLICANT, LABEL)

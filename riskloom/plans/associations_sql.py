@@ -80,6 +80,12 @@ CRAMERS_V_MATRIX = f"""
 SELECT * EXCLUDE (degrees_of_freedom, p_value) FROM ({chi_square_tests(CATEGORY, CATEGORY)})
 """
 
+CORRELATED_CATEGORY_PAIRS = f"""
+SELECT column_a, column_b, cramers_v,
+    CASE WHEN cramers_v IS NULL THEN 'undefined' ELSE 'high' END AS finding
+FROM ({CRAMERS_V_MATRIX}) WHERE column_a < column_b AND coalesce(cramers_v >= 0.5, true)
+"""
+
 WIDE_FEATURE_TARGET_RANKING = f"""
 WITH listed AS ({one_row_per_feature(CANDIDATE_TABLE, "sk_id_curr, target")})
 SELECT feature, nonzero_count, tau,
@@ -87,6 +93,6 @@ SELECT feature, nonzero_count, tau,
 FROM (
     SELECT feature, count(*) FILTER (WHERE abs(feature_value) > 1e-9) AS nonzero_count
     FROM listed GROUP BY feature)
-JOIN ({kendall_with_target("SELECT feature AS name, feature_value::FLOAT AS x, target FROM listed")})
+JOIN ({kendall_with_target("SELECT *, feature AS name, feature_value::FLOAT AS x FROM listed")})
     ON name = feature
 """

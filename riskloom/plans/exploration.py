@@ -1,17 +1,18 @@
-"""One exploration job per table. ``data_dir`` may hold the full tables or the samples.
+"""One exploration job per table. Each runs on the full tables or on the samples.
 
 A history job writes the table's profile, rolls it up to a middle-sized set of features, and
 correlates those with each other and with default.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import association, kendall, profiling
 from riskloom.operators.columns import category_names, column_names
 from riskloom.operators.joins import attach_features
-from riskloom.operators.rank_sums import kendall_with_label
+from riskloom.operators.rank_sums import column_rank_sums
 from riskloom.operators.reshape import stack
 from riskloom.operators.rollup import Recipe
 from riskloom.plans import profiles, recipes
@@ -22,6 +23,62 @@ from riskloom.sources.storage import work_folder
 from riskloom.sources.tables import read_table, write_table
 
 
+class Study(NamedTuple):
+    """A history table's features, and its reports besides gaps, histograms and correlations."""
+
+    recipe: Recipe
+    reports: dict[str, Callable[[DataFrame], DataFrame]]
+
+
+_FREQUENCIES = {"frequencies": profiles.category_frequencies}
+
+STUDIES = {
+    "bureau": Study(recipes.BUREAU_EXPLORATORY, _FREQUENCIES),
+    "previous_application": Study(recipes.PREVIOUS_EXPLORATORY, _FREQUENCIES),
+    "installments_payments": Study(
+        recipes.INSTALLMENT_EXPLORATORY,
+        {"gap_frequencies": profiles.gap_frequencies, "gap_histograms": profiles.gap_histograms},
+    ),
+    "pos_cash_balance": Study(
+        recipes.POS_EXPLORATORY,
+        _FREQUENCIES | {"statuses_without_term": profiles.statuses_without_term},
+    ),
+    "credit_card_balance": Study(recipes.CARD_EXPLORATORY, _FREQUENCIES),
+}
+
+
+def study_history(
+    table: str, applications: DataFrame, history_dir: str, output_dir: str
+) -> DataFrame:
+    """Write all reports of one history table side by side, and return its correlations."""
+    recipe, own_reports = STUDIES[table]
+    history = read_table(applications.sparkSession, history_dir, table)
+    labels = applications.select(APPLICANT, LABEL)
+
+    def store(name: str, report: DataFrame) -> DataFrame:
+        return write_table(report, output_dir, f"{table}_{name}")
+
+    def correlations(history: DataFrame) -> DataFrame:
+        features = store("labelled_features", attach_features(labels, [recipe(history)], APPLICANT))
+        columns = [*recipe.feature_names, LABEL]
+        matrix = kendall.kendall_matrix(kendall.round_to_float(features, columns), columns)
+        return matrix.drop("row_count")
+
+    reports = {
+        "correlations": correlations,
+        "missing": profiling.missing_report,
+        "histograms": profiles.numeric_histograms,
+        **own_reports,
+    }
+    return map_concurrently(lambda name: store(name, reports[name](history)), reports)[0]
+
+
+def study_applications(applications: DataFrame, output_dir: str) -> DataFrame:
+    """Write and return the screening report of labelled applications."""
+    report = screen_columns(null_employment_placeholder(applications))
+    return write_table(report, output_dir, "applications_screening")
+
+
 def screen_columns(applications: DataFrame) -> DataFrame:
     """Describe each application column by its gaps, its variety and its link to default.
 
@@ -36,7 +93,7 @@ def screen_columns(applications: DataFrame) -> DataFrame:
         .selectExpr(
             "column_name", "level_count AS distinct_count", "entropy", "cramers_v AS association"
         ),
-        "numeric": kendall_with_label(applications, quantities, LABEL).selectExpr(
+        "numeric": column_rank_sums(applications, quantities, LABEL).selectExpr(
             "column_name", "distinct_count", "tau AS association"
         ),
     }
@@ -49,81 +106,44 @@ def screen_columns(applications: DataFrame) -> DataFrame:
 def explore_applications(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write and return the screening report that decides which application columns to drop."""
-    applications = null_employment_placeholder(read_table(spark, data_dir, "applications"))
-    report = screen_columns(applications)
-    return write_table(report, work_folder(spark, output_dir), "applications_screening")
+    """Screen every application column, as the evidence for dropping some of them."""
+    applications = read_table(spark, data_dir, "applications")
+    return study_applications(applications, work_folder(spark, output_dir))
 
 
 def explore_bureau(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile the loans at other lenders and return the correlations of their 46 features."""
-    reports = {"frequencies": profiles.category_frequencies}
-    return _explore(spark, data_dir, output_dir, recipes.BUREAU_EXPLORATORY, reports)
+    return _explore(spark, data_dir, output_dir, "bureau")
 
 
 def explore_previous_applications(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Profile the earlier applications and return the correlations of their 52 features."""
-    reports = {"frequencies": profiles.category_frequencies}
-    return _explore(spark, data_dir, output_dir, recipes.PREVIOUS_EXPLORATORY, reports)
+    return _explore(spark, data_dir, output_dir, "previous_application")
 
 
 def explore_installments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Profile the payments and their gaps, and return the correlations of their 27 features."""
-    reports = {
-        "gap_frequencies": profiles.gap_frequencies,
-        "gap_histograms": profiles.gap_histograms,
-    }
-    return _explore(spark, data_dir, output_dir, recipes.INSTALLMENT_EXPLORATORY, reports)
+    return _explore(spark, data_dir, output_dir, "installments_payments")
 
 
 def explore_pos_cash(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Profile the point-of-sale and cash loans and return the correlations of 22 features."""
-    reports = {
-        "frequencies": profiles.category_frequencies,
-        "statuses_without_term": profiles.statuses_without_term,
-    }
-    return _explore(spark, data_dir, output_dir, recipes.POS_EXPLORATORY, reports)
+    return _explore(spark, data_dir, output_dir, "pos_cash_balance")
 
 
 def explore_credit_cards(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Profile the credit cards and return the correlations of their 40 features."""
-    reports = {"frequencies": profiles.category_frequencies}
-    return _explore(spark, data_dir, output_dir, recipes.CARD_EXPLORATORY, reports)
+    return _explore(spark, data_dir, output_dir, "credit_card_balance")
 
 
-def _explore(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None,
-    recipe: Recipe,
-    own_reports: dict[str, Callable[[DataFrame], DataFrame]],
-) -> DataFrame:
-    """Write all reports of one history table side by side, and return its correlations."""
-    output_dir = work_folder(spark, output_dir)
-    history = read_table(spark, data_dir, recipe.table)
-    labels = read_table(spark, data_dir, "applications").select(APPLICANT, LABEL)
-
-    def store(name: str, report: DataFrame) -> DataFrame:
-        return write_table(report, output_dir, f"{recipe.table}_{name}")
-
-    def correlations(history: DataFrame) -> DataFrame:
-        features = store("labelled_features", attach_features(labels, [recipe(history)], APPLICANT))
-        columns = [*recipe.feature_names, LABEL]
-        matrix = kendall.kendall_matrix(kendall.round_to_float(features, columns), columns)
-        return matrix.drop("row_count")
-
-    reports = {
-        "correlations": correlations,
-        "missing": profiling.missing_report,
-        "histograms": profiles.numeric_histograms,
-        **own_reports,
-    }
-    return map_concurrently(lambda name: store(name, reports[name](history)), reports)[0]
+def _explore(spark: SparkSession, data_dir: str, output_dir: str | None, table: str) -> DataFrame:
+    applications = read_table(spark, data_dir, "applications")
+    return study_history(table, applications, data_dir, work_folder(spark, output_dir))

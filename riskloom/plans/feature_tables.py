@@ -4,9 +4,8 @@ from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.ml.stage import Stage, param
-from riskloom.operators.cleaning import fill_constant
 from riskloom.operators.columns import column_names
-from riskloom.operators.joins import Lookup, align_blocks, attach_features
+from riskloom.operators.joins import Lookup, align_features, attach_features
 from riskloom.operators.reshape import melt
 from riskloom.plans import rules
 from riskloom.plans.recipes import BUREAU_FINAL, FEATURE_SETS, PREVIOUS_FINAL, feature_names
@@ -85,8 +84,7 @@ def applicant_features(
     spark: SparkSession, data_dir: str, feature_set: str = "final", batch: DataFrame | None = None
 ) -> DataFrame:
     """Return the features of everyone with history, as a table to look up incoming requests in."""
-    blocks = feature_blocks(spark, data_dir, feature_set, batch)
-    return fill_constant(align_blocks(blocks, APPLICANT), 0, feature_names(feature_set))
+    return align_features(feature_blocks(spark, data_dir, feature_set, batch), APPLICANT)
 
 
 def history_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

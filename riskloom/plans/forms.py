@@ -26,7 +26,11 @@ class HistoryIndex:
     """Stored history features per applicant, for rows in which an applicant may repeat."""
 
     def __init__(
-        self, spark: SparkSession, history_dir: str, feature_set: str, batch: DataFrame | None = None
+        self,
+        spark: SparkSession,
+        history_dir: str,
+        feature_set: str,
+        batch: DataFrame | None = None,
     ):
         features = applicant_features(spark, history_dir, feature_set, batch)
         stored = write_table(features, work_folder(spark), "applicant_features")
@@ -73,7 +77,7 @@ def as_applications(checked: DataFrame) -> DataFrame:
 
 
 def decisions(checked: DataFrame, scored: DataFrame, threshold: float) -> DataFrame:
-    """Reject the scored requests above ``threshold``, accept the others, and add the invalid ones."""
+    """Reject scored requests above ``threshold``, accept the others, and add the invalid ones."""
     verdict = F.when(F.col(PROBABILITY) > threshold, "reject").otherwise("accept")
     decided = scored.withColumns({"is_valid": F.lit(True), "decision": verdict})
     refused = checked.where("NOT is_valid").select(
@@ -101,7 +105,8 @@ def decide_requests(
     history = HistoryIndex(deliveries.sparkSession, history_dir, model.feature_set, applicants)
     table = history.extend(as_applications(checked))
     explained = checkpoint(explain_rows(model, table, REQUEST_KEYS))
-    weighed = f"zip_with(contributions, {literal(model.inputs)}, (c, name) -> struct(-abs(c), name))"
+    names = literal(model.inputs)
+    weighed = f"zip_with(contributions, {names}, (effect, name) -> struct(-abs(effect), name))"
     scored = explained.selectExpr(
         *REQUEST_KEYS, PROBABILITY, f"array_min({weighed}).name AS top_feature"
     )

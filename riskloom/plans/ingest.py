@@ -58,7 +58,7 @@ def ingest_sources(
     """Write the sources with narrow types, split and sampled, and return a manifest of row counts.
 
     ``application_dir`` gets ``applications_train`` and ``applications_test``, ``history_dir`` the
-    six history tables, and ``sample_dir`` all seven tables for a quarter of the training applicants.
+    six history tables, and ``sample_dir`` all seven for a quarter of the training applicants.
     """
     spark = sources["applications"].sparkSession
     require_separate(spark, history_dir, sample_dir)
@@ -72,7 +72,10 @@ def ingest_sources(
     def applications(condition: str) -> DataFrame:
         return drawn.where(condition).drop("split", "in_sample")
 
-    sides = {f"applications_{side}": applications(f"split = '{side}'") for side in ("train", "test")}
+    sides = {
+        "applications_train": applications("split = 'train'"),
+        "applications_test": applications("split = 'test'"),
+    }
     train, test = write_tables(sides, application_dir).values()
     history = write_tables({name: narrow[name] for name in HISTORY_TABLES}, history_dir)
     samples = write_samples(applications("in_sample"), history, sample_dir)

@@ -29,7 +29,8 @@ NARROW_TYPES = union_all(
 CLASS_WEIGHTS_AND_BASELINE = """
 SELECT sk_id_curr, target,
     count(*) OVER () / (count(DISTINCT target) OVER () * count(*) OVER own) AS balanced_weight,
-    CASE WHEN target = 0 THEN 1 ELSE sum(1 - target) OVER () / count(*) OVER own END AS ratio_weight,
+    CASE WHEN target = 0 THEN 1 ELSE sum(1 - target) OVER () / count(*) OVER own END
+        AS ratio_weight,
     (avg(target) OVER () > 0.5)::INT AS baseline_class
 FROM applications WINDOW own AS (PARTITION BY target)
 """

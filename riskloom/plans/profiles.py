@@ -10,7 +10,7 @@ from riskloom.operators import profiling
 from riskloom.operators.cleaning import is_one_of, is_outside
 from riskloom.operators.columns import category_names, column_names
 from riskloom.operators.histograms import histogram
-from riskloom.operators.ordering import top_k
+from riskloom.operators.ordering import sort_rows, top_k
 from riskloom.operators.reshape import stack
 from riskloom.plans import rules
 from riskloom.session import map_concurrently
@@ -19,6 +19,7 @@ from riskloom.sources.schemas import (
     APPLICANT_HISTORY_TABLES,
     BUREAU_LOAN,
     LABEL,
+    LOAN,
     SOURCE_TABLES,
 )
 from riskloom.sources.tables import read_table, read_tables
@@ -29,6 +30,10 @@ CLASS_BINS = 10
 GAP_KINDS = ("amount", "days")
 LARGEST_AMOUNTS = 20
 
+# A column is not worth keeping beyond these. The entropy is that of a flag set once in 320 rows.
+MAX_MISSING_PERCENT = 99
+MIN_NORMALIZED_ENTROPY = 0.03
+
 # The tables with one row per application or loan, and those with one per month or payment.
 ENTITY_TABLES = ("applications", "previous_application", "bureau")
 EVENT_TABLES = tuple(name for name in SOURCE_TABLES if name not in ENTITY_TABLES)
@@ -119,6 +124,18 @@ def category_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_table(spark, data_dir, ENTITY_TABLES, entropy)
 
 
+def columns_to_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the columns that are almost always missing or whose values hardly vary, and why."""
+    gaps = _per_table(spark, data_dir, ENTITY_TABLES, profiling.missing_report)
+    report = gaps.join(category_entropy(spark, data_dir), ["table_name", "column_name"], "left")
+    reason = F.when(F.col("missing_percent") > MAX_MISSING_PERCENT, "mostly_missing").when(
+        F.col("normalized_entropy") < MIN_NORMALIZED_ENTROPY, "nearly_constant"
+    )
+    return report.select(
+        "table_name", "column_name", reason.alias("reason"), "missing_percent", "normalized_entropy"
+    ).where(F.isnotnull("reason"))
+
+
 def payment_gap_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each gap between schedule and payment, to test the rule that fills missing ones."""
     return gap_frequencies(read_table(spark, data_dir, "installments_payments"))
@@ -134,6 +151,12 @@ def missing_term_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return statuses_without_term(read_table(spark, data_dir, "pos_cash_balance"))
 
 
+def snapshots_without_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the loan snapshots that lack a term, loan by loan and newest first, to inspect."""
+    snapshots = read_table(spark, data_dir, "pos_cash_balance").where(F.isnull("cnt_instalment"))
+    return sort_rows(snapshots, {LOAN: "asc", "months_balance": "desc"})
+
+
 def history_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return a 50-bin histogram of every numeric measure in the applicants' history."""
     return _per_table(spark, data_dir, APPLICANT_HISTORY_TABLES, numeric_histograms)

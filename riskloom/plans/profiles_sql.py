@@ -124,6 +124,17 @@ CATEGORY_ENTROPY = union_all(
     and (dtype == "string" or column.startswith(("flag_", "nflag_")))
 )
 
+COLUMNS_TO_DROP = f"""
+SELECT table_name, column_name,
+    CASE WHEN missing_percent > 99 THEN 'mostly_missing' ELSE 'nearly_constant' END AS reason,
+    missing_percent, normalized_entropy
+FROM ({MISSING_REPORT}) LEFT JOIN ({CATEGORY_ENTROPY}) USING (table_name, column_name)
+WHERE table_name IN ('applications', 'previous_application', 'bureau')
+    AND (missing_percent > 99 OR normalized_entropy < 0.03)
+"""
+
+SNAPSHOTS_WITHOUT_TERM = "SELECT * FROM pos_cash_balance WHERE cnt_instalment IS NULL"
+
 _PAYMENT_GAPS = """
 SELECT 'amount' AS gap_kind, amt_instalment - amt_payment AS x FROM installments_payments
 UNION ALL SELECT 'days', days_instalment - days_entry_payment FROM installments_payments

@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import array_of, quote
 from riskloom.ml.examples import FEATURES
 from riskloom.operators.evaluation import profit_curve
 from riskloom.operators.ordering import top_k
-from riskloom.operators.reshape import name_at
+from riskloom.operators.reshape import name_at, packed
 from riskloom.plans.evaluation import loan_gain
 from riskloom.plans.model import PREDICTION, PROBABILITY, DefaultModel
 from riskloom.plans.training import PREDICTION_COLUMNS, train_default_model
@@ -31,8 +30,7 @@ def score_applications(
 
 def explain_rows(model: DefaultModel, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Score rows that carry their history; ``values`` and ``contributions`` list all inputs."""
-    values = array_of(f"double({quote(name)})" for name in model.inputs)
-    scored = model.score(table).selectExpr(*keys, PROBABILITY, FEATURES, f"{values} AS `values`")
+    scored = model.score(table).select(*keys, PROBABILITY, FEATURES, packed(model.inputs))
     return model.trees(table.sparkSession).explain(scored).drop(FEATURES)
 
 

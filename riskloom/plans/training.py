@@ -145,7 +145,7 @@ def cross_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_hyperparameters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, search: Search = FULL_SEARCH
 ) -> DataFrame:
-    """Search the tree settings in 30 cross-validated trials, save the best model, list the trials."""
+    """Try 30 tree settings under cross-validation, save the best model and list the trials."""
     model_dir = join_path(work_folder(spark, output_dir), "model")
     experiment = Experiment.from_folder(spark, data_dir)
     experiment.tune(experiment.folds(), model_dir, search)

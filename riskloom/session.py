@@ -17,6 +17,15 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Let Spark remove its own checkpoints once no DataFrame uses them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams keep state for every loan and request, which has to be able to outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording the Python call site of every column expression slows down wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

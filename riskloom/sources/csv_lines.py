@@ -4,7 +4,7 @@ The input has one row per line: ``file_name``, ``line_no`` (1 is the header) and
 Spark's own CSV reader repairs stray quotes and pads short lines. Here such lines are reported.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,15 +18,22 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
 def split_lines(lines: DataFrame, field_count: int) -> DataFrame:
-    """Keep the data lines and add ``fields``: their unquoted texts, with null for empty ones.
+    """Keep the data lines and add ``fields``, their unquoted texts.
 
-    ``fields`` itself is null unless the line has exactly ``field_count`` well-formed fields.
+    ``fields`` is null unless the line has exactly ``field_count`` well-formed fields. Most lines
+    have no quotes, and are cut at their commas without a regular expression.
     """
-    text = F.regexp_replace("line_text", r"\r\z", "")
-    well_formed = text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{field_count - 1}}}\z")
-    raw_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"))
-    data_lines = lines.where((F.col("line_no") != 1) & ~F.col("line_text").isin("", "\r"))
-    return data_lines.withColumn("fields", F.when(well_formed, F.transform(raw_fields, _unquote)))
+    raw = F.col("line_text")
+    text = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
+    quoted_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"))
+    fields = F.when(~raw.contains('"'), F.split(text, ",")).when(
+        text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.transform(quoted_fields, _unquote)
+    )
+    return (
+        lines.where((F.col("line_no") != 1) & ~raw.isin("", "\r"))
+        .withColumn("fields", fields)
+        .withColumn("fields", F.when(F.size("fields") == field_count, F.col("fields")))
+    )
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType, required: Sequence[str]) -> DataFrame:
@@ -35,14 +42,12 @@ def parse_lines(lines: DataFrame, schema: T.StructType, required: Sequence[str])
     ``problem`` is ``shape`` for wrong fields or quoting, ``number`` for an unreadable number and
     ``key`` for an empty required column, whichever comes first. Such lines have no values.
     """
-    texts = {field.name: F.col("fields")[position] for position, field in enumerate(schema)}
+    texts = {name: F.get("fields", position) for position, name in enumerate(schema.names)}
     values = {field.name: _typed(texts[field.name], field.dataType) for field in schema}
-    unreadable = F.array(*(texts[name].isNotNull() & F.isnull(name) for name in schema.names))
-    keyless = F.array(F.lit(False), *(F.isnull(name) for name in required))
     problem = (
         F.when(F.isnull("fields"), "shape")
-        .when(F.array_contains(unreadable, True), "number")
-        .when(F.array_contains(keyless, True), "key")
+        .when(_any(F.isnull(name) & (text != "") for name, text in texts.items()), "number")
+        .when(_any(map(F.isnull, required)), "key")
     )
     checked = split_lines(lines, len(schema)).withColumns(values).withColumn("problem", problem)
     good = F.isnull("problem")
@@ -62,7 +67,7 @@ def infer_field_types(lines: DataFrame, field_count: int) -> DataFrame:
     )
     counts = fields.groupBy("file_name", "position").agg(
         F.count("*").alias("lines"),
-        F.count("text").alias("value_count"),
+        F.count_if(F.col("text") != "").alias("value_count"),
         F.count(parse_integer(F.col("text"))).alias("integers"),
         F.count(parse_double(F.col("text"))).alias("doubles"),
     )
@@ -80,9 +85,18 @@ def infer_field_types(lines: DataFrame, field_count: int) -> DataFrame:
     )
 
 
+def _any(conditions: Iterable[Column]) -> Column:
+    """Test whether any condition holds.
+
+    A higher-order function also ends whole-stage code generation. Parsing and checking all fields
+    would otherwise fuse into one method that is too large for the JVM to compile.
+    """
+    return F.exists(F.array(F.lit(False), *conditions), lambda holds: holds)
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def _typed(text: Column, dtype: T.DataType) -> Column:
@@ -91,5 +105,5 @@ def _typed(text: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.DoubleType):
         return parse_double(text)
     if isinstance(dtype, T.StringType):
-        return text
+        return F.when(text != "", text)
     raise TypeError(f"CSV lines cannot hold {dtype.simpleString()}")

@@ -70,8 +70,8 @@ def require_separate(spark: SparkSession, *folders: str) -> None:
 
 def complete_versions(spark: SparkSession, folder: str) -> Iterator[Version]:
     """Yield the finished versions in ``folder``, newest first."""
-    files, path = _locate(spark, folder)
-    listing = files.listStatus(path) if files.isDirectory(path) else []
+    files, pattern = _locate(spark, join_path(folder, "v[0-9]*"))
+    listing = files.globStatus(pattern) or []
     matches = (_VERSION_NAME.fullmatch(entry.getPath().getName()) for entry in listing)
     versions = [Version(int(m[1]), m[2], join_path(folder, m[0])) for m in matches if m]
     for version in sorted(versions, key=lambda v: (v.number, v.kind == FULL, v.path), reverse=True):

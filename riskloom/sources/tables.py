@@ -18,6 +18,10 @@ from riskloom.sources.storage import (
     publish,
 )
 
+# Parquet builds a dictionary per column as it writes. In wide tables of computed values they
+# crowd each other out of the processor's cache and save little, so they are turned off.
+MAX_DOUBLE_DICTIONARIES = 50
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the table that ``write_table`` stored under ``name``, or else ``<name>.parquet``.
@@ -26,8 +30,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     storage types back to the types that the formulas expect.
     """
     path = join_path(folder, name)
-    stored = newest_version(spark, path) is not None
-    return read_path(spark, path if stored else f"{path}.parquet", SCHEMAS.get(name))
+    return _read_parquet(spark, _stored_path(spark, path) or f"{path}.parquet", SCHEMAS.get(name))
 
 
 def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
@@ -37,17 +40,16 @@ def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[
 
 def read_path(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a Parquet file or folder, or the newest version of a table written by this library."""
-    version = newest_version(spark, path)
-    if version and version.kind != FULL:
-        raise ValueError(f"{path} is stored in parts: use KeyedTable or read_batches")
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(version.path if version else path)
+    return _read_parquet(spark, _stored_path(spark, path) or path, schema)
 
 
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Store ``df`` as the newest version of table ``name`` and return the stored rows."""
     spark = df.sparkSession
-    version = publish(spark, join_path(folder, name), df.write.parquet)
+    doubles = [column for column, dtype in df.dtypes if dtype == "double"]
+    plain = doubles if len(doubles) > MAX_DOUBLE_DICTIONARIES else []
+    writer = df.write.options(**{f"parquet.enable.dictionary#{c}": "false" for c in plain})
+    version = publish(spark, join_path(folder, name), writer.parquet)
     return spark.read.schema(df.schema).parquet(version.path)
 
 
@@ -83,3 +85,14 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     if len(rows) > limit:
         raise ValueError(f"more than {limit} {what}")
     return rows
+
+
+def _stored_path(spark: SparkSession, path: str) -> str | None:
+    version = newest_version(spark, path)
+    if version and version.kind != FULL:
+        raise ValueError(f"{path} is stored in parts: use KeyedTable or read_batches")
+    return version and version.path
+
+
+def _read_parquet(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)

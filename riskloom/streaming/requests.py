@@ -57,7 +57,7 @@ def _start(
     table: str,
     interval: str | None,
 ) -> StreamingQuery:
-    """Append the processed new requests to ``table``, and the invalid ones to ``<table>_invalid``."""
+    """Append processed new requests to ``table``, and invalid ones to ``<table>_invalid``."""
 
     def store(new_requests: DataFrame, batch_id: int) -> None:
         checked = checkpoint(new_requests)

@@ -21,7 +21,7 @@ UNIQUE_ROWS = {"applications", "new_applications", "bureau", "previous_applicati
 RAW_DELIVERIES = {"form_requests", "bureau_csv_lines"}
 
 # Made up for the tests: category values that trip up quoting, escaping and ordering.
-AWKWARD_TEXTS = ["", " ", "it's", 'a "b", c', "back\\slash", "${spark.app.name}", "l1\nl2", "😀", "ｚ"]
+AWKWARD_TEXTS = ["", " ", "it's", 'a "b", c', "a\\b", "${spark.app.name}", "l1\nl2", "😀", "ｚ"]
 
 
 @pytest.fixture(scope="session")

@@ -23,7 +23,14 @@ def test_from_csv_files_to_scores(spark, tiny_dir, tmp_path):
     for name, table in tables.items():
         write_csv(table, f"{tmp_path}/csv/{name}.csv")
 
-    run("ingest --source-dir @csv --application-dir @app --history-dir @history --sample-dir @sample")
+    run(
+        "ingest --source-dir @csv --application-dir @app --history-dir @history"
+        " --sample-dir @sample"
+    )
+    run(
+        "explore --table pos_cash_balance --applications @app/applications_train"
+        " --history-dir @history --output-dir @out"
+    )
     run("report --name history_coverage --data-dir @sample --output-dir @out")
     run("train-model --train @app/applications_train --history-dir @history --model-dir @model")
     run(
@@ -33,5 +40,6 @@ def test_from_csv_files_to_scores(spark, tiny_dir, tmp_path):
 
     coverage = read_table(spark, f"{tmp_path}/out", "history_coverage")
     assert coverage.where("parent_table <> 'previous_application' AND orphan_rows > 0").isEmpty()
+    assert read_table(spark, f"{tmp_path}/out", "pos_cash_balance_correlations").count() == 253
     scores = read_table(spark, f"{tmp_path}/out", "scores").dropna()
     assert scores.count() == tables["new_applications"].count()

@@ -18,7 +18,10 @@ JOBS = {
         history_sql.INSTALLMENT_FEATURES_EXPLORATORY,
     ),
     "pos_cash_balance": (exploration.explore_pos_cash, history_sql.POS_FEATURES_EXPLORATORY),
-    "credit_card_balance": (exploration.explore_credit_cards, history_sql.CARD_FEATURES_EXPLORATORY),
+    "credit_card_balance": (
+        exploration.explore_credit_cards,
+        history_sql.CARD_FEATURES_EXPLORATORY,
+    ),
 }
 OWN_REPORTS = {
     "installments_payments": ["gap_frequencies", "gap_histograms"],
@@ -33,7 +36,8 @@ def test_history_exploration(spark, rough_dir, tmp_path, table):
 
     features = read_table(spark, str(tmp_path), f"{table}_labelled_features")
     labelled = f"""SELECT coalesce(COLUMNS(*), 0) FROM (
-    FROM (SELECT sk_id_curr, target FROM applications) LEFT JOIN ({features_sql}) USING (sk_id_curr))"""
+    FROM (SELECT sk_id_curr, target FROM applications)
+    LEFT JOIN ({features_sql}) USING (sk_id_curr))"""
     assert_same_rows(features, run_sql(labelled, rough_dir))
 
     taus = brute_force_taus(to_pandas(features.drop("sk_id_curr")).astype("float32"))

@@ -1,6 +1,7 @@
 """Formulas, names, SQL constants, number parsing and tail probabilities."""
 
 import math
+from functools import partial
 
 import pytest
 from hypothesis import given
@@ -41,7 +42,8 @@ def test_zero_days_are_positive_zero_years(spark):
 
 def test_numbers_are_read_strictly(spark):
     integers = {"+7": 7, "007": 7, "2147483648": None, " 7": None, "7\n": None, "7.0": None}
-    assert parsed(spark, lambda t: parsing.parse_integer(t, "int"), integers) == [*integers.values()]
+    parse_int = partial(parsing.parse_integer, dtype="int")
+    assert parsed(spark, parse_int, integers) == [*integers.values()]
     doubles = {"-1.5e2": -150.0, "3": 3.0, "1e999": None, ".5": None, "NaN": None, "1d": None}
     assert parsed(spark, parsing.parse_double, doubles) == [*doubles.values()]
     typed = {" -12.50 ": -12.5, "9" * 15: 1e15 - 1, "9" * 16: None, "1e3": None, "1,5": None}
@@ -82,7 +84,14 @@ def test_chi_square_tail_at_the_extremes():
 
 @pytest.mark.parametrize(
     ("degrees", "expected"),
-    [(1, 12.706205), (2, 4.302653), (30, 2.042272), (1000, 1.962339), (5e6, 1.959964), (1e9, 1.959964)],
+    [
+        (1, 12.706205),
+        (2, 4.302653),
+        (30, 2.042272),
+        (1000, 1.962339),
+        (5e6, 1.959964),
+        (1e9, 1.959964),
+    ],
 )
 def test_student_quantile_matches_printed_tables(degrees, expected):
     assert distributions.student_quantile(0.95, degrees) == pytest.approx(expected, abs=1e-6)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from riskloom.operators.joins import Lookup, align_blocks
+from riskloom.operators.joins import Lookup, align_features
 from riskloom.plans.feature_tables import with_history
 from riskloom.sources.tables import read_table, small_table
 from tests.support import assert_same_rows
@@ -28,13 +28,10 @@ def test_lookups_are_exact_around_hot_and_null_keys(spark, skewed_rows, broadcas
 def test_blocks_are_aligned_by_key(spark):
     left = small_table(spark, [(1, 10), (2, 20)], "key int, a int")
     right = small_table(spark, [(3, 7), (2, 5)], "key int, b int")
-    assert sorted(align_blocks([left, right], "key").collect()) == [
-        (1, 10, None),
-        (2, 20, 5),
-        (3, None, 7),
-    ]
+    aligned = align_features([left, right], "key")
+    assert sorted(aligned.collect()) == [(1, 10, 0), (2, 20, 5), (3, 0, 7)]
     with pytest.raises(ValueError, match="repeat: a"):
-        align_blocks([left, left], "key")
+        align_features([left, left], "key")
 
 
 def test_a_batch_gets_the_same_features_as_in_the_whole_table(spark, tiny_dir):

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from riskloom.operators import kendall
 from riskloom.operators.pair_counts import net_pairs_of_rows, net_pairs_of_table
-from riskloom.operators.rank_sums import kendall_with_label
+from riskloom.operators.rank_sums import column_rank_sums
 from riskloom.plans import associations, associations_sql, feature_tables_sql
 from riskloom.plans.roles import HOUSING, NUMERIC
 from riskloom.sources.tables import small_table
@@ -28,7 +28,7 @@ def awkward():
             "noisy": np.round(base + random.normal(size=size), 1),
             "reversed": -np.exp(base),
             "sparse": np.where(random.random(size) < 0.9, random.choice([0.0, -0.0], size), base),
-            "gappy": np.where(random.random(size) < 0.5, np.nan, base**3 + random.normal(size=size)),
+            "gappy": base**3 + random.normal(size=size) + random.choice([0, np.nan], size),
             "top_only": np.where(base > 2.5, random.normal(size=size), np.nan),
             "label": (base + random.normal(size=size) > 1.5).astype(float),
             "constant": 2.0,
@@ -89,7 +89,7 @@ def test_estimates_do_not_depend_on_the_layout(spark, awkward):
 
 @pytest.mark.usefixtures("many_partitions")
 def test_tau_with_a_label_needs_no_grid(spark, awkward):
-    result = to_pandas(kendall_with_label(as_spark(spark, awkward), list(awkward), "label"))
+    result = to_pandas(column_rank_sums(as_spark(spark, awkward), list(awkward), "label"))
     expected = brute_force_taus(awkward).label[result.column_name]
     np.testing.assert_allclose(result.tau, expected, atol=1e-12)
 
@@ -97,7 +97,8 @@ def test_tau_with_a_label_needs_no_grid(spark, awkward):
 def test_application_matrices(spark, rough_dir):
     table = to_pandas(run_sql(associations_sql.APPLICATIONS_WITHOUT_PLACEHOLDER, rough_dir))
     exact = to_pandas(associations.application_kendall_matrix(spark, rough_dir))
-    assert_matches(exact, table[[*NUMERIC, "cnt_fam_members", "obs_30_cnt_social_circle", "target"]])
+    columns = [*NUMERIC, "cnt_fam_members", "obs_30_cnt_social_circle", "target"]
+    assert_matches(exact, table[columns])
     estimated = to_pandas(associations.approx_kendall_matrix(spark, rough_dir))
     assert_matches(estimated, table[[*NUMERIC, *HOUSING]], "tau_estimate", 0.03)
 

@@ -57,7 +57,8 @@ def test_both_classes_carry_the_same_weight(everything):
 
 
 def test_held_out_rows_influence_nothing_that_is_fitted(rows):
-    filling = Preprocessor(Pipeline(stages=[NumericImputer(inputCols=["b"]), ASSEMBLER]), "key", "y", 1)
+    pipeline = Pipeline(stages=[NumericImputer(inputCols=["b"]), ASSEMBLER])
+    filling = Preprocessor(pipeline, "key", "y", seed=1)
     is_training = F.col("key") < 700
     altered = rows.withColumn("b", F.when(is_training, F.col("b")).otherwise(99))
     original, changed = (filling.examples(df, is_training).training for df in (rows, altered))
@@ -119,8 +120,8 @@ def test_selection_keeps_the_planted_inputs(folds, everything):
 
 def test_the_search_is_repeatable_stays_in_range_and_pays_for_better_settings(spark):
     def score(settings):
-        distance = math.log10(settings.learning_rate / 0.05) ** 2 + (settings.max_depth / 8 - 1) ** 2
-        return 1 - distance / 10
+        misses = math.log10(settings.learning_rate / 0.05), settings.max_depth / 8 - 1
+        return 1 - sum(miss**2 for miss in misses) / 10
 
     trials = Search().run(score, seed=42)
     assert len(trials) == 30 and trials == Search().run(score, seed=42)
@@ -161,7 +162,8 @@ def test_contributions_equal_shapley_values_over_all_orders(spark, rows, tmp_pat
         np.testing.assert_allclose(row.contributions, expected, atol=1e-12)
         assert row.contributions[3] == 0
         assert row.base_value == pytest.approx(log_odds(row.features, ()))
-        assert row.base_value + sum(row.contributions) == pytest.approx(math.log(row.p / (1 - row.p)))
+        total = row.base_value + sum(row.contributions)
+        assert total == pytest.approx(math.log(row.p / (1 - row.p)))
 
     importance = to_pandas(trees.importance()).set_index("feature")
     assert importance.split_count.sum() == sum(node.left_child >= 0 for node in nodes.values())

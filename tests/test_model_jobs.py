@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from riskloom.ml.learners import boosted_trees
 from riskloom.plans import forms, forms_sql, scoring
@@ -35,7 +34,9 @@ def train_only_once(trained, monkeypatch):
 
 def assert_contributions_add_up(rows, key):
     totals = rows.groupby(key).agg(
-        total=("contribution", "sum"), p=("default_probability", "max"), inputs=("feature", "nunique")
+        total=("contribution", "sum"),
+        p=("default_probability", "max"),
+        inputs=("feature", "nunique"),
     )
     assert rows.base_value.nunique() == 1 and totals.inputs.sum() == len(rows)
     log_odds = np.log(totals.p / (1 - totals.p))
@@ -81,7 +82,8 @@ def test_outside_scores_lead_both_rankings(spark, large_dir, trained):
     assert by_splits.split_count.is_monotonic_decreasing
     assert by_splits.feature.str.contains("ext_source").any()
 
-    by_effect = to_pandas(scoring.explanation_summary(spark, large_dir).orderBy("contribution_rank"))
+    summary = scoring.explanation_summary(spark, large_dir)
+    by_effect = to_pandas(summary.orderBy("contribution_rank"))
     assert by_effect.contribution_rank.tolist() == list(range(1, 21))
     assert by_effect.mean_abs_contribution.is_monotonic_decreasing
     assert by_effect.feature[:3].str.contains("ext_source").any()

@@ -44,7 +44,7 @@ def awkward_columns():
 
 
 @pytest.mark.parametrize("bracket_values", [10, 1_000_000])
-def test_medians_are_exact_however_often_the_bracket_narrows(spark, awkward_columns, bracket_values):
+def test_medians_are_exact_for_any_size_of_bracket(spark, awkward_columns, bracket_values):
     df = spark.createDataFrame(pa.Table.from_pandas(awkward_columns))
     expected = awkward_columns.drop(columns="empty").median().to_dict() | {"empty": None}
     assert exact_medians(df, df.columns, bracket_values) == expected

@@ -24,7 +24,7 @@ def fitted_values(estimator, training, later=None):
 
 @pytest.fixture(scope="module")
 def housing_by_numpy(rough_dir):
-    """The loadings, their variance shares and everyone's scores, from a plain eigendecomposition."""
+    """The loadings, their variance shares and all scores, from a plain eigendecomposition."""
     scaled = to_pandas(run_sql(preprocessing_sql.STANDARDISED_HOUSING, rough_dir)).set_index(KEYS)
     variances, axes = np.linalg.eigh(scaled.loc["applications"].cov())
     shares, axes = variances[::-1] / variances.sum(), axes[:, ::-1]
@@ -136,7 +136,8 @@ def test_sketched_fill_values_are_saved(spark, rough_dir, tmp_path):
     for name, count, missing, fill in report:
         values = table[name].dropna()
         assert (count, missing, fill is None) == (len(values), len(table) - count, values.empty)
-        assert values.empty or max((values < fill).sum(), (values > fill).sum()) <= 0.501 * count + 1
+        if count:
+            assert max((values < fill).sum(), (values > fill).sum()) <= 0.501 * count + 1
 
 
 def test_housing_loadings_match_numpy(spark, rough_dir, housing_by_numpy):

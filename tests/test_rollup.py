@@ -55,7 +55,7 @@ def test_cleaning_keeps_values_at_a_bound_and_every_row(spark):
     df = small_table(spark, [(-15_001, "a"), (15_000, "A"), (None, None)], "days int, kind string")
     bounded = cleaning.null_outliers(df, {"days": (-15_000, 15_000)})
     cleaned = cleaning.collapse_categories(bounded, "kind", ["a"])
-    assert [tuple(row) for row in cleaned.collect()] == [(None, "a"), (15_000, "OTHER"), (None, "OTHER")]
+    assert cleaned.collect() == [(None, "a"), (15_000, "OTHER"), (None, "OTHER")]
     assert cleaned.dtypes == df.dtypes
 
 
@@ -82,9 +82,11 @@ def test_the_latest_value_may_be_null_and_ties_go_to_the_greatest(spark):
 
 
 def test_repayment_features_of_a_worked_example(spark, payments):
-    applicants = small_table(spark, [(1, None), (2, 5.0), (3, None)], f"{APPLICANT} long, own double")
-    table = by_applicant(attach_features(applicants, [recipes.INSTALLMENT_FINAL(payments)], APPLICANT))
-    assert table[1][1:] == pytest.approx((-46, -92, 11, -54, 5.5, 2, -30, 222.031529, 205 / 3, 260 / 3))
+    applicants = small_table(spark, [(1, None), (2, 5), (3, None)], f"{APPLICANT} long, own int")
+    features = recipes.INSTALLMENT_FINAL(payments)
+    table = by_applicant(attach_features(applicants, [features], APPLICANT))
+    expected = (None, -46, -92, 11, -54, 5.5, 2, -30, 222.031529, 205 / 3, 260 / 3)
+    assert table[1] == pytest.approx(expected)
     assert table[2] == (5, 3, 3, 3, 3, 0, 1, -365, 0, 70, 70)
     assert table[3] == (None,) + (0,) * 10
 

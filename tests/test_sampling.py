@@ -53,8 +53,9 @@ def test_draws_depend_on_seed_and_keys_only(spark):
 
 
 def test_a_continuous_label_is_refused(spark):
+    df = spark.range(500).selectExpr("id", "id AS label")
     with pytest.raises(ValueError, match="classes"):
-        sampling.stratified_split(spark.range(500).selectExpr("id", "id AS label"), "id", "label", 1)
+        sampling.stratified_split(df, "id", "label", seed=1)
 
 
 def test_the_smallest_class_wins_a_tie_for_the_majority():

@@ -82,7 +82,8 @@ def test_the_selection_job_ranks_setups_and_inputs_and_fits_only_once(
     model = DefaultModel.load(spark, str(tmp_path))
     assert sorted(model.inputs) == sorted(report("selected_features").feature)
     assert sorted(model.inputs) == sorted(ranking.feature[ranking.selected])
-    scored = model.score(model.add_history(read_table(spark, tiny_dir, "new_applications"), tiny_dir))
+    applications = read_table(spark, tiny_dir, "new_applications")
+    scored = model.score(model.add_history(applications, tiny_dir))
     assert to_pandas(scored.select("default_probability")).default_probability.between(0, 1).all()
 
     monkeypatch.delattr(Experiment, "build")

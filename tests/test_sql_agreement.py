@@ -71,15 +71,18 @@ CASES = {
     profiles.anomaly_report: profiles_sql.ANOMALY_REPORT,
     profiles.value_frequencies: profiles_sql.VALUE_FREQUENCIES,
     profiles.category_entropy: profiles_sql.CATEGORY_ENTROPY,
+    profiles.columns_to_drop: profiles_sql.COLUMNS_TO_DROP,
     profiles.payment_gap_frequencies: profiles_sql.PAYMENT_GAP_FREQUENCIES,
     profiles.payment_gap_histograms: profiles_sql.PAYMENT_GAP_HISTOGRAMS,
     profiles.missing_term_by_status: profiles_sql.MISSING_TERM_BY_STATUS,
+    profiles.snapshots_without_term: profiles_sql.SNAPSHOTS_WITHOUT_TERM,
     profiles.history_histograms: profiles_sql.HISTORY_HISTOGRAMS,
     profiles.histogram_by_target: profiles_sql.HISTOGRAM_BY_TARGET,
     profiles.target_rate_by_value: profiles_sql.TARGET_RATE_BY_VALUE,
     profiles.largest_bureau_amounts: profiles_sql.LARGEST_BUREAU_AMOUNTS,
     associations.chi_square_vs_target: associations_sql.CHI_SQUARE_VS_TARGET,
     associations.cramers_v_matrix: associations_sql.CRAMERS_V_MATRIX,
+    associations.correlated_category_pairs: associations_sql.CORRELATED_CATEGORY_PAIRS,
     associations.wide_feature_target_ranking: associations_sql.WIDE_FEATURE_TARGET_RANKING,
     exploration.explore_applications: exploration_sql.APPLICATION_SCREENING,
     evaluation.roc_auc: evaluation_sql.ROC_AUC,

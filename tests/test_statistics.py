@@ -34,7 +34,7 @@ def four_loans(spark):
 
 
 def test_entropy_counts_rows_with_null_in_every_share(spark):
-    df = small_table(spark, [(x, "same") for x in ("a", "a", "b", None)], "mixed string, flat string")
+    df = small_table(spark, zip(["a", "a", "b", None], "cccc"), "mixed string, flat string")
     rows = {row[0]: row[1:] for row in profiling.category_entropy(df, df.columns).collect()}
     assert rows == {"mixed": pytest.approx((2, math.log(2), 1)), "flat": (1, 0, 0)}
 
