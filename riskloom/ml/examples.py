@@ -34,11 +34,12 @@ class InputAssemblerModel(Model, ColumnsStage):
     """
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        values = array_of(f"double({quote(name)})" for name in self["inputCols"])
-        bounded = f"float(greatest({literal(-LARGEST_INPUT)}, least(x, {literal(LARGEST_INPUT)})))"
-        usable = f"if(x IS NULL OR isnan(x), {literal(MISSING_INPUT)}, {bounded})"
-        vector = array_to_vector(F.expr(f"transform({values}, x -> {usable})"))
-        return dataset.withColumn(FEATURES, vector)
+        def usable(name: str) -> str:
+            value = f"nanvl(double(float({quote(name)})), NULL)"
+            return f"least(greatest({value}, {literal(MISSING_INPUT)}), {literal(LARGEST_INPUT)})"
+
+        values = F.expr(array_of(map(usable, self["inputCols"])))
+        return dataset.withColumn(FEATURES, array_to_vector(values))
 
 
 class InputAssembler(Estimator, Stage):

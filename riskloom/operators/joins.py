@@ -10,6 +10,7 @@ from riskloom.functions.naming import require_unique
 from riskloom.functions.sql import aliased, quote
 from riskloom.operators.cleaning import is_one_of
 from riskloom.sources.schemas import Link
+from riskloom.sources.storage import checkpoint
 
 # The most numeric values (rows times columns) that a side may hold to be broadcast: 32 MB.
 BROADCAST_VALUES = 4_000_000
@@ -29,16 +30,25 @@ class Lookup:
     def __init__(self, table: DataFrame, key: str, broadcast_values: int = BROADCAST_VALUES):
         self.table = table
         self.key = key
-        max_rows = broadcast_values // len(table.columns)
-        self.is_small = table.count() <= max_rows
+        self.broadcast_values = broadcast_values
+        self.is_small = table.count() * len(table.columns) <= broadcast_values
 
     def keep_matching(self, rows: DataFrame) -> DataFrame:
         """Return the rows whose key is in the table, unchanged and as often as they occur."""
         return self._join(rows, "left_semi").select(*rows.columns)
 
     def extend(self, rows: DataFrame) -> DataFrame:
-        """Add the table's columns to the rows; they are null for unknown keys."""
-        return self._join(rows, "left")
+        """Add the table's columns to the rows; they are null for unknown keys.
+
+        If the rows have few keys, a large table is filtered by them instead of being shuffled.
+        """
+        lookup = self
+        if not self.is_small:
+            wanted = Lookup(rows.select(self.key).distinct(), self.key, self.broadcast_values)
+            if wanted.is_small:
+                needed = checkpoint(wanted.keep_matching(self.table))
+                lookup = Lookup(needed, self.key, self.broadcast_values)
+        return lookup._join(rows, "left")
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         if self.is_small:

@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.functions.sql import literal, quote
-from riskloom.operators.columns import column_names, with_expressions
+from riskloom.operators.columns import column_names
 from riskloom.operators.reshape import cells
 from riskloom.session import run_concurrently
 
@@ -27,9 +28,25 @@ def plan_types(df: DataFrame, category_share: float = CATEGORY_SHARE) -> dict[st
 
 
 def apply_types(df: DataFrame, plan: Mapping[str, str]) -> DataFrame:
-    """Cast the columns as planned. Categories stay text, which Parquet stores as a dictionary."""
-    changed = [name for name, dtype in df.dtypes if plan[name] not in (dtype, CATEGORY)]
-    return with_expressions(df, {name: f"CAST({quote(name)} AS {plan[name]})" for name in changed})
+    """Cast the columns as planned.
+
+    A category stays text, which Parquet stores as a dictionary, and is marked in its metadata.
+    """
+
+    def narrowed(name: str) -> Column:
+        if plan[name] == CATEGORY:
+            return F.expr(quote(name)).alias(name, metadata={CATEGORY: True})
+        return F.expr(f"CAST({quote(name)} AS {plan[name]}) AS {quote(name)}")
+
+    return df.select(*map(narrowed, df.columns))
+
+
+def stored_types(df: DataFrame) -> dict[str, str]:
+    """Recover the plan from a table that was written with it."""
+    return {
+        field.name: CATEGORY if field.metadata.get(CATEGORY) else field.dataType.simpleString()
+        for field in df.schema
+    }
 
 
 def _number_types(df: DataFrame) -> dict[str, str]:
@@ -57,8 +74,7 @@ def _text_types(df: DataFrame, category_share: float) -> dict[str, str]:
     if not columns:
         return {}
     counts = cells(df, columns, dtype="string").groupBy("position", "value").count()
-    totals = counts.groupBy("position").agg({"value": "count", "count": "sum"}).collect()
-    shares = {row.position: row["count(value)"] / row["sum(count)"] for row in totals}
+    shares = dict(counts.groupBy("position").agg(F.count("value") / F.sum("count")).collect())
     return {
         name: CATEGORY if shares.get(position, 0) < category_share else "string"
         for position, name in enumerate(columns)

@@ -1,18 +1,19 @@
 """Stratified splits, samples and folds with exact sizes, and class weights.
 
 Each class is shuffled by a seeded hash of the row's key and cut into consecutive parts. Only the
-hash values at the cuts are searched for, in two passes over the key and the label. Assigning rows
+hash values at the cuts are searched for, in a few passes over the key and the label. Assigning rows
 is then a comparison: the table itself is never sorted or shuffled, and a retried task gives the
-same answer. The key must be unique; the hash never maps two 64-bit integers to one value.
+same answer. The key must be a unique integer; the hash never maps two of those to one value.
 """
 
 from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import literal, quote
@@ -20,12 +21,23 @@ from riskloom.operators.columns import with_expressions
 from riskloom.sources.tables import collect_bounded
 
 MAX_CLASSES = 64
-# The leading bits of the hash form buckets of equal size. Only a bucket with a cut is sorted.
-BUCKET_BITS = 12
+# Each counting pass splits the hash ranges that hold a cut by this many more leading bits, until
+# they are small enough for one task to sort.
+BITS_PER_PASS = 8
+SORTED_ROWS = 2_000_000
 
 ClassCounts = Mapping[object, int]
 
 
+class _Place(NamedTuple):
+    """The row that is number ``rank`` of the ``size`` rows in one class's bucket of hashes."""
+
+    label: object
+    bucket: int
+    rank: int
+    size: int
+
+
 def class_counts(df: DataFrame, label: str) -> dict[object, int]:
     """Count the rows of each class, in class order."""
     rows = collect_bounded(df.groupBy(label).count(), MAX_CLASSES, f"classes in {label}")
@@ -122,52 +134,60 @@ def _part_number(
     part_sizes: Callable[[ClassCounts], Mapping[object, list[int]]],
 ) -> Column:
     """Number each row's part, given the sizes of the parts that each class is cut into."""
-    drawn = df.selectExpr(f"{quote(label)} AS class", f"{draw} AS draw").withColumn(
-        "bucket", F.shiftright("draw", 64 - BUCKET_BITS)
-    )
-    buckets = _bucket_sizes(drawn)
-    sizes = part_sizes({c: sum(rows.values()) for c, rows in buckets.items()})
-    cuts = {c: list(accumulate(sizes[c][:-1])) for c in buckets}
-    draws = _draws_at(drawn, buckets, cuts)
-    passed = {
-        c: " + ".join(f"int({draw} > {draws[c, rank]}L)" if rank else "1" for rank in ranks)
-        for c, ranks in cuts.items()
-    }
-    return F.expr(f"int({_by_class(label, passed)})")
-
-
-def _bucket_sizes(drawn: DataFrame) -> dict[object, dict[int, int]]:
-    """Count the rows per class and bucket, both in ascending order."""
-    limit = MAX_CLASSES << BUCKET_BITS
-    rows = collect_bounded(drawn.groupBy("class", "bucket").count(), limit, "buckets of classes")
-    buckets = defaultdict(dict)
-    for c, bucket, size in sorted(rows, key=lambda row: row[1]):
-        buckets[c][bucket] = size
-    if len(buckets) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
-    return _in_class_order(buckets)
-
-
-def _draws_at(
-    drawn: DataFrame, buckets: Mapping[object, Mapping[int, int]], ranks: Mapping[object, list[int]]
-) -> dict[tuple[object, int], int]:
-    """Find the draw that stands at each rank, counted from 1, of each class."""
-    wanted = {}
-    for c, sizes in buckets.items():
-        numbers, ends = list(sizes), list(accumulate(sizes.values(), initial=0))
-        for rank in filter(None, ranks[c]):
-            at = bisect_left(ends, rank) - 1
-            wanted[c, numbers[at], rank - ends[at]] = rank
-    if not wanted:
-        return {}
-    in_bucket = [f"class <=> {literal(c)} AND bucket = {bucket}" for c, bucket, _ in wanted]
-    at_place = [f"{where} AND place = {place}" for where, (_, _, place) in zip(in_bucket, wanted)]
-    place = F.row_number().over(Window.partitionBy("class", "bucket").orderBy("draw"))
-    found = drawn.where(" OR ".join(in_bucket)).withColumn("place", place)
-    return {
-        (row["class"], wanted[row["class"], row.bucket, row.place]): row.draw
-        for row in found.where(" OR ".join(at_place)).collect()
+    drawn = df.selectExpr(f"{quote(label)} AS label", f"{draw} AS draw")
+    buckets = _bucket_sizes(drawn, 64 - BITS_PER_PASS, MAX_CLASSES)
+    counts = Counter()
+    for bucket in buckets:
+        counts[bucket.label] += bucket.size
+    if len(counts) > MAX_CLASSES:
+        raise ValueError(f"more than {MAX_CLASSES} classes in {label}")
+
+    sizes = part_sizes(_in_class_order(counts))
+    ranks = {c: list(accumulate(parts[:-1])) for c, parts in sizes.items()}
+    cuts = [(c, rank) for c in ranks for rank in ranks[c] if rank]
+    places = [_locate(rank, [b for b in buckets if b.label == c]) for c, rank in cuts]
+    draws = dict(zip(cuts, _draws_at(drawn, places, 64 - BITS_PER_PASS) if cuts else []))
+    cuts_passed = {
+        c: " + ".join(f"int({draw} > {draws[c, rank]}L)" if rank else "1" for rank in ranks[c])
+        for c in ranks
     }
+    return F.expr(f"int({_by_class(label, cuts_passed)})")
+
+
+def _bucket_sizes(drawn: DataFrame, shift: int, ranges: int) -> list[Row]:
+    """Count the rows of at most ``ranges`` hash ranges per class and bucket, in hash order."""
+    bucket = F.shiftright("draw", shift).alias("bucket")
+    sizes = drawn.groupBy("label", bucket).agg(F.count("*").alias("size"))
+    rows = collect_bounded(sizes, ranges << BITS_PER_PASS, "buckets: are there too many classes?")
+    return sorted(rows, key=lambda row: row.bucket)
+
+
+def _locate(rank: int, buckets: Sequence[Row]) -> _Place:
+    """Find the row of a given rank, counted from 1, among consecutive buckets."""
+    ends = list(accumulate((bucket.size for bucket in buckets), initial=0))
+    at = bisect_left(ends, rank) - 1
+    return _Place(buckets[at].label, buckets[at].bucket, rank - ends[at], buckets[at].size)
+
+
+def _draws_at(drawn: DataFrame, places: Sequence[_Place], shift: int) -> list[int]:
+    """Return the hash at each place, where a bucket is a hash without its last ``shift`` bits."""
+    inside = [
+        f"label <=> {literal(place.label)} AND shiftright(draw, {shift}) = {place.bucket}"
+        for place in places
+    ]
+    near = drawn.where(" OR ".join(inside))
+    if shift and max(place.size for place in places) > SORTED_ROWS:
+        parts = defaultdict(list)
+        for part in _bucket_sizes(near, shift - BITS_PER_PASS, len(places)):
+            parts[part.label, part.bucket >> BITS_PER_PASS].append(part)
+        finer = [_locate(place.rank, parts[place.label, place.bucket]) for place in places]
+        return _draws_at(drawn, finer, shift - BITS_PER_PASS)
+
+    in_order = Window.partitionBy("label", F.shiftright("draw", shift)).orderBy("draw")
+    wanted = " OR ".join(f"{rows} AND rank = {place.rank}" for rows, place in zip(inside, places))
+    found = near.withColumn("rank", F.row_number().over(in_order)).where(wanted).collect()
+    draws = {(row.label, row.draw >> shift, row.rank): row.draw for row in found}
+    return [draws[place.label, place.bucket, place.rank] for place in places]
 
 
 def _by_class(label: str, results: Mapping[object, str]) -> str:

@@ -107,7 +107,8 @@ def _good_records(parsed: DataFrame) -> DataFrame:
 def _pending_changes(records: DataFrame, stored: DataFrame) -> DataFrame:
     """Return each loan's newest record, with its former owner, unless a later one is stored."""
     newest = records.groupBy(BUREAU_LOAN).agg(F.max_by(F.struct("*"), "line_id").alias("record"))
-    before = stored.select(
+    delivered_before = semi_join(stored, newest, BUREAU_LOAN)
+    before = delivered_before.select(
         BUREAU_LOAN,
         F.col(APPLICANT).alias("former_owner"),
         F.col("change_type").alias("former_change"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.ml.stage import Stage, param
 from riskloom.operators.columns import column_names
 from riskloom.operators.joins import Lookup, align_features, attach_features
-from riskloom.operators.reshape import melt
+from riskloom.operators.reshape import melt, spread
 from riskloom.plans import rules
 from riskloom.plans.recipes import BUREAU_FINAL, FEATURE_SETS, PREVIOUS_FINAL, feature_names
 from riskloom.sources.schemas import APPLICANT, APPLICANT_HISTORY_TABLES, LABEL
@@ -58,7 +58,7 @@ def build_feature_table(
     applications: DataFrame, history_dir: str, output_dir: str, feature_set: str = "final"
 ) -> DataFrame:
     """Write the applications with their history features, for training and scoring to reuse."""
-    features = with_history(applications, history_dir, feature_set)
+    features = with_history(spread(applications), history_dir, feature_set)
     return write_table(features, output_dir, f"feature_table_{feature_set}")
 
 

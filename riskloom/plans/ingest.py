@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import sampling
 from riskloom.operators.joins import cascade, key_coverage
-from riskloom.operators.narrowing import apply_types, plan_types
+from riskloom.operators.narrowing import apply_types, plan_types, stored_types
 from riskloom.operators.reshape import stack, union_all
 from riskloom.plans.roles import SEED
 from riskloom.session import map_concurrently
@@ -24,6 +24,7 @@ from riskloom.sources.schemas import (
 )
 from riskloom.sources.storage import join_path, require_separate, work_folder
 from riskloom.sources.tables import (
+    read_path,
     read_table,
     read_tables,
     small_table,
@@ -104,14 +105,14 @@ def write_samples(
 
 
 def narrow_types(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rewrite the source tables with their most compact safe types and list those types."""
+    """Rewrite the source tables with their most compact safe types; list them as read back."""
     output_dir = work_folder(spark, output_dir)
 
     def rewrite(name: str) -> list[tuple]:
         table = read_table(spark, data_dir, name)
-        plan = plan_types(table)
-        write_table(apply_types(table, plan), output_dir, name)
-        return [(name, column, dtype, plan[column]) for column, dtype in table.dtypes]
+        write_table(apply_types(table, plan_types(table)), output_dir, name)
+        narrow = stored_types(read_path(spark, join_path(output_dir, name)))
+        return [(name, column, dtype, narrow[column]) for column, dtype in table.dtypes]
 
     rows = (row for table in map_concurrently(rewrite, SOURCE_TABLES) for row in table)
     return small_table(

@@ -6,7 +6,7 @@ fitted, load it again, and apply it to labelled and new applications alike.
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Pipeline, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,15 +73,28 @@ def housing_stages(filled: Sequence[str] = HOUSING) -> list[Estimator]:
     ]
 
 
-def preprocessor(
-    encoding: str = "target", cross_fit: bool = False, seed: int = SEED
-) -> Preprocessor:
-    """Return the whole preprocessing, for applications that already carry their history."""
-    stages = [
+def numeric_stages() -> list[Estimator | Transformer]:
+    """Return all stages that come before the categories are encoded."""
+    return [
         ApplicationCleaner(),
         *housing_stages(filled=NUMERIC + HOUSING),
         ApplicationRatios(),
         PolynomialProducts(inputCols=POLYNOMIAL_INPUTS),
+    ]
+
+
+def preprocessor(
+    encoding: str = "target",
+    cross_fit: bool = False,
+    seed: int = SEED,
+    numeric: PipelineModel | None = None,
+) -> Preprocessor:
+    """Return the whole preprocessing, for applications that already carry their history.
+
+    ``numeric`` holds ``numeric_stages`` that have already been fitted on the same training rows.
+    """
+    stages = [
+        *(numeric.stages if numeric else numeric_stages()),
         *category_stages(encoding, CODE_FOLD if cross_fit else None),
         InputAssembler(skipCols=[APPLICANT, LABEL]),
     ]

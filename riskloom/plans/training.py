@@ -136,10 +136,12 @@ def train_classifier(
     return model.score(experiment.table).select(*PREDICTION_COLUMNS)
 
 
-def cross_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate_model(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = UNTUNED
+) -> DataFrame:
     """Estimate the untuned model's quality and overfitting on three folds of the training rows."""
     folds = Experiment.from_folder(spark, data_dir).folds()
-    return fold_report(spark, cross_validate(folds, boosted_trees(UNTUNED, SEED)))
+    return fold_report(spark, cross_validate(folds, boosted_trees(settings, SEED)))
 
 
 def tune_hyperparameters(

@@ -3,7 +3,7 @@
 import pyarrow.compute as pc
 import pytest
 
-from riskloom.operators.narrowing import apply_types, plan_types
+from riskloom.operators.narrowing import apply_types, plan_types, stored_types
 from riskloom.plans import deliveries_sql, ingest
 from riskloom.plans.deliveries import BureauStore
 from riskloom.sources.csv_files import write_csv
@@ -32,7 +32,7 @@ def test_types_are_narrowed_up_to_their_exact_limits(spark, tmp_path):
     assert list(plan.values()) == [narrow for _, narrow in columns.values()]
     write_table(apply_types(df, plan), str(tmp_path), "narrow")
     stored = read_table(spark, str(tmp_path), "narrow")
-    assert dict(stored.dtypes) == plan | {"one_level": "string"}
+    assert stored_types(stored) == plan
     assert_same_rows(stored.to(df.schema), df, tolerance=0)
 
 

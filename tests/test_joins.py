@@ -14,11 +14,11 @@ def skewed_rows(spark):
     return spark.range(30_000).selectExpr("id div 6 AS payload", f"{key} AS key")
 
 
-@pytest.mark.parametrize("broadcast_values", [10, 1_000_000])
+@pytest.mark.parametrize("broadcast_values", [10, 15_000, 1_000_000])
 def test_lookups_are_exact_around_hot_and_null_keys(spark, skewed_rows, broadcast_values):
     table = spark.range(0, 20_000, 2).selectExpr("id AS key", "id * 10 AS looked_up")
     lookup = Lookup(table, "key", broadcast_values)
-    assert lookup.is_small == (broadcast_values > 10)
+    assert lookup.is_small == (broadcast_values >= 20_000)
     assert lookup.keep_matching(skewed_rows).columns == skewed_rows.columns
     assert_same_rows(lookup.keep_matching(skewed_rows), skewed_rows.join(table, "key", "left_semi"))
     assert_same_rows(lookup.extend(skewed_rows), skewed_rows.join(table, "key", "left"))

@@ -52,6 +52,13 @@ def test_draws_depend_on_seed_and_keys_only(spark):
         assert abs(rows.in_sample.astype(float).corr(unrelated.astype(float))) < 0.03
 
 
+def test_more_counting_passes_find_the_same_cuts(spark, monkeypatch):
+    df = labelled(spark, 60_000)
+    expected = sampling.stratified_folds(df, "id", "label", seed=1, folds=5)
+    monkeypatch.setattr(sampling, "SORTED_ROWS", 1)
+    assert_same_rows(sampling.stratified_folds(df, "id", "label", seed=1, folds=5), expected)
+
+
 def test_a_continuous_label_is_refused(spark):
     df = spark.range(500).selectExpr("id", "id AS label")
     with pytest.raises(ValueError, match="classes"):

@@ -2,10 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
 
+from riskloom.ml.examples import InputAssembler, Preprocessor
 from riskloom.ml.learners import BoostingSettings
 from riskloom.ml.tuning import SEARCH_SPACE, Range, Search
-from riskloom.plans import final_model, selection
+from riskloom.ml.validation import prepare_folds
+from riskloom.plans import final_model, selection, training
 from riskloom.plans.model import DefaultModel
 from riskloom.plans.training import Experiment
 from riskloom.sources.tables import read_table
@@ -95,3 +98,47 @@ def test_uplift_is_measured_against_the_application_alone(spark, tiny_dir):
     assert report.history_features.to_dict() == {"application_only": 0, "final": 34, "wide": 431}
     scores = report.mean_validation_auc
     np.testing.assert_allclose(report.uplift, scores - scores["application_only"])
+
+
+@pytest.fixture(scope="module")
+def planted(spark):
+    """Prepared folds and all rows of a small table in which only ``signal`` predicts the label."""
+    noise = (f"hash(id, {number}) AS noise_{number}" for number in range(7))
+    rows = spark.range(600).selectExpr(
+        "id", "int(id % 10 = 0) AS y", "id % 10 + hash(id) % 3 AS signal", *noise
+    )
+    plain = Preprocessor(Pipeline(stages=[InputAssembler(skipCols=["id", "y"])]), "id", "y", seed=1)
+    return prepare_folds(rows, plain), plain.examples(rows)
+
+
+@pytest.fixture
+def use_planted_examples(planted, monkeypatch):
+    """Skip the feature table and the preprocessing, which the tests above already cover."""
+    monkeypatch.setattr(training, "build_feature_table", lambda applications, *_: applications)
+    monkeypatch.setattr(Experiment, "folds", lambda *_, **__: planted[0])
+    monkeypatch.setattr(Preprocessor, "examples", lambda *_: planted[1])
+
+
+@pytest.mark.usefixtures("use_planted_examples")
+class TestReportsOnAPlantedSignal:
+    def test_cross_validation(self, spark, tiny_dir):
+        report = to_pandas(training.cross_validate_model(spark, tiny_dir, STUMPS))
+        assert report.fold.tolist() == [0, 1, 2] and (report.validation_rows == 200).all()
+        assert (report.validation_auc > 0.85).all()
+
+    def test_comparison(self, spark, tiny_dir):
+        board = to_pandas(selection.compare_models(spark, tiny_dir, settings=STUMPS))
+        assert ((board.mean_validation_auc > 0.85) == (board.learner != "baseline")).all()
+        assert board.model_rank[board.learner == "baseline"].tolist() == [6]
+
+    def test_elimination(self, spark, tiny_dir, tmp_path):
+        curve = selection.recursive_feature_selection(spark, tiny_dir, str(tmp_path), STUMPS)
+        assert sorted(row[:2] for row in curve.collect()) == [(0, 8), (1, 3), (2, 1)]
+        assert ("signal",) in read_table(spark, str(tmp_path), "selected_features").collect()
+
+    def test_tuning(self, spark, tiny_dir, tmp_path):
+        trials = training.tune_hyperparameters(spark, tiny_dir, str(tmp_path), SHORT_SEARCH)
+        (best,) = trials.where("is_best").collect()
+        assert trials.count() == 3 and best.mean_validation_auc > 0.85
+        saved = DefaultModel.load(spark, str(tmp_path / "model")).classifier
+        assert (saved.getNumTrees, saved.getStepSize()) == (best.tree_count, best.learning_rate)
