@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.util import DefaultParamsReader
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import array_of, literal, quote
@@ -19,8 +19,9 @@ from riskloom.operators.ordering import running_totals
 from riskloom.operators.reshape import cells
 from riskloom.sources.storage import checkpoint, join_path
 
-# A model holds at most this many levels, each of at most this many bytes.
-HELD_LEVELS = 1_024
+# A model holds at most this many levels per column, each of at most this many bytes. Spark
+# searches such constants one by one, so they are few and the most frequent comes first.
+HELD_LEVELS = 100
 HELD_LEVEL_BYTES = 8_192
 
 
@@ -80,37 +81,37 @@ class LevelCodeModel(Model, ColumnsStage):
 
 class _LevelEncoder(Estimator, ColumnsStage):
     keyCol = param("keyCol", "a column with many values, used to spread rows evenly in joins")
-    maxHeldLevels = param("maxHeldLevels", "the most levels that the model holds as constants")
+    maxHeldLevels = param("maxHeldLevels", "the most levels per column to hold as constants")
     DEFAULTS = {"maxHeldLevels": HELD_LEVELS}
 
     def _model(self, table: DataFrame, unseen: Sequence, fold: str | None = None) -> LevelCodeModel:
         """Build the model from one row of ``position, value, copies, codes`` per level."""
         columns, limit = self["inputCols"], self["maxHeldLevels"]
         is_short = f"coalesce(octet_length(value) <= {HELD_LEVEL_BYTES}, true)"
+        by_frequency = Window.partitionBy("position").orderBy(F.desc("copies"), "value")
+        # Spark applies a limit on the rank in every task, so no task sorts a whole vocabulary.
         frequent = (
-            table.withColumn("is_short", F.expr(is_short))
-            .withColumn("value", F.expr("if(is_short, value, NULL)"))
-            .orderBy(F.desc("copies"), "position", "value")
-            .limit(limit + 1)
-            .collect()
+            table.withColumn("rank", F.row_number().over(by_frequency))
+            .where(F.col("rank") <= limit + 1)
+            .withColumn("is_held", F.expr(f"rank <= {limit} AND {is_short}"))
+            .selectExpr("position", "rank", "is_held", "if(is_held, value, NULL)", "codes")
         )
-        held = {name: [] for name in columns}
-        for level in frequent[:limit]:
-            if level.is_short:
-                held[columns[level.position]].append((level.value, level.codes))
+        held, larger = {name: [] for name in columns}, set()
+        for position, _, is_held, value, codes in sorted(frequent.collect()):
+            if is_held:
+                held[columns[position]].append((value, codes))
+            else:
+                larger.add(columns[position])
         model = LevelCodeModel(
             inputCols=columns,
             keyCol=self["keyCol"],
             foldCol=fold,
             heldLevels=held,
             unseenCodes=unseen,
-            joinedCols=[],
+            joinedCols=sorted(larger),
         )
-        if sum(map(len, held.values())) < len(frequent):
+        if larger:
             model.code_table = checkpoint(table.select("position", "value", "codes"))
-            sizes = sorted(model.code_table.groupBy("position").count().collect())
-            larger = [columns[at] for at, size in sizes if size > len(held[columns[at]])]
-            model.set(model.joinedCols, larger)
         return model
 
 

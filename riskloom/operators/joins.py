@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.naming import require_unique
 from riskloom.functions.sql import aliased, quote
 from riskloom.operators.cleaning import is_one_of
+from riskloom.operators.reshape import union_all
 from riskloom.sources.schemas import Link
 from riskloom.sources.storage import checkpoint
 
@@ -16,6 +17,8 @@ from riskloom.sources.storage import checkpoint
 BROADCAST_VALUES = 4_000_000
 # A key is hot if it holds at least this share of the rows, so there are at most 2,000 hot keys.
 HOT_KEY_SHARE = 0.0005
+# Up to this many keys become a plain filter, with which a Parquet scan skips row groups.
+PUSHED_KEYS = 10
 
 
 class Lookup:
@@ -31,10 +34,14 @@ class Lookup:
         self.table = table
         self.key = key
         self.broadcast_values = broadcast_values
-        self.is_small = table.count() * len(table.columns) <= broadcast_values
+        self.size = table.count()
+        self.is_small = self.size * len(table.columns) <= broadcast_values
 
     def keep_matching(self, rows: DataFrame) -> DataFrame:
         """Return the rows whose key is in the table, unchanged and as often as they occur."""
+        if self.size <= PUSHED_KEYS:
+            keys = [row[0] for row in self.table.select(self.key).collect()]
+            return rows.where(F.col(self.key).isin(keys))
         return self._join(rows, "left_semi").select(*rows.columns)
 
     def extend(self, rows: DataFrame) -> DataFrame:
@@ -79,13 +86,23 @@ def cascade(
 
 
 def align_features(blocks: Sequence[DataFrame], key: str) -> DataFrame:
-    """Put feature blocks side by side for every key that any of them has; gaps become 0."""
-    return _side_by_side(blocks, key, "full", first_filled=0)
+    """Put feature blocks side by side for every key that any of them has; gaps become 0.
+
+    One grouping does this, where a chain of full outer joins would shuffle again at every link.
+    """
+    stacked = union_all(_as_structs(blocks, key))
+    structs = (F.first(name, ignorenulls=True).alias(name) for name in stacked.columns[1:])
+    return _unpack(stacked.groupBy(key).agg(*structs), key, first_filled=0)
 
 
 def attach_features(rows: DataFrame, blocks: Sequence[DataFrame], key: str) -> DataFrame:
-    """Left-join feature blocks and fill gaps with 0, in the new columns only."""
-    return _side_by_side([rows, *blocks], key, "left", first_filled=1)
+    """Left-join feature blocks and fill gaps with 0, in the new columns only.
+
+    All joins share one partitioning, which blocks that were just grouped by ``key`` already have.
+    """
+    packed = _as_structs([rows, *blocks], key)
+    joined = reduce(lambda left, right: left.join(right, key, "left"), packed)
+    return _unpack(joined, key, first_filled=1)
 
 
 def key_coverage(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
@@ -105,19 +122,24 @@ def key_coverage(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _side_by_side(blocks: Sequence[DataFrame], key: str, how: str, first_filled: int) -> DataFrame:
-    """Join blocks with one row per key. All joins share one partitioning.
+def _as_structs(blocks: Sequence[DataFrame], key: str) -> list[DataFrame]:
+    """Reduce each block to its key and one struct.
 
-    Each block travels as a single struct, which a join copies as one run of bytes. Otherwise every
-    join would rewrite hundreds of columns one by one.
+    A join copies a struct as one run of bytes, but would rewrite hundreds of columns one by one.
     """
     names = [[name for name in block.columns if name != key] for block in blocks]
     require_unique(name for own in names for name in own)
-    packed, results = [], {}
-    for at, (block, own) in enumerate(zip(blocks, names)):
-        fields = ", ".join(map(quote, own))
-        packed.append(block.selectExpr(quote(key), f"struct({fields}) AS _{at}"))
-        result = "coalesce({}, 0)" if at >= first_filled else "{}"
-        results |= {name: result.format(f"_{at}.{quote(name)}") for name in own}
-    joined = reduce(lambda left, right: left.join(right, key, how), packed)
-    return joined.selectExpr(quote(key), *aliased(results))
+    return [
+        block.selectExpr(quote(key), f"struct({', '.join(map(quote, own))}) AS _block_{number}")
+        for number, (block, own) in enumerate(zip(blocks, names))
+    ]
+
+
+def _unpack(structs: DataFrame, key: str, first_filled: int) -> DataFrame:
+    """Undo ``_as_structs``, filling gaps with 0 in the blocks from ``first_filled`` on."""
+    columns = {}
+    for number, block in enumerate(structs.schema[1:]):
+        for name in block.dataType.names:
+            value = f"{block.name}.{quote(name)}"
+            columns[name] = value if number < first_filled else f"coalesce({value}, 0)"
+    return structs.selectExpr(quote(key), *aliased(columns))

@@ -23,6 +23,15 @@ def sort_rows(df: DataFrame, order: Order) -> DataFrame:
     return df.orderBy(*sort_keys(order))
 
 
+def cluster_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring rows with the same keys next to each other before they are stored.
+
+    Later aggregates then combine almost everything before their shuffle, and a scan for one key
+    can skip most row groups. Adaptive execution splits the rows of a dominant key over many tasks.
+    """
+    return df.hint("rebalance", keys[0]).sortWithinPartitions(*keys)
+
+
 def with_rank(report: DataFrame, order: Order, name: str) -> DataFrame:
     """Number the rows of a report from 1. Only for results whose size does not grow with data."""
     return report.withColumn(name, F.row_number().over(Window.orderBy(*sort_keys(order))))

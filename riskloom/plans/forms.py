@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.parsing import parse_typed_number
-from riskloom.functions.sql import literal
 from riskloom.operators.cleaning import fill_constant
 from riskloom.operators.evaluation import DECISION_THRESHOLD
 from riskloom.operators.joins import Lookup
 from riskloom.plans.feature_tables import applicant_features
 from riskloom.plans.model import PROBABILITY, DefaultModel
 from riskloom.plans.roles import OUTSIDE_SCORES
-from riskloom.plans.scoring import contribution_rows, explain_rows
+from riskloom.plans.scoring import contribution_rows, explain_rows, strongest_first, waterfall_rows
 from riskloom.plans.training import train_default_model
 from riskloom.sources.schemas import APPLICANT, NEW_APPLICATIONS, REQUEST
 from riskloom.sources.storage import checkpoint, work_folder
@@ -96,23 +95,21 @@ def decide_requests(
     output_dir: str,
     threshold: float = DECISION_THRESHOLD,
 ) -> DataFrame:
-    """Decide every form; write ``decisions``, ``decision_contributions`` and ``invalid_requests``.
+    """Decide every form, and write the decisions, their explanations and the invalid requests.
 
-    ``top_feature`` names the input that moved a score most, in either direction.
+    In the returned decisions, ``top_feature`` names the input that moved a score most.
     """
     checked = checkpoint(check_requests(deliveries))
     applicants = checkpoint(checked.where("is_valid").select(APPLICANT).distinct())
     history = HistoryIndex(deliveries.sparkSession, history_dir, model.feature_set, applicants)
     table = history.extend(as_applications(checked))
     explained = checkpoint(explain_rows(model, table, REQUEST_KEYS))
-    names = literal(model.inputs)
-    weighed = f"zip_with(contributions, {names}, (effect, name) -> struct(-abs(effect), name))"
-    scored = explained.selectExpr(
-        *REQUEST_KEYS, PROBABILITY, f"array_min({weighed}).name AS top_feature"
-    )
+    top_feature = strongest_first(model)[0].feature.alias("top_feature")
+    scored = explained.select(*REQUEST_KEYS, PROBABILITY, top_feature)
     outputs = {
         "decisions": decisions(checked, scored, threshold),
         "decision_contributions": contribution_rows(model, explained, [REQUEST, APPLICANT]),
+        "decision_waterfall": waterfall_rows(model, explained, [REQUEST]),
         "invalid_requests": invalid_requests(checked),
     }
     return write_tables(outputs, output_dir)["decisions"]
@@ -139,3 +136,12 @@ def decide_form_requests(
     _, model = train_default_model(spark, data_dir, output_dir)
     deliveries = read_table(spark, data_dir, "form_requests")
     return decide_requests(deliveries, model, data_dir, output_dir).drop("submitted_at")
+
+
+def decision_waterfall(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Decide the forms and return, for each valid one, the ten steps that lead to its score."""
+    output_dir = work_folder(spark, output_dir)
+    decide_form_requests(spark, data_dir, output_dir)
+    return read_table(spark, output_dir, "decision_waterfall")

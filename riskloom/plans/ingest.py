@@ -1,6 +1,7 @@
 """From source files to compact train, test and history tables and key-consistent samples."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,19 +9,21 @@ from pyspark.sql import functions as F
 from riskloom.operators import sampling
 from riskloom.operators.joins import cascade, key_coverage
 from riskloom.operators.narrowing import apply_types, plan_types, stored_types
+from riskloom.operators.ordering import cluster_rows
 from riskloom.operators.reshape import stack, union_all
 from riskloom.plans.roles import SEED
-from riskloom.session import map_concurrently
+from riskloom.session import map_concurrently, run_concurrently
 from riskloom.sources.csv_files import read_csv
 from riskloom.sources.schemas import (
     APPLICANT,
+    BUREAU_LOAN,
     HISTORY_TABLES,
     LABEL,
+    LOAN,
     LOAN_LINKS,
     OWNERSHIP_LINKS,
     SCHEMAS,
     SOURCE_TABLES,
-    Link,
 )
 from riskloom.sources.storage import join_path, require_separate, work_folder
 from riskloom.sources.tables import (
@@ -78,21 +81,21 @@ def ingest_sources(
         "applications_test": applications("split = 'test'"),
     }
     train, test = write_tables(sides, application_dir).values()
-    history = write_tables({name: narrow[name] for name in HISTORY_TABLES}, history_dir)
+    history = write_tables({name: _by_owner(narrow[name]) for name in HISTORY_TABLES}, history_dir)
     samples = write_samples(applications("in_sample"), history, sample_dir)
 
-    def describe(link: Link | None) -> tuple:
-        if link is None:
-            name, sizes, orphans = "applications", (train.count(), test.count()), 0
-            written = sum(sizes)
-        else:
-            name, sizes = link.child, (None, None)
-            written = history[name].count()
-            coverage = key_coverage(samples[name], samples[link.parent], link.key)
-            orphans = coverage.first().orphan_rows
-        return name, parsed[name].count(), written, *sizes, samples[name].count(), orphans
+    def count_applications() -> tuple:
+        sizes = train.count(), test.count()
+        read, sampled = parsed["applications"].count(), samples["applications"].count()
+        return "applications", read, sum(sizes), *sizes, sampled, 0
 
-    return small_table(spark, map_concurrently(describe, [None, *OWNERSHIP_LINKS]), MANIFEST)
+    def count_history(child: str, parent: str, key: str) -> tuple:
+        sample = key_coverage(samples[child], samples[parent], key).first()
+        read, written = parsed[child].count(), history[child].count()
+        return child, read, written, None, None, sample.child_rows, sample.orphan_rows
+
+    counters = (partial(count_history, *link) for link in OWNERSHIP_LINKS)
+    return small_table(spark, run_concurrently(count_applications, *counters), MANIFEST)
 
 
 def write_samples(
@@ -173,6 +176,11 @@ def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _by_owner(history: DataFrame) -> DataFrame:
+    keys = [key for key in (APPLICANT, LOAN, BUREAU_LOAN) if key in history.columns]
+    return cluster_rows(history, keys)
+
+
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "applications").select(APPLICANT, LABEL)
 

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.sql import literal
 from riskloom.ml.examples import FEATURES
 from riskloom.operators.evaluation import profit_curve
 from riskloom.operators.ordering import top_k
@@ -17,6 +18,8 @@ from riskloom.sources.storage import checkpoint, work_folder
 from riskloom.sources.tables import read_table, write_table
 
 TOP_INPUTS = 20
+WATERFALL_INPUTS = 9
+OTHER_INPUTS = "(all other inputs)"
 GAIN = "loan_gain"
 
 
@@ -52,6 +55,34 @@ def contribution_rows(model: DefaultModel, explained: DataFrame, keys: Sequence[
     )
 
 
+def strongest_first(model: DefaultModel) -> Column:
+    """Order an explained row's inputs by absolute contribution, then by name."""
+    entry = "struct(-abs(effect) AS weakness, name AS feature, effect AS contribution)"
+    entries = f"zip_with(contributions, {literal(model.inputs)}, (effect, name) -> {entry})"
+    return F.sort_array(F.expr(entries))
+
+
+def waterfall_rows(
+    model: DefaultModel, explained: DataFrame, keys: Sequence[str], shown: int = WATERFALL_INPUTS
+) -> DataFrame:
+    """Walk from the base value to each row's log-odds: the strongest inputs, then all others."""
+    others = f"slice(steps.contribution, {shown + 1}, {len(model.inputs)})"
+    listed = explained.withColumn("steps", strongest_first(model)).selectExpr(
+        *keys,
+        "base_value",
+        f"array_append(slice(steps.feature, 1, {shown}), {literal(OTHER_INPUTS)}) AS names",
+        f"array_append(slice(steps.contribution, 1, {shown}), {_total(others, '0D')}) AS effects",
+    )
+    steps = listed.selectExpr("*", "posexplode_outer(names) AS (position, feature)")
+    return steps.selectExpr(
+        *keys,
+        "position + 1 AS step_no",
+        "feature",
+        "effects[position] AS contribution",
+        f"{_total('slice(effects, 1, position + 1)', 'base_value')} AS log_odds",
+    )
+
+
 def explain_applications(
     model: DefaultModel, applications: DataFrame, history_dir: str, output_dir: str
 ) -> DataFrame:
@@ -143,3 +174,7 @@ def model_profit_threshold(
         "0 - rejected_gain AS gain_over_approve_all",
         "is_best",
     )
+
+
+def _total(values: str, start: str) -> str:
+    return f"aggregate({values}, {start}, (total, value) -> total + value)"

@@ -2,10 +2,10 @@
 
 import pytest
 
-from riskloom.operators.joins import Lookup, align_features
+from riskloom.operators.joins import Lookup, align_features, semi_join
 from riskloom.plans.feature_tables import with_history
 from riskloom.sources.tables import read_table, small_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 
 @pytest.fixture
@@ -25,6 +25,14 @@ def test_lookups_are_exact_around_hot_and_null_keys(spark, skewed_rows, broadcas
     assert lookup.extend(skewed_rows.limit(0)).count() == 0
 
 
+def test_a_single_applicant_is_looked_up_inside_the_scan(spark, tiny_dir):
+    payments = read_table(spark, tiny_dir, "installments_payments")
+    applicant = small_table(spark, [(payments.first().sk_id_curr,)], "sk_id_curr bigint")
+    found = semi_join(payments, applicant, "sk_id_curr")
+    assert "EqualTo(sk_id_curr" in physical_plan(found)
+    assert_same_rows(found, payments.join(applicant, "sk_id_curr"))
+
+
 def test_blocks_are_aligned_by_key(spark):
     left = small_table(spark, [(1, 10), (2, 20)], "key int, a int")
     right = small_table(spark, [(3, 7), (2, 5)], "key int, b int")

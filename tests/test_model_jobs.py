@@ -130,3 +130,15 @@ def test_forms_get_the_same_explained_decisions_in_batch_and_stream(
     requests.decide_requests(arrivals, trained[1], large_dir, str(tmp_path)).awaitTermination()
     streamed = read_batches(spark, str(tmp_path), requests.DECISION_TABLE)
     assert_same_rows(streamed.drop("submitted_at"), decided.drop("top_feature"))
+
+
+def test_a_waterfall_leads_from_the_base_value_to_the_score(spark, tiny_dir, tmp_path):
+    steps = to_pandas(forms.decision_waterfall(spark, tiny_dir, str(tmp_path)).orderBy("step_no"))
+    parts = to_pandas(read_table(spark, str(tmp_path), "decision_contributions"))
+    assert len(steps) == 10 * parts.request_id.nunique()
+    for request, own in parts.groupby("request_id"):
+        own = own.assign(weakness=-own.contribution.abs()).sort_values(["weakness", "feature"])
+        running = (own.base_value + own.contribution.cumsum()).tolist()
+        found = steps[steps.request_id == request]
+        assert found.feature.tolist() == [*own.feature[:9], scoring.OTHER_INPUTS]
+        assert found.log_odds.tolist() == pytest.approx([*running[:9], running[-1]])
