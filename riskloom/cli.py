@@ -20,7 +20,7 @@ from riskloom.plans.selection import history_uplift, run_selection
 from riskloom.plans.training import Experiment, as_split, cross_validate_model
 from riskloom.session import start_session
 from riskloom.sources.csv_files import read_csv
-from riskloom.sources.schemas import BUREAU, CSV_LINES, FORM_REQUESTS, NEW_APPLICATIONS
+from riskloom.sources.schemas import CSV_LINES, FORM_REQUESTS, NEW_APPLICATIONS
 from riskloom.sources.tables import read_path, read_table, write_table
 from riskloom.streaming import history, requests
 from riskloom.streaming.runner import read_arrivals
@@ -159,9 +159,9 @@ def decide(
     forms.decide_requests(deliveries, model, history_dir, output_dir, threshold)
 
 
-def merge_bureau(spark: SparkSession, bureau: str, lines: str, store_dir: str) -> None:
-    """Merge delivered CSV lines into the stored bureau loans and refresh their features."""
-    store = BureauStore(spark, store_dir).start(read_path(spark, bureau, BUREAU))
+def merge_bureau(spark: SparkSession, lines: str, history_dir: str) -> None:
+    """Merge delivered CSV lines into the stored bureau history and refresh its features."""
+    store = BureauStore(spark, history_dir).start(read_table(spark, history_dir, "bureau"))
     store.merge(read_path(spark, lines, CSV_LINES))
 
 

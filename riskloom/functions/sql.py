@@ -45,3 +45,12 @@ def struct_of(fields: Mapping[str, str]) -> str:
 def aliased(expressions: Mapping[str, str]) -> list[str]:
     """Return ``expression AS name`` for every entry."""
     return [f"{expression} AS {quote(name)}" for name, expression in expressions.items()]
+
+
+def unfused(expression: str) -> str:
+    """Keep a very long expression out of whole-stage code generation, without changing its value.
+
+    Fused with its neighbours, it becomes one method that is too large for the JVM to compile.
+    Beside a higher-order function, Spark compiles it on its own, in small methods.
+    """
+    return f"if(exists(array(true), always -> always), {expression}, NULL)"

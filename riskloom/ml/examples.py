@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import array_of, literal, quote
+from riskloom.functions.sql import array_of, literal, quote, unfused
 from riskloom.ml.stage import ColumnsStage, Stage, param
 from riskloom.operators.columns import column_names
 from riskloom.operators.sampling import class_counts, fold_number, with_class_weights
@@ -38,7 +38,7 @@ class InputAssemblerModel(Model, ColumnsStage):
             value = f"nanvl(double(float({quote(name)})), NULL)"
             return f"least(greatest({value}, {literal(MISSING_INPUT)}), {literal(LARGEST_INPUT)})"
 
-        values = F.expr(array_of(map(usable, self["inputCols"])))
+        values = F.expr(unfused(array_of(map(usable, self["inputCols"]))))
         return dataset.withColumn(FEATURES, array_to_vector(values))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.functions.naming import product_name, require_unique
-from riskloom.functions.sql import literal, quote
+from riskloom.functions.sql import literal, quote, unfused
 from riskloom.ml.stage import ColumnsStage, param
 from riskloom.operators.columns import with_expressions
 from riskloom.operators.reshape import as_matrix, cells, packed
@@ -63,7 +63,8 @@ class PrincipalComponentsModel(Model, ColumnsStage):
 
         def score(loading: Sequence[float]) -> str:
             terms = (f"{literal(weight)} * {quote(name)}" for weight, name in zip(loading, columns))
-            return f"{' + '.join(terms)} - {literal(float(np.dot(loading, self['centres'])))}"
+            at_centre = float(np.dot(loading, self["centres"]))
+            return unfused(f"{' + '.join(terms)} - {literal(at_centre)}")
 
         scores = dict(zip(self.output_columns, map(score, self["loadings"])))
         return with_expressions(dataset, scores).drop(*columns)

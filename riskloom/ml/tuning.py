@@ -5,15 +5,21 @@ cost (Snoek, Larochelle and Adams, 2012). The cost is the number of passes over
 It varies twenty-fold within the search space, so large models are tried once they promise more.
 """
 
+import json
 import math
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict
 from statistics import NormalDist
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import SparkSession
 
 from riskloom.ml.learners import BoostingSettings
 from riskloom.session import map_concurrently
+from riskloom.sources.storage import complete_versions, join_path, publish, write_text
+
+Evaluate = Callable[[BoostingSettings], float | None]
 
 TRIALS = 30
 RANDOM_TRIALS = 5
@@ -64,7 +70,7 @@ class Search(NamedTuple):
     trials: int = TRIALS
     random_trials: int = RANDOM_TRIALS
 
-    def run(self, evaluate: Callable[[BoostingSettings], float | None], seed: int) -> list[Trial]:
+    def run(self, evaluate: Evaluate, seed: int) -> list[Trial]:
         """Maximise ``evaluate``: random trials side by side, then guided ones one by one."""
         random = np.random.default_rng(seed)
 
@@ -91,6 +97,25 @@ class Search(NamedTuple):
         return BoostingSettings(**dict(zip(self.space, values)))
 
 
+def remembered(spark: SparkSession, folder: str, evaluate: Evaluate) -> Evaluate:
+    """Store every score in ``folder``, and reuse those found there.
+
+    The same seed and scores lead to the same trials, so a restarted search skips to where it was.
+    """
+    paths = [version.path for version in complete_versions(spark, folder)]
+    records = [json.loads(line) for (line,) in spark.read.text(paths).collect()] if paths else []
+    scores = {BoostingSettings(**settings): score for settings, score in records}
+
+    def evaluate_once(settings: BoostingSettings) -> float | None:
+        if settings not in scores:
+            scores[settings] = evaluate(settings)
+            record = json.dumps([asdict(settings), scores[settings]])
+            publish(spark, folder, lambda path: write_text(spark, join_path(path, "trial"), record))
+        return scores[settings]
+
+    return evaluate_once
+
+
 def best_trial(trials: Sequence[Trial]) -> Trial:
     """Return the trial with the greatest score, the earliest on a tie."""
     return max(trials, key=lambda trial: trial.score or 0.0)

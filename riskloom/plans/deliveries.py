@@ -17,21 +17,27 @@ from riskloom.sources.tables import read_table, write_tables
 
 
 class BureauStore:
-    """The tables ``bureau_loans`` and, if asked for, ``bureau_features`` in one folder."""
+    """The tables ``bureau`` and, if asked for, ``bureau_features`` in one folder.
+
+    If that is the history folder, every job that reads history sees the merged loans.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.loans = KeyedTable(spark, join_path(folder, "bureau_loans"), [BUREAU_LOAN])
+        self.loans = KeyedTable(spark, join_path(folder, "bureau"), [BUREAU_LOAN])
         self.features = KeyedTable(spark, join_path(folder, "bureau_features"), [APPLICANT])
 
     def start(self, bureau: DataFrame, with_features: bool = True) -> "BureauStore":
-        """Fill the store from a full table of loans. What is already stored stays as it is."""
-        if not self.loans.exists():
+        """Fill the store from a full table of loans, unless it has been started before."""
+        is_started = self.loans.exists() and "source_line_id" in self.loans.read().columns
+        has_features = self.features.exists()
+        # Features that were stored before a fresh ingest replaced the loans are out of date.
+        if (with_features and not has_features) or (has_features and not is_started):
+            features = BUREAU_FINAL(self.loans.read() if is_started else bureau)
+            self.features.replace(features.withColumn("touched", F.lit(False)))
+        if not is_started:
             origin = {"change_type": F.lit("kept"), "source_line_id": F.lit(None).cast("bigint")}
             self.loans.replace(bureau.withColumns(origin))
-        if with_features and not self.features.exists():
-            features = BUREAU_FINAL(self.loans.read())
-            self.features.replace(features.withColumn("touched", F.lit(False)))
         return self
 
     def merge(self, lines: DataFrame) -> "BureauStore":

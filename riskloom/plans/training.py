@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.ml.examples import Examples
 from riskloom.ml.learners import BoostingSettings, boosted_trees
-from riskloom.ml.tuning import Search, best_trial
+from riskloom.ml.tuning import Search, Trial, best_trial, remembered
 from riskloom.ml.validation import (
     FoldScore,
     cross_validate,
@@ -22,7 +22,7 @@ from riskloom.plans.model import PREDICTION, PROBABILITY, DefaultModel
 from riskloom.plans.preprocessing import preprocessor
 from riskloom.plans.roles import SEED
 from riskloom.sources.schemas import APPLICANT, LABEL
-from riskloom.sources.storage import join_path, work_folder
+from riskloom.sources.storage import join_path, newest_version, work_folder
 from riskloom.sources.tables import read_table, small_table, write_table
 
 UNTUNED = BoostingSettings()
@@ -81,23 +81,21 @@ class Experiment:
     def tune(
         self, folds: Sequence[Examples], model_dir: str, search: Search = FULL_SEARCH
     ) -> DefaultModel:
-        """Search the settings on the folds, write ``tuning_trials``, then fit and save the best."""
-        trials = search.run(
-            lambda settings: validation_auc(folds, boosted_trees(settings, self.seed)), self.seed
-        )
-        best = best_trial(trials)
-        # MLlib's trees have no leaf limit and no L1 or L2 penalty.
-        rows = (
-            (number, *astuple(trial.settings), None, None, None, trial.score, trial is best)
-            for number, trial in enumerate(trials, start=1)
-        )
-        schema = (
-            "trial int, max_depth int, learning_rate double, tree_count int, min_leaf_rows int,"
-            " row_fraction double, column_fraction double, max_leaves int, l1_penalty double,"
-            " l2_penalty double, mean_validation_auc double, is_best boolean"
+        """Search the settings on the folds, write ``tuning_trials``, then fit and save the best.
+
+        A search that was stopped continues after its last finished trial.
+        """
+        spark = self.table.sparkSession
+        previous_model = newest_version(spark, model_dir)
+        model_number = previous_model.number + 1 if previous_model else 0
+        evaluate = remembered(
+            spark,
+            join_path(model_dir, "tuning_progress", f"model_{model_number}"),
+            lambda settings: validation_auc(folds, boosted_trees(settings, self.seed)),
         )
-        write_table(small_table(self.table.sparkSession, rows, schema), model_dir, "tuning_trials")
-        return self.fit(model_dir, best.settings)
+        trials = search.run(evaluate, self.seed)
+        write_table(trial_report(spark, trials), model_dir, "tuning_trials")
+        return self.fit(model_dir, best_trial(trials).settings)
 
 
 def split_applications(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -120,6 +118,21 @@ def fold_report(spark: SparkSession, scores: Sequence[FoldScore]) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
+def trial_report(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
+    """Tabulate a search. MLlib's trees have no leaf limit or penalties, so those stay null."""
+    best = best_trial(trials)
+    rows = (
+        (number, *astuple(trial.settings), None, None, None, trial.score, trial is best)
+        for number, trial in enumerate(trials, start=1)
+    )
+    schema = (
+        "trial int, max_depth int, learning_rate double, tree_count int, min_leaf_rows int,"
+        " row_fraction double, column_fraction double, max_leaves int, l1_penalty double,"
+        " l2_penalty double, mean_validation_auc double, is_best boolean"
+    )
+    return small_table(spark, rows, schema)
+
+
 def train_default_model(
     spark: SparkSession, data_dir: str, output_dir: str
 ) -> tuple[Experiment, DefaultModel]:

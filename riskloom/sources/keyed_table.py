@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.sources.storage import CHANGES, FULL, Version, complete_versions, publish
+from riskloom.sources.storage import CHANGES, FULL, Version, live_versions, publish
 
+# Marks a deletion in a change set. Its metadata names the keys, so readers need not be told.
 _DELETED = "_deleted"
 _VERSION = "_version"
 
@@ -17,9 +18,8 @@ _VERSION = "_version"
 class KeyedTable:
     """The newest full copy of a table plus the change sets written after it.
 
-    An upsert writes only the changed rows. Reading removes their keys from the full copy with an
-    anti join and adds the newest change of each key. Once ``max_change_sets`` have piled up they
-    are folded into a new full copy. Keys are unique and never null; there is one writer at a time.
+    An upsert writes only the changed rows. Once ``max_change_sets`` have piled up they are folded
+    into a new full copy. Keys are unique and never null, and there is one writer at a time.
     """
 
     spark: SparkSession
@@ -29,7 +29,13 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Tell whether anything has been stored yet."""
-        return bool(self._live_versions())
+        return bool(self._versions())
+
+    def read(self) -> DataFrame:
+        """Return the current rows. Later writes do not change the returned DataFrame."""
+        if versions := self._versions():
+            return merge_versions(self.spark, versions)
+        raise FileNotFoundError(f"nothing is stored in {self.path}")
 
     def replace(self, rows: DataFrame) -> None:
         """Store ``rows`` as the whole table."""
@@ -40,53 +46,48 @@ class KeyedTable:
     ) -> None:
         """Insert or replace ``rows`` and remove ``deleted_keys``, all in one atomic step.
 
-        A stream passes its batch number as ``version``. If that batch is replayed after a stop,
-        only one of its two writes counts.
+        A stream passes its batch number as ``version``, so that a repeated batch counts once.
         """
         changes = rows.withColumn(_DELETED, F.lit(False))
         if deleted_keys is not None:
             deletions = deleted_keys.select(*self.keys, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
+        changes = changes.withMetadata(_DELETED, {"keys": list(self.keys)})
         publish(self.spark, self.path, changes.write.parquet, version, CHANGES)
-        if sum(live.kind == CHANGES for live in self._live_versions()) >= self.max_change_sets:
+        if sum(live.kind == CHANGES for live in self._versions()) >= self.max_change_sets:
             self.compact()
 
-    def read(self) -> DataFrame:
-        """Return the current rows. Later writes do not change the returned DataFrame."""
-        versions = self._live_versions()
-        if not versions:
-            raise FileNotFoundError(f"nothing is stored in {self.path}")
-        full = self.spark.read.parquet(versions.pop().path) if versions[-1].kind == FULL else None
-        if not versions:
-            return full
-        changes = self._read_changes(versions)
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION))
-        changed = (
-            changes.withColumn(_VERSION, F.row_number().over(newest_first))
-            .where((F.col(_VERSION) == 1) & ~F.col(_DELETED))
-            .drop(_VERSION, _DELETED)
-        )
-        if full is None:
-            return changed
-        unchanged = full.join(changes.select(*self.keys), list(self.keys), "left_anti")
-        return unchanged.select(*full.columns).unionByName(changed)
-
     def compact(self) -> None:
         """Fold all change sets into a full copy, which any Parquet reader can use."""
-        versions = self._live_versions()
+        versions = self._versions()
         if versions and versions[0].kind == CHANGES:
-            publish(self.spark, self.path, self.read().write.parquet, versions[0].number)
-
-    def _read_changes(self, versions: Sequence[Version]) -> DataFrame:
-        reader = self.spark.read.schema(self.spark.read.parquet(versions[0].path).schema)
-        sets = (reader.parquet(v.path).withColumn(_VERSION, F.lit(v.number)) for v in versions)
-        return reduce(DataFrame.union, sets)
-
-    def _live_versions(self) -> list[Version]:
-        """List one version per number, from the newest back to the last full copy."""
-        live: dict[int, Version] = {}
-        for version in complete_versions(self.spark, self.path):
-            live.setdefault(version.number, version)
-            if version.kind == FULL:
-                break
-        return list(live.values())
+            rows = merge_versions(self.spark, versions)
+            publish(self.spark, self.path, rows.write.parquet, versions[0].number)
+
+    def _versions(self) -> list[Version]:
+        return live_versions(self.spark, self.path)
+
+
+def merge_versions(spark: SparkSession, versions: Sequence[Version]) -> DataFrame:
+    """Remove the changed keys from the full copy with an anti join, and add their newest rows."""
+    full = spark.read.parquet(versions[-1].path) if versions[-1].kind == FULL else None
+    change_sets = [version for version in versions if version.kind == CHANGES]
+    if not change_sets:
+        return full
+    schema = spark.read.parquet(change_sets[0].path).schema
+    keys = schema[_DELETED].metadata["keys"]
+    numbered = (
+        spark.read.schema(schema).parquet(path).withColumn(_VERSION, F.lit(number))
+        for number, _, path in change_sets
+    )
+    changes = reduce(DataFrame.union, numbered)
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc(_VERSION))
+    changed = (
+        changes.withColumn(_VERSION, F.row_number().over(newest_first))
+        .where((F.col(_VERSION) == 1) & ~F.col(_DELETED))
+        .drop(_VERSION, _DELETED)
+    )
+    if full is None:
+        return changed
+    unchanged = full.join(changes.select(*keys), keys, "left_anti")
+    return unchanged.select(*full.columns).unionByName(changed)

@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MARKER = "_SUCCESS"
-FULL, CHANGES = "full", "changes"
+FULL, CHANGES, BATCH = "full", "changes", "batch"
 
-_VERSION_NAME = re.compile(rf"v(\d+)-({FULL}|{CHANGES})-[0-9a-f]+")
+_VERSION_NAME = re.compile(rf"v(\d+)-({FULL}|{CHANGES}|{BATCH})-[0-9a-f]+")
 
 
 class Version(NamedTuple):
-    """One write of a table or model: all of it, or the changes since the version before."""
+    """One write of a table or model: all of it, changes by key, or a batch of appended rows."""
 
     number: int
     kind: str
@@ -79,6 +79,19 @@ def complete_versions(spark: SparkSession, folder: str) -> Iterator[Version]:
             yield version
 
 
+def live_versions(spark: SparkSession, folder: str) -> list[Version]:
+    """List the versions that make up the current table: the newest back to the last full one.
+
+    If a number was written twice, as when a stream repeats a batch after a stop, it counts once.
+    """
+    live: dict[int, Version] = {}
+    for version in complete_versions(spark, folder):
+        live.setdefault(version.number, version)
+        if version.kind == FULL:
+            break
+    return list(live.values())
+
+
 def newest_version(spark: SparkSession, folder: str) -> Version | None:
     """Return the newest finished version in ``folder``, if there is one."""
     return next(complete_versions(spark, folder), None)

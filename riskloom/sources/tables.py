@@ -8,15 +8,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.session import map_concurrently
+from riskloom.sources.keyed_table import merge_versions
 from riskloom.sources.schemas import SCHEMAS
-from riskloom.sources.storage import (
-    CHANGES,
-    FULL,
-    complete_versions,
-    join_path,
-    newest_version,
-    publish,
-)
+from riskloom.sources.storage import BATCH, CHANGES, join_path, live_versions, publish
 
 # Parquet builds a dictionary per column as it writes. In wide tables of computed values they
 # crowd each other out of the processor's cache and save little, so they are turned off.
@@ -24,13 +18,13 @@ MAX_DOUBLE_DICTIONARIES = 50
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the table that ``write_table`` stored under ``name``, or else ``<name>.parquet``.
+    """Read the current rows of the table stored under ``name``, or else ``<name>.parquet``.
 
     A declared table is read with its schema. That saves listing file footers and widens compact
     storage types back to the types that the formulas expect.
     """
     path = join_path(folder, name)
-    return _read_parquet(spark, _stored_path(spark, path) or f"{path}.parquet", SCHEMAS.get(name))
+    return _read(spark, path, f"{path}.parquet", SCHEMAS.get(name))
 
 
 def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
@@ -39,8 +33,8 @@ def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[
 
 
 def read_path(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a Parquet file or folder, or the newest version of a table written by this library."""
-    return _read_parquet(spark, _stored_path(spark, path) or path, schema)
+    """Read a Parquet file or folder, or the current rows of a table written by this library."""
+    return _read(spark, path, path, schema)
 
 
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -60,16 +54,8 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 
 
 def append_batch(df: DataFrame, folder: str, name: str, batch_id: int) -> None:
-    """Add one batch of a stream to the append-only table ``name``."""
-    publish(df.sparkSession, join_path(folder, name), df.write.parquet, batch_id, CHANGES)
-
-
-def read_batches(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read an append-only table. A batch that was written again after a stop counts once."""
-    paths = {v.number: v.path for v in complete_versions(spark, join_path(folder, name))}
-    if not paths:
-        raise FileNotFoundError(f"no batch of {name} has been written to {folder}")
-    return spark.read.parquet(*paths.values())
+    """Add one batch of a stream to the append-only table ``name``; a repeat counts once."""
+    publish(df.sparkSession, join_path(folder, name), df.write.parquet, batch_id, BATCH)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -87,12 +73,11 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def _stored_path(spark: SparkSession, path: str) -> str | None:
-    version = newest_version(spark, path)
-    if version and version.kind != FULL:
-        raise ValueError(f"{path} is stored in parts: use KeyedTable or read_batches")
-    return version and version.path
-
-
-def _read_parquet(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
-    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+def _read(spark: SparkSession, folder: str, plain: str, schema: StructType | None) -> DataFrame:
+    """Read the versions in ``folder`` or, if it has none, the Parquet files at ``plain``."""
+    versions = live_versions(spark, folder)
+    if versions and versions[0].kind == CHANGES:
+        rows = merge_versions(spark, versions)
+        return rows.to(schema) if schema else rows
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(*([version.path for version in versions] or [plain]))

@@ -3,7 +3,7 @@
 Spark's state holds one row of fixed size per loan, however many rows the loan has had.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.operators.joins import semi_join
@@ -14,27 +14,21 @@ from riskloom.sources.schemas import APPLICANT, LOAN
 from riskloom.sources.storage import checkpoint, join_path
 from riskloom.streaming.runner import start_batches
 
-
-def loan_status_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """Return the table that ``track_loan_status`` maintains."""
-    return KeyedTable(spark, join_path(output_dir, "loan_status"), [LOAN, APPLICANT])
-
-
-def installment_feature_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """Return the table that ``track_installment_features`` maintains."""
-    return KeyedTable(spark, join_path(output_dir, "installment_features"), [APPLICANT])
+STATUS_TABLE = "loan_status"
+FEATURE_TABLE = "installment_features"
 
 
 def track_loan_status(
     snapshots: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Upsert each loan's newest status. An older month never replaces a newer one."""
-    table = loan_status_table(snapshots.sparkSession, output_dir)
+    spark = snapshots.sparkSession
+    table = KeyedTable(spark, join_path(output_dir, STATUS_TABLE), [LOAN, APPLICANT])
 
     def store(changed_loans: DataFrame, batch_id: int) -> None:
         table.upsert(changed_loans, version=batch_id)
 
-    return start_batches(newest_status(snapshots), store, output_dir, "loan_status", interval)
+    return start_batches(newest_status(snapshots), store, output_dir, STATUS_TABLE, interval)
 
 
 def track_installment_features(
@@ -47,7 +41,7 @@ def track_installment_features(
     """
     spark = payments.sparkSession
     loans = KeyedTable(spark, join_path(output_dir, "installment_loans"), [LOAN, APPLICANT])
-    features = installment_feature_table(spark, output_dir)
+    features = KeyedTable(spark, join_path(output_dir, FEATURE_TABLE), [APPLICANT])
 
     def store(changed_loans: DataFrame, batch_id: int) -> None:
         changed_loans = checkpoint(changed_loans)
@@ -57,4 +51,4 @@ def track_installment_features(
         features.upsert(INSTALLMENT_FINAL.combine(their_loans), version=batch_id)
 
     summaries = INSTALLMENT_FINAL.units(payments)
-    return start_batches(summaries, store, output_dir, "installment_features", interval)
+    return start_batches(summaries, store, output_dir, FEATURE_TABLE, interval)

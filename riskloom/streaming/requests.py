@@ -1,7 +1,7 @@
 """Enrich or decide loan forms as they arrive, each exactly once.
 
 Spark's state remembers the id of every request seen. The history is rolled up once, when the
-stream starts. Results are append-only tables, to be read with ``read_batches``.
+stream starts. The results are append-only tables.
 """
 
 from collections.abc import Callable

@@ -32,6 +32,7 @@ def test_from_csv_files_to_scores(spark, tiny_dir, tmp_path):
         " --history-dir @history --output-dir @out"
     )
     run("report --name history_coverage --data-dir @sample --output-dir @out")
+    run(f"merge-bureau --lines {tiny_dir}/bureau_csv_lines.parquet --history-dir @history")
     run("train-model --train @app/applications_train --history-dir @history --model-dir @model")
     run(
         "score --model-dir @model --applications @csv/new_applications.csv"
@@ -41,5 +42,6 @@ def test_from_csv_files_to_scores(spark, tiny_dir, tmp_path):
     coverage = read_table(spark, f"{tmp_path}/out", "history_coverage")
     assert coverage.where("parent_table <> 'previous_application' AND orphan_rows > 0").isEmpty()
     assert read_table(spark, f"{tmp_path}/out", "pos_cash_balance_correlations").count() == 253
+    assert read_table(spark, f"{tmp_path}/history", "bureau").count() > tables["bureau"].count()
     scores = read_table(spark, f"{tmp_path}/out", "scores").dropna()
     assert scores.count() == tables["new_applications"].count()

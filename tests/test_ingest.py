@@ -10,7 +10,7 @@ from riskloom.sources.csv_files import write_csv
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.schemas import HISTORY_TABLES, OWNERSHIP_LINKS, SOURCE_TABLES
 from riskloom.sources.tables import read_path, read_table, read_tables, small_table, write_table
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, table_rows
 
 
 def test_types_are_narrowed_up_to_their_exact_limits(spark, tmp_path):
@@ -85,7 +85,7 @@ def test_deliveries_may_come_in_parts_out_of_order_twice_and_after_a_stop(
     upsert = KeyedTable.upsert
 
     def stop_before_the_loans(table, *arguments, **options):
-        if table.path.endswith("bureau_loans"):
+        if table.path.endswith("/bureau"):
             raise InterruptedError
         upsert(table, *arguments, **options)
 
@@ -99,9 +99,29 @@ def test_deliveries_may_come_in_parts_out_of_order_twice_and_after_a_stop(
     merge(lines.where("line_no % 2 = 1"))
     store = merge(lines)
 
-    assert_same_rows(store.loans.read(), run_sql(deliveries_sql.MERGED_LOANS, rough_dir))
+    merged = run_sql(deliveries_sql.MERGED_LOANS, rough_dir)
+    assert_same_rows(store.loans.read(), merged)
+    assert_same_rows(read_table(spark, str(tmp_path), "bureau"), merged.select(bureau.columns))
     expected = run_sql(deliveries_sql.REFRESHED_FEATURES, rough_dir)
     assert_same_rows(store.features.read().drop("touched"), expected.drop("touched"))
     bad_lines = f"""SELECT l.*, problem FROM bureau_csv_lines l
     JOIN ({deliveries_sql.PARSED_LINES}) USING (line_id) WHERE problem IS NOT NULL"""
     assert_same_rows(read_table(spark, str(tmp_path), "bad_lines"), run_sql(bad_lines, rough_dir))
+
+
+def test_features_follow_a_moved_loan_and_a_fresh_ingest(spark, tmp_path):
+    def loans(*owners):
+        rows = [
+            {"sk_id_bureau": loan, "sk_id_curr": owner, "credit_active": "Active"}
+            for loan, owner in enumerate(owners)
+        ]
+        return write_table(table_rows(spark, "bureau", rows), str(tmp_path), "bureau")
+
+    def touched(store):
+        return dict(store.features.read().select("sk_id_curr", "touched").collect())
+
+    moved = {"line_id": 1, "file_name": "f", "line_no": 2, "line_text": "0,30,Active" + "," * 14}
+    store = BureauStore(spark, str(tmp_path)).start(loans(10, 20))
+    store.merge(table_rows(spark, "bureau_csv_lines", [moved]))
+    assert touched(store) == {20: False, 30: True}
+    assert touched(store.start(loans(40))) == {40: False}

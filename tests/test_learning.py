@@ -23,7 +23,7 @@ from riskloom.ml.learners import (
 )
 from riskloom.ml.selection import eliminate, keep_inputs, select_inputs
 from riskloom.ml.trees import TreeEnsemble
-from riskloom.ml.tuning import SEARCH_SPACE, Search, best_trial
+from riskloom.ml.tuning import SEARCH_SPACE, Search, best_trial, remembered
 from riskloom.ml.validation import cross_validate, prepare_folds, validation_auc
 from tests.support import assert_same_rows, brute_force_auc, to_pandas
 
@@ -133,6 +133,19 @@ def test_the_search_is_repeatable_stays_in_range_and_pays_for_better_settings(sp
     assert 7 <= best.settings.max_depth <= 9 and 0.03 < best.settings.learning_rate < 0.08
 
 
+def test_a_stopped_search_repeats_no_finished_trial(spark, tmp_path):
+    fitted = []
+
+    def score(settings):
+        fitted.append(settings)
+        return settings.row_fraction
+
+    Search(trials=7).run(remembered(spark, str(tmp_path), score), seed=1)
+    resumed = Search(trials=9).run(remembered(spark, str(tmp_path), score), seed=1)
+    assert len(fitted) == 9
+    assert resumed == Search(trials=9).run(score, seed=1)
+
+
 def test_contributions_equal_shapley_values_over_all_orders(spark, rows, tmp_path):
     examples = PLAIN.examples(rows.selectExpr("key", "y", "a", "b", "c", "0 AS unused"))
     settings = BoostingSettings(max_depth=5, tree_count=3, min_leaf_rows=5, column_fraction=1.0)

@@ -9,7 +9,7 @@ from riskloom.plans.model import DefaultModel
 from riskloom.plans.preprocessing import preprocessor
 from riskloom.plans.roles import OUTSIDE_SCORES
 from riskloom.plans.training import PREDICTION_COLUMNS, UNTUNED, train_default_model
-from riskloom.sources.tables import read_batches, read_table
+from riskloom.sources.tables import read_table
 from riskloom.streaming import requests
 from riskloom.streaming.runner import read_arrivals
 from tests.support import assert_same_rows, brute_force_auc, run_sql, to_pandas
@@ -128,7 +128,7 @@ def test_forms_get_the_same_explained_decisions_in_batch_and_stream(
     read_table(spark, large_dir, "form_requests").repartition(2).write.parquet(landing)
     arrivals = read_arrivals(spark, landing, "form_requests", files_per_batch=1)
     requests.decide_requests(arrivals, trained[1], large_dir, str(tmp_path)).awaitTermination()
-    streamed = read_batches(spark, str(tmp_path), requests.DECISION_TABLE)
+    streamed = read_table(spark, str(tmp_path), requests.DECISION_TABLE)
     assert_same_rows(streamed.drop("submitted_at"), decided.drop("top_feature"))
 
 

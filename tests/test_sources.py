@@ -15,7 +15,6 @@ from riskloom.sources.schemas import SCHEMAS
 from riskloom.sources.tables import (
     append_batch,
     collect_bounded,
-    read_batches,
     read_table,
     small_table,
     write_table,
@@ -41,7 +40,7 @@ def test_a_rerun_replaces_a_table_and_a_stopped_run_does_not(spark, tmp_path):
 def test_a_batch_written_twice_is_read_once(spark, tmp_path):
     for batch_id in (0, 1, 1):
         append_batch(spark.range(batch_id, batch_id + 1), str(tmp_path), "log", batch_id)
-    assert sorted(row.id for row in read_batches(spark, str(tmp_path), "log").collect()) == [0, 1]
+    assert sorted(row.id for row in read_table(spark, str(tmp_path), "log").collect()) == [0, 1]
 
 
 @pytest.mark.parametrize("max_change_sets", [2, 16])
@@ -58,10 +57,10 @@ def test_keyed_table_applies_upserts_and_deletes_in_order(spark, tmp_path, max_c
     table.upsert(rows(), deleted_keys=rows(d=0, z=0))
     assert dict(table.read().collect()) == {"a": None, "b": 5}
     assert dict(before.collect()) == {"a": 1, "b": 2, "c": 3}
-    with pytest.raises(ValueError, match="stored in parts"):
-        read_table(spark, str(tmp_path), "table")
-    table.compact()
     assert dict(read_table(spark, str(tmp_path), "table").collect()) == {"a": None, "b": 5}
+    table.compact()
+    plain = spark.read.parquet(storage.newest_version(spark, table.path).path)
+    assert dict(plain.collect()) == {"a": None, "b": 5}
 
 
 def test_work_goes_to_the_shared_folder(spark):

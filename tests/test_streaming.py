@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskloom.plans import forms_sql, history_sql
-from riskloom.sources.tables import read_batches, read_table
+from riskloom.sources.tables import read_table
 from riskloom.streaming import history, requests, runner
 from tests.support import assert_same_rows, run_sql
 
@@ -39,14 +39,14 @@ def run_with_a_stop(spark, rough_dir, tmp_path, monkeypatch):
 
 def test_loan_status(spark, rough_dir, run_with_a_stop):
     output_dir = run_with_a_stop(history, "pos_cash_balance", history.track_loan_status)
-    stored = history.loan_status_table(spark, output_dir).read()
+    stored = read_table(spark, output_dir, history.STATUS_TABLE)
     assert_same_rows(stored, run_sql(history_sql.POS_LOAN_STATUS, rough_dir))
 
 
 def test_repayment_features(spark, rough_dir, run_with_a_stop):
     track = history.track_installment_features
     output_dir = run_with_a_stop(history, "installments_payments", track)
-    stored = history.installment_feature_table(spark, output_dir).read()
+    stored = read_table(spark, output_dir, history.FEATURE_TABLE)
     assert_same_rows(stored, run_sql(history_sql.INSTALLMENT_FEATURES_FINAL, rough_dir))
 
 
@@ -55,9 +55,9 @@ def test_each_request_is_enriched_or_set_aside_once(spark, rough_dir, run_with_a
         return requests.enrich_requests(arrivals, rough_dir, output_dir)
 
     output_dir = run_with_a_stop(requests, "form_requests", start)
-    enriched = read_batches(spark, output_dir, requests.FEATURE_TABLE)
+    enriched = read_table(spark, output_dir, requests.FEATURE_TABLE)
     assert_same_rows(enriched, run_sql(forms_sql.REQUEST_FEATURES, rough_dir))
     invalid = f"""SELECT DISTINCT raw.*, bad_fields FROM form_requests raw
     JOIN ({forms_sql.VALIDATED_REQUESTS}) USING (request_id) WHERE NOT is_valid"""
-    set_aside = read_batches(spark, output_dir, f"{requests.FEATURE_TABLE}_invalid")
+    set_aside = read_table(spark, output_dir, f"{requests.FEATURE_TABLE}_invalid")
     assert_same_rows(set_aside, run_sql(invalid, rough_dir))
