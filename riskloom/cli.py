@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +56,29 @@ REPORTS = {
 }
 
 _CHOICES = {"table": exploration.STUDIES, "name": REPORTS, "feature_set": FEATURE_SETS}
+_HELP = {
+    "application_dir": "folder for the train and test tables",
+    "applications": "an application table, as Parquet or as a path ending in .csv",
+    "arrivals": "folder in which Parquet files arrive",
+    "data_dir": "folder that holds the applications and the six history tables",
+    "feature_set": "which history features to add",
+    "form_requests": "Parquet table of raw loan forms",
+    "history_dir": "folder of the history tables",
+    "interval": "keep running, with a batch this often, such as '30 seconds'",
+    "lines": "Parquet table of delivered CSV lines",
+    "model_dir": "folder of the model and its reports",
+    "name": "the report to write",
+    "output_dir": "folder for the results",
+    "sample_dir": "folder for the seven sample tables",
+    "seed": "seed of all random draws",
+    "single_line": "no text holds a line break, so large files can be split",
+    "source_dir": "folder that holds <table>.csv for the seven sources",
+    "table": "the history table to explore",
+    "test": "labelled applications to hold out",
+    "threshold": "reject above this probability of default",
+    "train": "labelled applications to learn from",
+    "trials": "how many settings to try",
+}
 
 
 def ingest(
@@ -234,6 +258,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         name = job.__name__.replace("_", "-")
         _add_options(commands.add_parser(name, help=job.__doc__, description=job.__doc__), job)
     options = vars(parser.parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("riskloom").setLevel(logging.INFO)
     options.pop("job")(start_session(), **options)
 
 
@@ -241,14 +267,16 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., None]) ->
     command.set_defaults(job=job)
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
         flag = f"--{parameter.name.replace('_', '-')}"
-        value = {"type": parameter.annotation, "choices": _CHOICES.get(parameter.name)}
+        option = {"help": _HELP[parameter.name]}
         if parameter.annotation is bool:
-            command.add_argument(flag, action="store_true")
-        elif parameter.default is parameter.empty:
-            command.add_argument(flag, required=True, **value)
+            option["action"] = "store_true"
         else:
-            value |= {"default": parameter.default, "help": "%(default)r if unset"}
-            command.add_argument(flag, **value)
+            option |= {"type": parameter.annotation, "choices": _CHOICES.get(parameter.name)}
+        if parameter.default is parameter.empty:
+            option["required"] = True
+        elif parameter.default:
+            option |= {"default": parameter.default, "help": f"{option['help']} (%(default)s)"}
+        command.add_argument(flag, **option)
 
 
 def _applications(spark: SparkSession, path: str) -> DataFrame:

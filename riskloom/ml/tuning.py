@@ -6,6 +6,7 @@ It varies twenty-fold within the search space, so large models are tried once th
 """
 
 import json
+import logging
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
@@ -29,6 +30,8 @@ DRAWS_PER_GUIDED_TRIAL = 4_000
 # Scores are taken to vary smoothly over this share of each range, with this share of noise.
 LENGTH_SCALE, NOISE = 0.6, 0.05
 
+log = logging.getLogger(__name__)
+
 
 class Range(NamedTuple):
     """The inclusive range of one setting, which is whole-numbered if ``low`` is an ``int``."""
@@ -79,7 +82,10 @@ class Search(NamedTuple):
             return points, np.array([self._settings(point).passes for point in points])
 
         def attempt(point: np.ndarray) -> Trial:
-            return Trial(self._settings(point), evaluate(self._settings(point)))
+            settings = self._settings(point)
+            trial = Trial(settings, evaluate(settings))
+            log.info("finished %s", trial)
+            return trial
 
         first_draws = (draw(DRAWS_PER_RANDOM_TRIAL) for _ in range(self.random_trials))
         tried = [points[costs.argmin()] for points, costs in first_draws][: self.trials]

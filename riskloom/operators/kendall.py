@@ -14,48 +14,39 @@ uses a finer grid, skips the second step and bounds the error that this causes.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import quote
 from riskloom.operators.columns import with_expressions
-from riskloom.operators.pair_counts import (
-    net_pairs_of_rows,
-    net_pairs_of_table,
-    tied_pairs,
-    untied_pairs,
+from riskloom.operators.kendall_sums import (
+    SUMS,
+    Pairs,
+    band_sums,
+    sums_between_stripes,
+    sums_within_stripes,
 )
-from riskloom.operators.reshape import as_matrix, name_at, packed, spread
+from riskloom.operators.pair_counts import tied_pairs
+from riskloom.operators.reshape import name_at, packed, spread
+from riskloom.operators.stripes import MAX_EDGES, SAMPLE_PER_STRIPE, Stripes
 from riskloom.sources.tables import small_table
 
-# The rows that one task orders at a time. Up to a point, a finer grid is cheaper than sorting.
+# The rows that one task orders at a time, and the most grid cells that it holds at a time.
 STRIPE_ROWS = 40_000
-CHEAP_STRIPES = 64
-# The most stripe edges over all columns. They are broadcast, at 9 bytes each.
-MAX_EDGES = 8_000_000
-# Sampled values per stripe. The sample places the edges; it has no effect on an exact result.
-SAMPLE_PER_STRIPE = 32
-# The most grid cells that one task holds at a time.
 BAND_CELLS = 2_000_000
-# Tasks count the grid over chunks of this many values, and emit this many values at a time.
-CHUNK_VALUES, BLOCK_VALUES = 16_000_000, 1_000_000
+# Within these counts a finer grid is cheaper than sorting, so stripes are made ten times smaller.
+FEWEST_STRIPES, CHEAP_STRIPES = 4, 64
 
 APPROXIMATE_STRIPES = 128
 APPROXIMATE_TOLERANCE = 0.03
 
-_BLOCKS = "group long, block binary"
-_SUMS = ("row_count", "net_pairs", "untied_a", "untied_b")
+# Pairs of rows whose order a grid cannot see: in the first column, the second, or either.
 _HIDDEN = ("hidden_a", "hidden_b", "hidden_either")
 
-Pairs = Sequence[tuple[int, int]]
-
 
 def round_to_float(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Keep 32 bits of precision, so that sums which differ only by rounding compare as ties."""
@@ -81,13 +72,13 @@ def kendall_pairs(
     columns, numbered = _number_columns(pairs)
     rows = df.select(packed(columns))
     total = df.count()
-    wanted = max(total / stripe_rows, min(10 * total / stripe_rows, CHEAP_STRIPES), 4)
+    wanted = max(total / stripe_rows, min(10 * total / stripe_rows, CHEAP_STRIPES), FEWEST_STRIPES)
     count = min(math.ceil(wanted), MAX_EDGES // len(columns))
     sample = rows.where(F.rand(0) * total < count * SAMPLE_PER_STRIPE)
-    stripes = _cut_stripes(sample, columns, count)
+    stripes = Stripes(sample, len(columns), count)
     rows = spread(rows)
-    between = _grid_sums(rows, stripes, numbered, band_cells, _band_sums, _SUMS)
-    within = _stripe_sums(rows, stripes, numbered)
+    between = sums_between_stripes(rows, stripes, numbered, band_cells, band_sums, SUMS)
+    within = sums_within_stripes(rows, stripes, numbered)
     return _per_pair(between.union(within), pairs).selectExpr(
         "column_a",
         "column_b",
@@ -113,20 +104,20 @@ def approximate_kendall_matrix(
     columns, numbered = _number_columns(pairs)
     draw = F.pmod(F.xxhash64(key), F.lit(max(df.count(), 1)))
     sample = df.where(draw < stripe_count * SAMPLE_PER_STRIPE).select(packed(columns))
-    stripes = _cut_stripes(sample, columns, stripe_count)
+    stripes = Stripes(sample, len(columns), stripe_count)
 
     def bounded_sums(table: np.ndarray, pair: int, is_top: bool) -> tuple[float, ...]:
-        flat_a, flat_b = (stripes.value[column][1] for column in numbered[pair])
+        flat_a, flat_b = map(stripes.flat, numbered[pair])
         table = table[: len(flat_a), : len(flat_b)]
         hidden_a = tied_pairs(table[~flat_a].sum(axis=1))
         hidden_b = tied_pairs(table[:, ~flat_b].sum(axis=0))
         # Pairs within one cell are counted twice above, or are known to be tied in a flat stripe.
         settled = tied_pairs(table[~(flat_a[:, None] & flat_b)])
-        return *_band_sums(table, pair, is_top), hidden_a, hidden_b, hidden_a + hidden_b - settled
+        return *band_sums(table, pair, is_top), hidden_a, hidden_b, hidden_a + hidden_b - settled
 
     rows = spread(df.select(packed(columns)))
     whole_grid = (stripe_count + 1) ** 2
-    sums = _grid_sums(rows, stripes, numbered, whole_grid, bounded_sums, _SUMS + _HIDDEN)
+    sums = sums_between_stripes(rows, stripes, numbered, whole_grid, bounded_sums, SUMS + _HIDDEN)
     least_divisor = "sqrt(untied_a * untied_b)"
     greatest_divisor = "sqrt((untied_a + hidden_a) * (untied_b + hidden_b))"
     estimate = f"try_divide(net_pairs, {least_divisor})"
@@ -167,178 +158,3 @@ def _per_pair(sums: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     return totals.withColumns(
         {"column_a": name_at(firsts, "pair"), "column_b": name_at(seconds, "pair")}
     )
-
-
-def _cut_stripes(sample: DataFrame, columns: Sequence[str], count: int) -> Broadcast:
-    """Broadcast, per column, at most ``count`` inclusive upper edges and which stripes are flat."""
-    column = Window.partitionBy("position")
-    cuts = (
-        sample.selectExpr("posexplode_outer(values) AS (position, value)")
-        .dropna()
-        .withColumn("place", F.row_number().over(column.orderBy("value")))
-        .withColumn("size", F.count("*").over(column))
-        .where(f"place * {count}L div size > (place - 1) * {count}L div size")
-        .select("position", "value")
-        .toArrow()
-    )
-    positions, values = (array.to_numpy() for array in cuts.columns)
-    stripes = []
-    for position in range(len(columns)):
-        edges, repeats = np.unique(values[positions == position], return_counts=True)
-        heavy = edges[repeats > 1]
-        edges = np.union1d(edges, np.nextafter(heavy, -np.inf))
-        stripes.append((edges, np.append(np.isin(edges, heavy), False)))
-    return sample.sparkSession.sparkContext.broadcast(stripes)
-
-
-def _grid_sums(
-    rows: DataFrame,
-    stripes: Broadcast,
-    pairs: Pairs,
-    band_cells: int,
-    summarise: Callable[[np.ndarray, int, bool], tuple[float, ...]],
-    measures: Sequence[str],
-) -> DataFrame:
-    """Count rows on each pair's grid of stripes and summarise the grid band by band.
-
-    A band holds as many neighbouring stripes of the first column as fit into ``band_cells``. If
-    the grid has several bands, the next level treats each band as one stripe, up to a top level
-    with a single band. Every pair of rows in different stripes meets in exactly one band.
-    """
-    width = max(len(flat) for _, flat in stripes.value)
-    height = max(min(band_cells // width, width), 2)
-    bands = math.ceil(width / height)
-    levels = next(level for level in range(1, 64) if height**level >= width)
-
-    def filled_cells(chunk: np.ndarray) -> Iterator[np.ndarray]:
-        known = chunk >= 0
-        for pair, (a, b) in enumerate(pairs):
-            both = known[a] & known[b]
-            x, y = chunk[a][both].astype(np.int64), chunk[b][both]
-            for level in range(levels):
-                cells, counts = _tally(x // height**level * width + y)
-                yield np.array([cells + (pair * levels + level) * bands * height * width, counts])
-
-    def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbered = (_stripe_numbers(batch, stripes.value) for batch in batches)
-        for chunk in _joined(numbered, CHUNK_VALUES):
-            for cells, counts in _joined(filled_cells(chunk), BLOCK_VALUES):
-                groups, cells = np.divmod(cells, height * width)
-                yield _pack_blocks(groups, np.column_stack([cells, counts]).astype(np.int32))
-
-    def sum_band(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        pair, level = divmod(key[0].as_py() // bands, levels)
-        table = np.zeros(height * width)
-        for batch in batches:
-            cells, counts = _unpack_blocks(batch, np.int32, 2).T
-            table += np.bincount(cells, counts, len(table))
-        sums = summarise(table.reshape(height, width), pair, level == levels - 1)
-        yield _sums_batch([(pair, *sums)], measures)
-
-    blocks = rows.mapInArrow(count_cells, _BLOCKS)
-    return blocks.groupBy("group").applyInArrow(sum_band, _sums_schema(measures))
-
-
-def _band_sums(table: np.ndarray, pair: int, is_top: bool) -> tuple[float, ...]:
-    """Summarise one band. Only the top band sees every row once and all of the second column."""
-    row_count, untied_b = (table.sum(), untied_pairs(table.sum(axis=0))) if is_top else (0.0, 0.0)
-    return row_count, net_pairs_of_table(table), untied_pairs(table.sum(axis=1)), untied_b
-
-
-def _stripe_sums(rows: DataFrame, stripes: Broadcast, pairs: Pairs) -> DataFrame:
-    """Count the pairs of rows that share a stripe which is not flat.
-
-    Stripes of a pair's first column compare the second column's values. Stripes of the second
-    compare the first column's stripes, which leaves out the rows that share both.
-    """
-    column_count = len(stripes.value)
-    partners = defaultdict(list)
-    for pair, (a, b) in enumerate(pairs):
-        partners[a].append((pair, b, True))
-        partners[b].append((pair, a, False))
-
-    def deal_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = as_matrix(batch.column(0), column_count)
-            for column, (edges, flat) in enumerate(stripes.value):
-                stripe = _stripe_of(values[:, column], edges)
-                kept = np.flatnonzero((stripe >= 0) & ~flat[stripe])
-                kept = kept[np.argsort(stripe[kept])]
-                yield _pack_blocks(stripe[kept] * column_count + column, values[kept])
-
-    def sum_stripe(key: tuple[pa.Scalar, ...], blocks: pa.Table) -> pa.Table:
-        column = key[0].as_py() % column_count
-        values = np.ascontiguousarray(_unpack_blocks(blocks, np.float64, column_count).T)
-        ranks = _dense_ranks(values[column])
-        sums = []
-        for pair, partner, is_first in partners[column]:
-            known = ~np.isnan(values[partner])
-            x, y = ranks[known], values[partner][known]
-            y = _dense_ranks(y) if is_first else _stripe_of(y, stripes.value[partner][0])
-            untied = untied_pairs(np.bincount(x))
-            untied_a, untied_b = (untied, 0.0) if is_first else (0.0, untied)
-            sums.append((pair, 0.0, net_pairs_of_rows(x, y), untied_a, untied_b))
-        return pa.Table.from_batches([_sums_batch(sums, _SUMS)])
-
-    blocks = rows.mapInArrow(deal_rows, _BLOCKS)
-    return blocks.groupBy("group").applyInArrow(sum_stripe, _sums_schema(_SUMS))
-
-
-def _stripe_of(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """Return each value's stripe, or -1 for NaN."""
-    return np.where(np.isnan(values), -1, np.searchsorted(edges, values))
-
-
-def _stripe_numbers(batch: pa.RecordBatch, stripes: Sequence) -> np.ndarray:
-    """Return the stripe of every value of a batch, with one row per column."""
-    columns = zip(as_matrix(batch.column(0), len(stripes)).T, stripes)
-    return np.array([_stripe_of(values, edges) for values, (edges, _) in columns], dtype=np.int32)
-
-
-def _joined(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
-    """Put consecutive matrices side by side until they hold ``size`` values."""
-    held, total = [], 0
-    for part in parts:
-        held.append(part)
-        total += part.size
-        if total >= size:
-            yield np.hstack(held)
-            held, total = [], 0
-    if held:
-        yield np.hstack(held)
-
-
-def _dense_ranks(values: np.ndarray) -> np.ndarray:
-    return np.unique(values, return_inverse=True)[1]
-
-
-def _tally(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the distinct cells in order with their counts; a crowded grid needs no sort."""
-    if cells.max(initial=0) >= len(cells):
-        return np.unique(cells, return_counts=True)
-    counts = np.bincount(cells)
-    filled = np.flatnonzero(counts)
-    return filled, counts[filled]
-
-
-def _pack_blocks(groups: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-    """Turn records sorted by group into one binary block per group, which shuffles as one row."""
-    keys, starts = np.unique(groups, return_index=True)
-    offsets = np.append(starts, len(groups)) * records.shape[1] * records.itemsize
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(records.tobytes())]
-    blocks = pa.Array.from_buffers(pa.binary(), len(keys), buffers)
-    return pa.record_batch([pa.array(keys, pa.int64()), blocks], names=["group", "block"])
-
-
-def _unpack_blocks(blocks: pa.RecordBatch | pa.Table, dtype: type, width: int) -> np.ndarray:
-    return np.frombuffer(b"".join(blocks.column("block").to_pylist()), dtype).reshape(-1, width)
-
-
-def _sums_schema(measures: Sequence[str]) -> str:
-    return ", ".join(["pair long", *(f"{name} double" for name in measures)])
-
-
-def _sums_batch(sums: Sequence[tuple], measures: Sequence[str]) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(column) for column in zip(*sums)], names=["pair", *measures])

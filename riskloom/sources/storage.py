@@ -5,6 +5,7 @@ subfolder, which counts once it holds a ``_SUCCESS`` marker. Readers take the ne
 version, so a rerun replaces earlier output in one step and a stopped run changes nothing.
 """
 
+import logging
 import re
 import tempfile
 import uuid
@@ -20,6 +21,8 @@ FULL, CHANGES, BATCH = "full", "changes", "batch"
 
 _VERSION_NAME = re.compile(rf"v(\d+)-({FULL}|{CHANGES}|{BATCH})-[0-9a-f]+")
 
+log = logging.getLogger(__name__)
+
 
 class Version(NamedTuple):
     """One write of a table or model: all of it, changes by key, or a batch of appended rows."""
@@ -112,6 +115,7 @@ def publish(
     write(path)
     files, marker = _locate(spark, join_path(path, MARKER))
     files.createNewFile(marker)
+    log.info("wrote %s", path)
     return Version(number, kind, path)
 
 

@@ -21,7 +21,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the current rows of the table stored under ``name``, or else ``<name>.parquet``.
 
     A declared table is read with its schema. That saves listing file footers and widens compact
-    storage types back to the types that the formulas expect.
+    storage types back to those that the formulas expect. A column that the files lack is null.
     """
     path = join_path(folder, name)
     return _read(spark, path, f"{path}.parquet", SCHEMAS.get(name))

@@ -1,6 +1,6 @@
 """Keep per-loan and per-applicant tables current as payments and snapshots stream in.
 
-Spark's state holds one row of fixed size per loan, however many rows the loan has had.
+Spark's state holds one row per loan, however many rows the loan has had.
 """
 
 from pyspark.sql import DataFrame

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +69,15 @@ def test_work_goes_to_the_shared_folder(spark):
     assert storage.work_folder(spark) != storage.work_folder(spark)
 
 
+def test_a_checkpoint_lives_in_the_shared_folder_and_not_on_executors(spark):
+    folder = Path(urlparse(storage.shared_folder(spark)).path)
+    before = set(folder.glob("**/rdd-*"))
+    stored = storage.checkpoint(spark.range(100).selectExpr("rand() AS x"))
+    assert set(folder.glob("**/rdd-*")) - before
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    assert stored.collect() == stored.collect()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
