@@ -127,7 +127,8 @@ class OrdinalEncoder(_LevelEncoder):
         )
         ranked = running_totals(levels, ["position"], {"value": "asc"}, ["levels"])
         table = ranked.withColumn("codes", F.expr("array(int(running_levels - 1))"))
-        return self._model(table, unseen=[-1])
+        # Unless the ranks are stored, the optimizer reorders the windows and loses the rank limit.
+        return self._model(checkpoint(table), unseen=[-1])
 
 
 class TargetEncoder(_LevelEncoder):

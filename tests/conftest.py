@@ -4,6 +4,7 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import hypothesis
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,6 +17,12 @@ from riskloom.sources.schemas import SCHEMAS
 
 pytest.register_assert_rewrite("tests.support")
 
+# The JVM shares the machine, so timings say nothing about a property.
+hypothesis.settings.register_profile(
+    "beside_spark", deadline=None, suppress_health_check=[hypothesis.HealthCheck.too_slow]
+)
+hypothesis.settings.load_profile("beside_spark")
+
 NEVER_NULL = {"sk_id_curr", "sk_id_prev", "sk_id_bureau", "target"}
 UNIQUE_ROWS = {"applications", "new_applications", "bureau", "previous_application"}
 RAW_DELIVERIES = {"form_requests", "bureau_csv_lines"}

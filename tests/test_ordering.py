@@ -8,7 +8,7 @@ import pytest
 from riskloom.operators.ordering import running_totals, sort_rows, top_k
 from riskloom.operators.quantiles import approximate_medians, exact_medians
 from riskloom.sources.tables import small_table
-from tests.support import to_pandas
+from tests.support import physical_plan, to_pandas
 
 
 def test_nulls_sort_last_in_both_directions(spark):
@@ -17,6 +17,11 @@ def test_nulls_sort_last_in_both_directions(spark):
     assert top_k(df, {"x": "desc", "id": "asc"}, 2).collect() == [(1, 3, 9), (2, 4, 9)]
 
 
+def test_top_rows_need_no_full_sort(spark):
+    df = spark.range(1_000).selectExpr("hash(id) AS x")
+    assert "TakeOrderedAndProject" in physical_plan(top_k(df, {"x": "desc"}, 20))
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_running_totals_continue_across_ranges(spark):
     df = spark.range(3_000).selectExpr("if(id % 10 < 8, 0, id % 7) AS g", "id", "id % 13 AS x")

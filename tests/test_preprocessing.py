@@ -1,5 +1,7 @@
 """Fitted preprocessing: worked examples, large vocabularies, leakage and storage."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pyarrow.compute as pc
@@ -16,6 +18,7 @@ from riskloom.sources.tables import small_table
 from tests.support import assert_same_rows, physical_plan, run_sql, to_pandas
 
 KEYS = ["source_table", "sk_id_curr"]
+ENCODERS = [(OrdinalEncoder, {}), (TargetEncoder, {"labelCol": "y", "foldCol": "fold"})]
 
 
 def fitted_values(estimator, training, later=None):
@@ -85,10 +88,7 @@ def test_target_codes_of_a_worked_example(spark):
     assert codes == pytest.approx([7 / 12, 0, 1 / 3, 1 / 3])
 
 
-@pytest.mark.parametrize(
-    ("encoder", "options"),
-    [(OrdinalEncoder, {}), (TargetEncoder, {"labelCol": "y", "foldCol": "fold"})],
-)
+@pytest.mark.parametrize(("encoder", "options"), ENCODERS)
 def test_levels_beyond_those_held_are_joined_to_the_same_codes(spark, tmp_path, encoder, options):
     many = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 50 > 0 THEN string(id * 7 % 1300 div 4) END"
     rows = spark.range(1_200).selectExpr(
@@ -111,6 +111,20 @@ def test_levels_beyond_those_held_are_joined_to_the_same_codes(spark, tmp_path,
     assert_same_rows(partial.transform(rows), whole)
 
 
+@pytest.mark.parametrize(("encoder", "options"), ENCODERS)
+def test_no_task_sorts_a_whole_vocabulary(spark, monkeypatch, encoder, options):
+    rows = spark.range(500).selectExpr("id", "string(id) AS x", "int(id % 2) AS y", "0 AS fold")
+    collect, plans = type(rows).collect, []
+
+    def record_and_collect(df):
+        plans.append(physical_plan(df))
+        return collect(df)
+
+    monkeypatch.setattr(type(rows), "collect", record_and_collect)
+    encoder(inputCols=["x"], keyCol="id", **options).fit(rows)
+    assert re.search("WindowGroupLimit.*Partial", plans[-1])
+
+
 def test_cross_fitted_codes_come_from_the_other_folds_only(spark, rough_dir):
     encoded = to_pandas(preprocessing.target_encode_crossfit(spark, rough_dir))
     encoded = encoded.set_index("sk_id_curr")

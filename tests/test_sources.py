@@ -70,11 +70,14 @@ def test_work_goes_to_the_shared_folder(spark):
 
 
 def test_a_checkpoint_lives_in_the_shared_folder_and_not_on_executors(spark):
-    folder = Path(urlparse(storage.shared_folder(spark)).path)
-    before = set(folder.glob("**/rdd-*"))
+    shared = urlparse(storage.shared_folder(spark)).path
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    assert folder.is_relative_to(shared)
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    files_before, cached_before = set(folder.glob("**/rdd-*")), set(cached())
     stored = storage.checkpoint(spark.range(100).selectExpr("rand() AS x"))
-    assert set(folder.glob("**/rdd-*")) - before
-    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    assert set(folder.glob("**/rdd-*")) - files_before
+    assert set(cached()) <= cached_before
     assert stored.collect() == stored.collect()
 
 
