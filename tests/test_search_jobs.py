@@ -114,9 +114,12 @@ def planted(spark):
 @pytest.fixture
 def use_planted_examples(planted, monkeypatch):
     """Skip the feature table and the preprocessing, which the tests above already cover."""
+    folds, everything = planted
+    by_encoding = dict.fromkeys(selection.SETUPS, folds)
     monkeypatch.setattr(training, "build_feature_table", lambda applications, *_: applications)
-    monkeypatch.setattr(Experiment, "folds", lambda *_, **__: planted[0])
-    monkeypatch.setattr(Preprocessor, "examples", lambda *_: planted[1])
+    monkeypatch.setattr(selection, "folds_by_encoding", lambda _: by_encoding)
+    monkeypatch.setattr(Experiment, "folds", lambda *_, **__: folds)
+    monkeypatch.setattr(Preprocessor, "examples", lambda *_: everything)
 
 
 @pytest.mark.usefixtures("use_planted_examples")
