@@ -132,6 +132,12 @@ def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the code points of all strings, and their offsets."""
+    points = np.frombuffer(str(byte_view(texts)[0], "utf-8").encode("utf-32-le"), np.uint32)
+    return points, offsets_of(pc.utf8_length(texts).fill_null(0).to_numpy())
+
+
 def to_blobs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Pack consecutive parts of a numeric array into one binary value each."""
     offsets = np.asarray(offsets, np.int64) * values.itemsize

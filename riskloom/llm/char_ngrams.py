@@ -5,9 +5,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from riskloom.llm.batches import byte_view, offsets_of, owners_of
+from riskloom.llm.batches import code_points, offsets_of, owners_of
 from riskloom.llm.words import count_within
 
 FEATURE_BITS = 18
@@ -55,8 +54,7 @@ class NgramCounts(NamedTuple):
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return the code points of the normalised texts, their offsets, and which had a letter."""
-    points = np.frombuffer(str(byte_view(texts)[0], "utf-8").encode("utf-32-le"), np.uint32)
-    offsets = offsets_of(pc.utf8_length(texts).fill_null(0).to_numpy())
+    points, offsets = code_points(texts)
     folded = np.full(points.max(initial=0) + 1, GAP, np.uint32)
     is_letter = np.zeros(len(folded), bool)
     for point in np.flatnonzero(np.bincount(points)).tolist():

@@ -1,9 +1,9 @@
 """Count the tokens of texts under a unigram model, sharing the work between common prefixes."""
 
 import math
-from array import array
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,16 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm import batches
-from riskloom.llm.batches import Columns, owners_of
+from riskloom.llm.batches import Columns, code_points, offsets_of, owners_of, ranges
 from riskloom.llm.frames import text_of
 
 # How SentencePiece vocabularies write the space before a word.
 WORD_START = "▁"
-# A worker starts a new trie once it has this many nodes, of about 130 bytes each.
-MAX_TRIE_NODES = 1_000_000
+# A longer run without a space makes several pre-tokens, which bounds the depth of the trie.
+MAX_PRE_TOKEN_CHARS = 1024
 # A character outside the vocabulary scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
 CODE_POINT_BITS = 21
+# The first code points that take one, two, three and four bytes in UTF-8.
+UTF8_STEPS = (0, 0x80, 0x800, 0x10000)
 
 
 @dataclass(frozen=True)
@@ -49,55 +51,83 @@ class UnigramVocabulary:
         return cls(scores)
 
 
-class PreTokenTrie:
-    """A trie of pre-tokens whose nodes hold the best forward score of their prefix and its tokens.
+class Segmentations(NamedTuple):
+    """The tokens and log-probability of each pre-token, and the trie nodes that it all took."""
 
-    A node is scored once, from its ancestors, when the first pre-token passes through it. The node
-    at which a pre-token ends holds its count. Of equal scores the one with fewer tokens wins.
+    counts: np.ndarray
+    scores: np.ndarray
+    nodes: int
+
+
+class _Level(NamedTuple):
+    """The trie nodes of one depth: the best forward score of each prefix, and its tokens.
+
+    Between a node's ``offsets`` lie the pieces that are under way there: their state in the
+    vocabulary, and the score and tokens of the ancestor at which they began.
     """
 
-    def __init__(self, vocabulary: UnigramVocabulary, max_nodes: int = MAX_TRIE_NODES):
-        # Mere endings of pieces are listed too, so that a search backwards knows when to stop.
-        endings = (piece[at:] for piece in vocabulary.scores for at in range(1, len(piece)))
-        self._endings = dict.fromkeys(endings, -math.inf) | dict(vocabulary.scores)
+    scores: np.ndarray
+    counts: np.ndarray
+    offsets: np.ndarray
+    states: np.ndarray
+    start_scores: np.ndarray
+    start_counts: np.ndarray
+
+
+class TrieSegmenter:
+    """Inserts pre-tokens into a trie, depth by depth, and scores each node once from its parent.
+
+    The node at which a pre-token ends gives its count. Of equal scores, fewer tokens win.
+    """
+
+    def __init__(self, vocabulary: UnigramVocabulary):
+        prefixes = {piece[:end] for piece in vocabulary.scores for end in range(len(piece) + 1)}
+        # In this order the edges into the states are ascending, so they can be searched.
+        states = {p: at for at, p in enumerate(sorted(prefixes | {""}, key=lambda p: (len(p), p)))}
+        edges = (states[p[:-1]] << CODE_POINT_BITS | ord(p[-1]) if p else -1 for p in states)
+        self._edges = np.fromiter(edges, np.int64)
+        self._piece_scores = np.array([vocabulary.scores.get(p, -math.inf) for p in states])
         self._unknown = min(vocabulary.scores.values(), default=0.0) - UNKNOWN_PENALTY
-        self._max_nodes = max_nodes
-        self._clear()
-
-    def __len__(self) -> int:
-        return len(self._children)
-
-    def insert(self, pre_token: str) -> tuple[int, float]:
-        """Return the tokens and the log-probability of a pre-token's best segmentation."""
-        if len(self._children) > self._max_nodes:
-            self._clear()
-        children, node, path = self._children, 0, [0]
-        for point in map(ord, pre_token):
-            edge = node << CODE_POINT_BITS | point
-            node = children.get(edge)
-            if node is None:
-                node = children[edge] = self._add_node(pre_token, path)
-            path.append(node)
-        return self._counts[node], self._scores[node]
-
-    def _add_node(self, pre_token: str, path: list[int]) -> int:
-        scores, counts, end = self._scores, self._counts, len(path)
-        best = scores[path[-1]] + self._unknown
-        count = counts[path[-1]] + len(pre_token[end - 1].encode())
-        for start in range(end - 1, -1, -1):
-            score = self._endings.get(pre_token[start:end])
-            if score is None:
-                break
-            score += scores[path[start]]
-            if score > best or score == best and counts[path[start]] < count:
-                best, count = score, counts[path[start]] + 1
-        scores.append(best)
-        counts.append(count)
-        return len(scores) - 1
-
-    def _clear(self) -> None:
-        self._children: dict[int, int] = {}
-        self._scores, self._counts = array("d", [0.0]), array("q", [0])
+
+    def segment(self, points: np.ndarray, offsets: np.ndarray) -> Segmentations:
+        """Find the best segmentation of each pre-token, given as code points between offsets."""
+        lengths, zero = np.diff(offsets), np.zeros(1, np.int64)
+        counts, scores = np.zeros(len(lengths), np.int64), np.zeros(len(lengths))
+        level, total = _Level(zero * 0.0, zero, np.array([0, 1]), zero, zero * 0.0, zero), 0
+        words = np.flatnonzero(lengths)
+        nodes = np.zeros(len(words), np.int64)
+        for depth in range(lengths.max(initial=0)):
+            steps = nodes << CODE_POINT_BITS | points[offsets[words] + depth]
+            edges, nodes = np.unique(steps, return_inverse=True)
+            level = self._children(level, *np.divmod(edges, 1 << CODE_POINT_BITS))
+            ends = lengths[words] == depth + 1
+            ended, terminals = words[ends], nodes[ends]
+            counts[ended], scores[ended] = level.counts[terminals], level.scores[terminals]
+            words, nodes, total = words[~ends], nodes[~ends], total + len(edges)
+        return Segmentations(counts, scores, total)
+
+    def _children(self, level: _Level, parents: np.ndarray, points: np.ndarray) -> _Level:
+        sizes = np.diff(level.offsets)[parents]
+        pieces, nodes = ranges(level.offsets[parents], sizes), np.arange(len(parents)).repeat(sizes)
+        wanted = level.states[pieces] << CODE_POINT_BITS | points[nodes]
+        states = self._edges.searchsorted(wanted)
+        go_on = self._edges.take(states, mode="clip") == wanted
+        pieces, nodes, states = pieces[go_on], nodes[go_on], states[go_on]
+        start_scores, start_counts = level.start_scores[pieces], level.start_counts[pieces]
+
+        as_unknown, as_piece = level.scores[parents] + self._unknown, self._piece_scores[states]
+        as_piece += start_scores
+        scores = as_unknown.copy()
+        np.maximum.at(scores, nodes, as_piece)
+        counts = level.counts[parents] + np.searchsorted(UTF8_STEPS, points, "right")
+        counts[as_unknown < scores] = np.iinfo(np.int64).max
+        is_best = as_piece == scores[nodes]
+        np.minimum.at(counts, nodes[is_best], start_counts[is_best] + 1)
+
+        offsets = offsets_of(np.bincount(nodes, minlength=len(parents)))
+        begun = zip((states, start_scores, start_counts), (0, scores, counts))
+        under_way = (np.insert(old, offsets[1:], new) for old, new in begun)
+        return _Level(scores, counts, offsets + np.arange(len(offsets)), *under_way)
 
 
 def count_tokens(
@@ -109,21 +139,27 @@ def count_tokens(
     vocabulary counts one token per UTF-8 byte. A null or empty text has no tokens. Each row is
     counted by itself without a shuffle, so repeated rows get equal counts.
     """
-    trie = batches.share(docs, PreTokenTrie(vocabulary))
+    segmenter = batches.share(docs, TrieSegmenter(vocabulary))
 
     def count(texts: pa.Array) -> Columns:
         split = pc.split_pattern(pc.if_else(pc.equal(texts, ""), None, texts), " ")
-        words, insert = split.flatten().dictionary_encode(), trie.value.insert
-        distinct = [insert(WORD_START + word) for word in words.dictionary.to_numpy(False)]
+        words = split.flatten().dictionary_encode()
+        points, offsets = code_points(words.dictionary)
+        points = np.insert(points, offsets[:-1], ord(WORD_START))
+        offsets += np.arange(len(offsets))
+        parts = -(-np.diff(offsets) // MAX_PRE_TOKEN_CHARS)
+        starts = offsets[:-1].repeat(parts) + MAX_PRE_TOKEN_CHARS * ranges(0 * parts, parts)
+        found = segmenter.value.segment(points, np.append(starts, len(points)))
         owners, codes = owners_of(split.offsets.to_numpy()), words.indices.to_numpy()
-        tokens, scores = (
-            np.bincount(owners, measure[codes], len(texts))
-            for measure in np.reshape(distinct, (-1, 2)).T
-        )
+
+        def per_text(measure: np.ndarray) -> np.ndarray:
+            per_word = np.add.reduceat(measure, offsets_of(parts)[:-1])
+            return np.bincount(owners, per_word[codes], len(texts)).astype(measure.dtype)
+
         return {
-            "n_pre_tokens": np.diff(split.offsets),
-            "n_tokens": tokens.astype(np.int64),
-            "log_probability": scores,
+            "n_pre_tokens": per_text(np.ones_like(starts)),
+            "n_tokens": per_text(found.counts),
+            "log_probability": per_text(found.scores),
         }
 
     schema = "n_pre_tokens long, n_tokens long, log_probability double"

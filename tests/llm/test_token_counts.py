@@ -4,12 +4,14 @@ import math
 from functools import cache
 from random import Random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from riskloom.llm.batches import code_points
 from riskloom.llm.queries import COUNTING_MODEL, tokenizer_file
-from riskloom.llm.token_counts import PreTokenTrie, UnigramVocabulary, count_tokens
+from riskloom.llm.token_counts import TrieSegmenter, UnigramVocabulary, count_tokens
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import physical_plan
 
@@ -27,19 +29,27 @@ def segmentations(word, scores, unknown):
             yield loss - score, count + tokens
 
 
-@given(PIECES, st.lists(st.text("abé", max_size=7)), st.sampled_from([5, 1000]))
-def test_the_trie_gives_the_best_segmentation_also_after_starting_afresh(scores, words, max_nodes):
-    trie = PreTokenTrie(UnigramVocabulary(scores), max_nodes)
-    for word in words:
-        loss, count = min(segmentations(word, scores, min(scores.values()) - 10))
-        assert trie.insert(word) == (count, -loss)
+def segment(scores, words):
+    segmenter = TrieSegmenter(UnigramVocabulary(scores))
+    return segmenter.segment(*code_points(pa.array(words, pa.string())))
+
+
+@given(PIECES, st.lists(st.text("abé😀", max_size=7)))
+def test_the_trie_gives_the_best_segmentation(scores, words):
+    found = segment(scores, words)
+    expected = [min(segmentations(word, scores, min(scores.values()) - 10)) for word in words]
+    assert list(zip(-found.scores, found.counts)) == expected
 
 
 def test_a_shared_prefix_is_scored_once():
-    trie = PreTokenTrie(UnigramVocabulary({"a": -1.0}))
-    for word in ("train", "training", "trains", "tra", "train"):
-        trie.insert(word)
-    assert len(trie) == len("training") + 1
+    words = ["train", "training", "trains", "tra", "train"]
+    assert segment({"a": -1.0}, words).nodes == len("training") + 1
+
+
+def test_a_very_long_run_is_counted_to_its_end(spark):
+    vocabulary = UnigramVocabulary({"▁a": -1.0, "aa": -1.0, "a": -1.5})
+    row = count_tokens(documents(spark, [(1, "a" * 204_799)]), vocabulary).first()
+    assert (row.n_pre_tokens, row.n_tokens) == (200, 102_400)
 
 
 def test_documents_are_counted_whole_and_without_a_shuffle(spark):
