@@ -247,5 +247,7 @@ def _find(sorted_keys: np.ndarray, values: np.ndarray, keys: np.ndarray) -> np.n
     """Return the value of each key, or 0."""
     if not len(sorted_keys):
         return np.zeros(len(keys), values.dtype)
-    at = sorted_keys.searchsorted(keys).clip(max=len(sorted_keys) - 1)
+    # Searching in ascending order keeps the probed part of a large table in the cache.
+    order, at = np.argsort(keys), np.empty(len(keys), np.int64)
+    at[order] = sorted_keys.searchsorted(keys[order]).clip(max=len(sorted_keys) - 1)
     return np.where(sorted_keys[at] == keys, values[at], 0)
