@@ -19,7 +19,7 @@ from riskloom.ml.boosting import Sample, SampleTrees
 from riskloom.ml.learners import BoostingSettings
 
 SETTINGS = BoostingSettings(
-    max_depth=6, learning_rate=0.3, tree_count=60, min_leaf_rows=5, column_fraction=0.5
+    max_depth=6, learning_rate=0.3, tree_count=40, min_leaf_rows=10, column_fraction=0.5
 )
 # The share of labelled texts that is held back to calibrate probabilities and thresholds.
 CALIBRATION_SHARE = 0.3
@@ -49,9 +49,9 @@ class PiiDetector:
         At most ``max_candidates`` of their candidates are used, chosen by hash. Each kind gets the
         lowest threshold, one half at least, at which its held-back candidates reach ``precision``.
         """
-        texts = labelled.select("text", "spans", uniform("text").alias("draw")).dropna(subset="text")
+        texts = labelled.select("text", "spans", uniform("text").alias("draw"))
         schema = "draw double, features array<float>, label boolean"
-        rows = batches.map_batches(texts, _labelled_candidates, schema)
+        rows = batches.map_batches(texts.dropna(subset="text"), _labelled_candidates, schema)
         rows = rows.orderBy(F.xxhash64("draw", "features"), "label").limit(max_candidates).toArrow()
         held_back = rows["draw"].to_numpy() < CALIBRATION_SHARE
         if held_back.all() or not held_back.any():
@@ -158,7 +158,7 @@ def _platt_scaling(log_odds: np.ndarray, labels: np.ndarray) -> list[float]:
 
 
 def _threshold(chances: np.ndarray, labels: np.ndarray, precision: float) -> float:
-    """Return the lowest cut from one half up that is precise enough, or one that nothing reaches."""
+    """Return the lowest cut from one half up that is precise enough, or else infinity."""
     for cut in np.linspace(0.5, 1, 100, endpoint=False).tolist():
         if (chances >= cut).any() and labels[chances >= cut].mean() >= precision:
             return cut

@@ -10,14 +10,14 @@ from random import Random
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.llm.pii_features import COUNTER_CUES, CUES
-from riskloom.llm.pii_spans import KINDS, SPANS, Span, iban_remainder, luhn_remainder
+from riskloom.llm.pii_spans import KINDS, SPANS, Span, iban_remainder, is_valid, luhn_remainder
 from riskloom.sources.tables import small_table
 
 # In a format, # is a digit, N one from 2 to 9, O a number up to 255, X a hex digit and W a word.
 FORMATS = {
     "email": ("W.W@W.com", "W##@W.W.org", "W [at] W [dot] com", "W(at)W.de", "W at W dot net"),
     "ip": ("O.O.O.O", "O[.]O[.]O[.]O", "2XXX:XXX:XXXX:XX:XXXX:X:XXX:XXXX", "fe80::XXXX:XXX:XXXX"),
-    "card": ("4###############", "5### #### #### ####", "4###-####-####-####", "3### ###### #####"),
+    "card": ("N###############", "N### #### #### ####", "N###-####-####-####", "3### ###### #####"),
     "phone": (
         *("+# (###) ###-####", "+## ## #######", "+## # ## ## ## ##", "+###########"),
         *("(N##) N##-####", "N##-N##-####", "N##.N##.####", "0# ## ## ## ##", "0##/#######"),
@@ -71,6 +71,9 @@ def _value(random: Random) -> tuple[str | None, str | None, str]:
     if cue and announced and random.random() < 0.3:
         return kind, cue, _fill(random.choice(announced), random)
     value = _fill(random.choice(FORMATS.get(kind, LOOK_ALIKES)), random)
+    if kind is None and is_valid("card", value):
+        # A look-alike that passes the checksum by chance cannot be told from a card.
+        return _value(random)
     if kind == "card":
         digits = "".join(filter(str.isdigit, value))
         value = value[:-1] + str(-luhn_remainder(digits[:-1] + "0") % 10)
