@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import batches
 from riskloom.llm.batches import Columns, offsets_of, owners_of, ranges, run_bounds
-from riskloom.llm.words import count_within, hash_each, hashed_words
+from riskloom.llm.words import WHITE_SPACE, count_within, hashed_words
 
 # Words are hashed to this many terms, which bounds the statistics whatever the vocabulary.
 TERMS = 1 << 20
 # The usual saturation of term frequency and strength of length normalisation.
 K1, B = 1.2, 0.75
+DENSE_SHARE = 1 / 16
 MEASURES = ("texts", "words", "topic_texts", "topic_bytes")
 
 
@@ -30,8 +31,9 @@ class TermCounts(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array) -> "TermCounts":
-        """Count the lower-cased words of each text, without the punctuation around them."""
-        return cls(*count_within(*hashed_words(texts, _terms)))
+        """Count the lower-cased runs of each text between ASCII white space and punctuation."""
+        words, offsets = hashed_words(texts, WHITE_SPACE + string.punctuation.encode())
+        return cls(*count_within((words & np.uint64(TERMS - 1)).astype(np.int32), offsets))
 
     def topics(self) -> np.ndarray:
         """Return each text's smallest term; two texts share it as often as they overlap."""
@@ -61,53 +63,53 @@ class CorpusStatistics(NamedTuple):
 
 
 class ShardIndex:
-    """An inverted index that hands out each of its texts once."""
+    """An inverted index that hands out each of its texts once.
+
+    A list that holds more than ``DENSE_SHARE`` of the texts is stored as one impact per text.
+    """
 
     def __init__(self, counts: TermCounts, statistics: CorpusStatistics):
         owners, size = owners_of(counts.offsets), len(counts.offsets) - 1
         lengths = np.bincount(owners, counts.counts, size) / statistics.mean_length
         saturation = (K1 + 1) * counts.counts / (counts.counts + K1 * (1 - B + B * lengths)[owners])
+        impacts = statistics.idf[counts.terms] * saturation
         # Sorting terms with their places packed in is faster than an indirect sort.
         packed = np.sort(counts.terms.astype(np.int64) << 32 | np.arange(len(owners)))
-        order = packed & 0xFFFFFFFF
-        self.unused = np.ones(size, bool)
-        self._left = self._indexed = size
-        self._bounds = run_bounds(packed >> 32)
-        self._texts = owners[order]
-        self._impacts = (statistics.idf[counts.terms] * saturation)[order]
-        self._offsets = counts.offsets
-        self._lists = np.empty(len(order), np.int64)
-        self._lists[order] = owners_of(self._bounds)
+        order, bounds = packed & 0xFFFFFFFF, run_bounds(packed >> 32)
+        lists = np.empty(len(order), np.int64)
+        lists[order] = owners_of(bounds)
+        is_dense = np.diff(bounds) > DENSE_SHARE * size
+        dense = np.flatnonzero(is_dense[lists])
+        self._texts, self._impacts = owners[order], impacts[order]
+        self._rows = (is_dense.cumsum() - 1)[lists[dense]]
+        self._dense = np.zeros((is_dense.sum(), size), np.float32)
+        self._dense[self._rows, owners[dense]] = impacts[dense]
+        self._starts, self._sizes = bounds[lists], (np.diff(bounds) * ~is_dense)[lists]
+        self._offsets, self._row_offsets = counts.offsets, dense.searchsorted(counts.offsets)
+        self._penalties, self._left = np.zeros(size), size
 
     def take(self, text: int) -> None:
-        """Mark a text as used, and now and then purge the postings of the used ones."""
-        self.unused[text] = False
+        """Mark a text as used."""
+        self._penalties[text] = -np.inf
         self._left -= 1
-        if self._left < 0.7 * self._indexed:
-            alive = self.unused[self._texts]
-            self._bounds = offsets_of(alive)[self._bounds]
-            self._texts, self._impacts = self._texts[alive], self._impacts[alive]
-            self._indexed = self._left
 
     def neighbours(self, seed: int) -> Iterator[int]:
         """Take and yield the unused texts by falling score for all of the seed's terms.
 
         Ties go to the earlier text, so those that share no term come last, in order.
         """
-        lists = self._lists[self._offsets[seed] : self._offsets[seed + 1]]
-        starts = self._bounds[lists]
-        postings = ranges(starts, self._bounds[lists + 1] - starts)
-        scores = np.bincount(self._texts[postings], self._impacts[postings], len(self.unused))
+        terms = slice(self._offsets[seed], self._offsets[seed + 1])
+        postings = ranges(self._starts[terms], self._sizes[terms])
+        rows = self._rows[self._row_offsets[seed] : self._row_offsets[seed + 1]]
+        scores = self._penalties + self._dense.take(rows, axis=0).sum(axis=0)
+        scores += np.bincount(self._texts[postings], self._impacts[postings], len(scores))
         while self._left:
-            best = int(np.where(self.unused, scores, -1).argmax())
+            best = int(scores.argmax())
+            scores[best] = -np.inf
             self.take(best)
             yield best
 
 
-def _terms(words: pa.Array) -> np.ndarray:
-    return (hash_each(pc.ascii_trim(words, string.punctuation)) % TERMS).astype(np.int32)
-
-
 def _term_totals(rows: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     totals = {name: np.zeros(TERMS, np.int64) for name in MEASURES}
     for chunk in batches.text_chunks(rows):

@@ -1,19 +1,29 @@
 """Token ids of whole texts, with each distinct word sent through the tokenizer only once."""
 
 import json
-from itertools import chain
+import re
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
-from riskloom.llm.batches import byte_view, from_blobs, offsets_of, ranges, to_blobs
+from riskloom.llm.batches import byte_view, chunks, offsets_of, ranges
+from riskloom.llm.words import CACHED_BYTES, hash_spans
 
-# A worker remembers about this many bytes of words and ids, and then starts afresh.
-CACHE_BYTES, CACHE_ENTRY_BYTES = 128 << 20, 128
+# A worker remembers the ids of one part per slot, and starts afresh once it holds so many ids.
+CACHE_SLOTS, CACHE_IDS = 1 << 23, 1 << 24
+# New parts go through the tokenizer in runs of this many.
+PARTS_PER_CALL = 256
 # The bytes with which a white-space character can start in UTF-8, besides those up to 0x20.
 SPACE_LEAD_BYTES = b"\xc2\xe1\xe2\xe3"
+# How byte-level tokenizers cut a text into pre-tokens.
+PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Left to the file's own tokenizer: longer runs of parts, and characters about which regular
+# expression engines of different ages could disagree.
+MAX_RANKED_CHARS, RECENT_CHARS = 1 << 14, r"[^\x00-\u052f]"
 
 
 class TokenEncoder:
@@ -26,45 +36,105 @@ class TokenEncoder:
 
     def __init__(self, path: str):
         self.definition = Path(path).read_text(encoding="utf-8")
-        vocabulary = Tokenizer.from_str(self.definition).get_vocab()
+        tokenizer, definition = Tokenizer.from_str(self.definition), json.loads(self.definition)
+        vocabulary = tokenizer.get_vocab()
         self.id_type = np.min_scalar_type(max(vocabulary.values()))
-        self.starts_word = _word_start_bytes(json.loads(self.definition))
+        self.starts_word = _word_start_bytes(definition)
+        self.ranks = _merge_ranks(tokenizer, definition["model"]) if self.starts_word.any() else {}
+        added = (re.escape(token["content"]) for token in definition.get("added_tokens") or [])
+        self.unranked = re.compile("|".join([RECENT_CHARS, *added]))
+        # A byte-level vocabulary spells each byte as one character.
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._tokenizer: Tokenizer | None = None
-        self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts end to end, and their offsets."""
+        if self._tokenizer is None:
+            self._tokenizer = Tokenizer.from_str(self.definition)
+            self._tokenizer.no_truncation()
+            self._tokenizer.no_padding()
+            self._ranked = self.ranks and tiktoken.Encoding(
+                "ranked", pat_str=PRE_TOKEN, mergeable_ranks=self.ranks, special_tokens={}
+            )
+            self._forget(0)
+        blocks = [self._encode_block(texts[rows]) for rows in chunks(texts, CACHED_BYTES)]
+        ids, counts = map(np.concatenate, zip(*blocks))
+        return ids, offsets_of(counts)
+
+    def _forget(self, room: int) -> None:
+        self._slots = np.zeros(CACHE_SLOTS, [("key", "u8"), ("start", "i4"), ("size", "i4")])
+        self._ids, self._used = np.empty(max(CACHE_IDS, room), self.id_type), 0
+
+    def _encode_block(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = byte_view(texts)
+        if not self.starts_word.any():
+            return self._tokenise(data, offsets)
+        if self._used + len(data) > len(self._ids):
+            self._forget(len(data))
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut[spaces] = self.starts_word[data[spaces + 1]]
+        is_cut[offsets[1:] - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        parts = to_blobs(data, cuts).dictionary_encode()
-        known = self._ids_of(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_offsets = from_blobs(pa.array(known, pa.large_binary()), self.id_type)
-        codes = parts.indices.to_numpy()
-        sizes = np.diff(id_offsets)[codes]
-        return ids[ranges(id_offsets[codes], sizes)], offsets_of(sizes)[cuts.searchsorted(offsets)]
-
-    def _ids_of(self, parts: list[bytes]) -> list[bytes]:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self.definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        if self._cached_bytes > CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        known = list(map(self._cache.get, parts))
-        missing = [at for at, ids in enumerate(known) if ids is None]
-        encode = self._tokenizer.encode
-        lists = [encode(parts[at].decode(), add_special_tokens=False).ids for at in missing]
-        ids = np.fromiter(chain.from_iterable(lists), self.id_type)
-        blobs = to_blobs(ids, offsets_of(list(map(len, lists)))).to_numpy(zero_copy_only=False)
-        for at, blob in zip(missing, blobs):
-            known[at] = self._cache[parts[at]] = blob
-            self._cached_bytes += CACHE_ENTRY_BYTES + len(parts[at]) + len(blob)
-        return known
+        keys = hash_spans(data, cuts[:-1], np.diff(cuts))
+        slots = (keys & np.uint64(CACHE_SLOTS - 1)).view(np.int64)
+        found = self._slots.take(slots)
+        missing = np.flatnonzero(found["key"] != keys)
+        _, firsts, repeats = np.unique(keys[missing], return_index=True, return_inverse=True)
+        new = missing[firsts]
+        opens_text = np.isin(new, cuts.searchsorted(offsets))
+        entries = self._remember(data, cuts[new], cuts[new + 1] - cuts[new], opens_text)
+        entries["key"] = keys[new]
+        self._slots[slots[new]], found[missing] = entries, entries[repeats]
+        sizes = found["size"].astype(np.int64)
+        counts = np.diff(offsets_of(sizes)[cuts.searchsorted(offsets)])
+        return self._ids.take(ranges(found["start"], sizes)), counts
+
+    def _remember(
+        self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, opens_text: np.ndarray
+    ) -> np.ndarray:
+        """Store the ids of new parts. One that starts with a cut may follow any other in a call."""
+        joined, bounds = data[ranges(starts, sizes)], offsets_of(sizes)
+        opens_call = opens_text | (np.arange(len(sizes)) % PARTS_PER_CALL == 0)
+        ids, _ = self._tokenise(joined, bounds[np.append(opens_call, True)])
+        firsts = offsets_of(self.token_bytes[ids]).searchsorted(bounds)
+        entries = np.zeros(len(sizes), self._slots.dtype)
+        entries["start"], entries["size"] = self._used + firsts[:-1], np.diff(firsts)
+        self._ids[self._used : self._used + len(ids)] = ids
+        self._used += len(ids)
+        return entries
+
+    def _tokenise(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        texts = [str(data[start:stop], "utf-8") for start, stop in pairwise(offsets.tolist())]
+        lists = list(map(self._ids_of, texts))
+        counts = np.fromiter(map(len, lists), np.int64)
+        return np.fromiter(chain.from_iterable(lists), self.id_type), counts
+
+    def _ids_of(self, text: str) -> list[int]:
+        if self._ranked and len(text) <= MAX_RANKED_CHARS and not self.unranked.search(text):
+            return self._ranked.encode_ordinary(text)
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _merge_ranks(tokenizer: Tokenizer, model: dict) -> dict[bytes, int]:
+    """Return the vocabulary as ranks for ``tiktoken``, which merges five times as fast.
+
+    Merging by rank gives the same ids if the merges come in the order of their ids and every token
+    is its own encoding. Otherwise nothing is returned.
+    """
+    if model.get("type") != "BPE" or model.get("dropout") or model.get("ignore_merges"):
+        return {}
+    # Visible Latin-1 bytes stand for themselves, and the others for the characters from 256 on.
+    visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
+    byte_of = dict(enumerate(sorted(set(range(256)) - set(visible)), 256))
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    tokens, ids = [*map(chr, [*visible, *byte_of]), *merged], model["vocab"]
+    is_own = all([part.value for part in tokenizer.model.tokenize(t)] == [t] for t in tokens)
+    if not is_own or any(ids[first] >= ids[second] for first, second in pairwise(merged)):
+        return {}
+    return {token.translate(byte_of).encode("latin-1"): ids[token] for token in tokens}
 
 
 def _word_start_bytes(definition: dict) -> np.ndarray:
@@ -75,7 +145,8 @@ def _word_start_bytes(definition: dict) -> np.ndarray:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not any(t["lstrip"] or t["rstrip"] or len(t["content"].split()) != 1 for t in added)
+        and not any(t["lstrip"] or t["rstrip"] for t in added)
+        and all(re.fullmatch("[!-~]+", token["content"]) for token in added)
     )
     allowed = (np.arange(256) > ord(" ")) & bool(is_plain_byte_level)
     allowed[[*SPACE_LEAD_BYTES, *(token["content"].encode()[0] for token in added)]] = False

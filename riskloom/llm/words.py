@@ -1,17 +1,20 @@
 """Words and word shingles of a chunk of texts, as 64-bit hashes."""
 
-from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 
-from riskloom.llm.batches import offsets_of, ranges
+from riskloom.llm.batches import byte_view, chunks, offsets_of, ranges, word_view
 
 # An odd multiplier with well-spread bits: 2**64 divided by the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Longer stretches of bytes are hashed one by one rather than side by side.
+SHORT_BYTES = 48
+# So much text, and the arrays made from it, stay in the processor's cache.
+CACHED_BYTES = 1 << 17
+WHITE_SPACE = b" \t\n\v\f\r"
 
 
 def hash_each(values: pa.Array) -> np.ndarray:
@@ -27,20 +30,39 @@ def scramble(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(32))
 
 
-def hashed_words(
-    texts: pa.Array, hasher: Callable[[pa.Array], np.ndarray] = hash_each
-) -> tuple[np.ndarray, np.ndarray]:
+def hash_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hash non-empty stretches of bytes, eight bytes at a time."""
+    words = word_view(data)
+
+    def absorb(hashes: np.ndarray, at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        unwanted_bits = np.maximum(64 - 8 * left, 0).view(np.uint64)
+        return scramble(hashes ^ words[at] >> unwanted_bits)
+
+    hashes = absorb(sizes.view(np.uint64) * MULTIPLIER, starts, sizes)
+    longer = np.flatnonzero(sizes > 8)
+    for depth in range(8, SHORT_BYTES, 8):
+        hashes[longer] = absorb(hashes[longer], starts[longer] + depth, sizes[longer] - depth)
+        longer = longer[sizes[longer] > depth + 8]
+    for at in longer.tolist():
+        hashes[at] = xxhash.xxh3_64_intdigest(data[starts[at] : starts[at] + sizes[at]])
+    return hashes
+
+
+def hashed_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Return the hashes of all words, and the offsets of each text's words.
 
-    Words are runs without ASCII white space, with A-Z lower-cased.
+    Words are the runs between ASCII ``separators``, with A-Z lower-cased.
     """
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
-    words = split.flatten().dictionary_encode()
-    codes = words.indices.to_numpy()
-    # Leading and trailing white space leaves empty strings behind.
-    empty = np.flatnonzero(codes == pc.index(words.dictionary, "").as_py())
-    offsets = split.offsets.to_numpy().astype(np.int64)
-    return hasher(words.dictionary)[np.delete(codes, empty)], offsets - empty.searchsorted(offsets)
+    folding = bytes.maketrans(separators, b" " * len(separators)).lower()
+    hashes, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for rows in chunks(texts, CACHED_BYTES):
+        data, offsets = byte_view(texts[rows])
+        spaced = b" ".join([b"", *np.split(data, offsets[1:-1]), b""]).translate(folding)
+        data, offsets = np.frombuffer(spaced, np.uint8), offsets + np.arange(len(offsets))
+        starts, ends = (np.flatnonzero(np.diff(data == ord(" "))) + 1).reshape(-1, 2).T
+        hashes.append(hash_spans(data, starts, ends - starts))
+        counts.append(np.diff(starts.searchsorted(offsets)))
+    return np.concatenate(hashes), offsets_of(np.concatenate(counts))
 
 
 def count_within(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -29,6 +29,7 @@ def both_encoders(request):
 
 @settings(max_examples=300)
 @given(TEXTS)
+@example(["ends with a gap\n\n", "next", "", "x" * 49, "x" * 50])
 def test_remembered_words_give_the_ids_of_whole_texts(both_encoders, texts):
     encoder, tokenizer = both_encoders
     ids, offsets = encoder.encode(pa.array(texts))
