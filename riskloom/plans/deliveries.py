@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.joins import semi_join
 from riskloom.plans.recipes import BUREAU_FINAL
+from riskloom.session import run_concurrently
 from riskloom.sources.csv_lines import infer_field_types, parse_lines
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.schemas import APPLICANT, BUREAU, BUREAU_LOAN
 from riskloom.sources.storage import checkpoint, join_path, work_folder
-from riskloom.sources.tables import read_table, write_tables
+from riskloom.sources.tables import read_table, write_table
 
 
 class BureauStore:
@@ -63,10 +64,18 @@ class BureauStore:
 
 
 def sort_lines(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Parse a delivery, write ``bureau_records`` and ``bad_lines``, and return all data lines."""
+    """Parse a delivery and return all its data lines.
+
+    The good ones are written as ``bureau_records``. The others join those of earlier deliveries in
+    ``bad_lines``, each line once.
+    """
     parsed = checkpoint(parse_lines(lines, BUREAU, required=[BUREAU_LOAN, APPLICANT]))
     bad_lines = parsed.where(F.isnotnull("problem")).select(*lines.columns, "problem")
-    write_tables({"bureau_records": _good_records(parsed), "bad_lines": bad_lines}, output_dir)
+    set_aside = KeyedTable(lines.sparkSession, join_path(output_dir, "bad_lines"), ["line_id"])
+    run_concurrently(
+        lambda: write_table(_good_records(parsed), output_dir, "bureau_records"),
+        lambda: (set_aside.upsert if set_aside.exists() else set_aside.replace)(bad_lines),
+    )
     return parsed
 
 

@@ -42,12 +42,12 @@ MANIFEST = (
 
 
 def read_sources(
-    spark: SparkSession, source_dir: str, multiline: bool = True
+    spark: SparkSession, source_dir: str, single_line: bool = False
 ) -> dict[str, DataFrame]:
     """Read ``<table>.csv``, a file or a folder of files, for each of the seven source tables."""
 
     def read(name: str) -> DataFrame:
-        return read_csv(spark, join_path(source_dir, f"{name}.csv"), SCHEMAS[name], multiline)
+        return read_csv(spark, join_path(source_dir, f"{name}.csv"), SCHEMAS[name], single_line)
 
     return dict(zip(SOURCE_TABLES, map_concurrently(read, SOURCE_TABLES)))
 

@@ -1,6 +1,6 @@
 """CSV files with a header line, read and written without altering any text."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -15,27 +15,29 @@ _DIALECT = {
 }
 # Spark reads a quoted empty text as null unless some other text is declared to mean null.
 _NULL_TOKEN = "\x00null\x00"
+_FILE = "_metadata.file_path"
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = True
+    spark: SparkSession, path: str, schema: StructType | None = None, single_line: bool = False
 ) -> DataFrame:
     """Read CSV files into lower-case columns; empty fields and NaN become null.
 
     Columns are matched to ``schema`` by their header name. Those it does not declare are kept,
     and their types are inferred in an extra pass. A record that does not fit stops the job.
 
-    ``multiline`` allows line breaks inside quoted text, at the price of one task per file. Turn
-    it off for very large files without them, so that Spark can split each file.
+    Large files are split over many tasks. Only a file with a line break inside quoted text has to
+    be read by one. ``single_line`` promises that there is none, and saves the pass that looks.
     """
+    unsplittable = [] if single_line else _files_with_open_quotes(spark, path)
 
-    def reader():
+    def reader(multiline: bool = bool(unsplittable)) -> DataFrameReader:
         return spark.read.options(
             **_DIALECT, multiLine=multiline, nullValue=_NULL_TOKEN, mode="FAILFAST"
         )
 
     declared = {field.name: field.dataType for field in schema or []}
-    found = reader().csv(path).schema
+    found = reader(multiline=False).csv(path).schema
     names = [name.lower() for name in found.names]
     if absent := sorted(set(declared) - set(names)):
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
@@ -43,7 +45,12 @@ def read_csv(
         found = reader().csv(path, inferSchema=True).schema
     types = [declared.get(name, field.dataType) for name, field in zip(names, found)]
     fields = StructType([StructField(name, dtype) for name, dtype in zip(found.names, types)])
-    rows = reader().csv(path, fields, enforceSchema=False).toDF(*names)
+    rows = reader(multiline=False).csv(path, fields, enforceSchema=False)
+    if unsplittable:
+        is_whole = F.col(_FILE).isin(unsplittable)
+        whole = reader().csv(path, fields, enforceSchema=False).where(is_whole)
+        rows = rows.where(~is_whole).union(whole)
+    rows = rows.toDF(*names)
     reals = [name for name, dtype in rows.dtypes if dtype in ("float", "double")]
     return rows.withColumns({name: F.expr(f"nanvl({quote(name)}, NULL)") for name in reals})
 
@@ -51,3 +58,10 @@ def read_csv(
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` to a new folder in the form that ``read_csv`` reads; nulls are empty fields."""
     df.write.options(**_DIALECT, nullValue="", emptyValue='""').csv(path)
+
+
+def _files_with_open_quotes(spark: SparkSession, path: str) -> list[str]:
+    """List the files in which some line ends inside quotes. This pass splits every file."""
+    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+    broken = spark.read.text(path).where(f"({quotes}) % 2 = 1")
+    return [file for (file,) in broken.select(_FILE).distinct().collect()]

@@ -6,6 +6,7 @@ version, so a rerun replaces earlier output in one step and a stopped run change
 """
 
 import logging
+import math
 import re
 import tempfile
 import uuid
@@ -17,15 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MARKER = "_SUCCESS"
-FULL, CHANGES, BATCH = "full", "changes", "batch"
+FULL, CHANGES, BATCH, MERGED = "full", "changes", "batch", "merged"
+# So many appended batches are merged into one version, so many of those again, and so on.
+MERGE_FACTOR = 16
 
-_VERSION_NAME = re.compile(rf"v(\d+)-({FULL}|{CHANGES}|{BATCH})-[0-9a-f]+")
+_VERSION_NAME = re.compile(rf"v(\d+)-({FULL}|{CHANGES}|{BATCH}|{MERGED})-[0-9a-f]+")
 
 log = logging.getLogger(__name__)
 
 
 class Version(NamedTuple):
-    """One write of a table or model: all of it, changes by key, or a batch of appended rows."""
+    """One write of a table or model: all of it, changes by key, or batches of appended rows."""
 
     number: int
     kind: str
@@ -73,26 +76,31 @@ def require_separate(spark: SparkSession, *folders: str) -> None:
 
 def complete_versions(spark: SparkSession, folder: str) -> Iterator[Version]:
     """Yield the finished versions in ``folder``, newest first."""
-    files, pattern = _locate(spark, join_path(folder, "v[0-9]*"))
-    listing = files.globStatus(pattern) or []
-    matches = (_VERSION_NAME.fullmatch(entry.getPath().getName()) for entry in listing)
-    versions = [Version(int(m[1]), m[2], join_path(folder, m[0])) for m in matches if m]
-    for version in sorted(versions, key=lambda v: (v.number, v.kind == FULL, v.path), reverse=True):
-        if files.exists(_locate(spark, join_path(version.path, MARKER))[1]):
-            yield version
+    return (version for version in _versions(spark, folder) if _is_complete(spark, version))
 
 
-def live_versions(spark: SparkSession, folder: str) -> list[Version]:
+def live_versions(spark: SparkSession, folder: str, below: float = math.inf) -> list[Version]:
     """List the versions that make up the current table: the newest back to the last full one.
 
     If a number was written twice, as when a stream repeats a batch after a stop, it counts once.
+    Only numbers ``below`` the given one count.
     """
-    live: dict[int, Version] = {}
-    for version in complete_versions(spark, folder):
-        live.setdefault(version.number, version)
-        if version.kind == FULL:
-            break
-    return list(live.values())
+    live = []
+    for version in _versions(spark, folder):
+        if version.number < below and _is_complete(spark, version):
+            live.append(version)
+            below = first_merged(version.number) if version.kind == MERGED else version.number
+            if version.kind == FULL:
+                break
+    return live
+
+
+def first_merged(number: int) -> int:
+    """Return the first of the batches that are due to be merged with batch ``number``."""
+    span = 1
+    while (number + 1) % (span * MERGE_FACTOR) == 0:
+        span *= MERGE_FACTOR
+    return number + 1 - span
 
 
 def newest_version(spark: SparkSession, folder: str) -> Version | None:
@@ -126,6 +134,29 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def read_text(spark: SparkSession, location: str) -> str | None:
+    """Read a small text file without running a Spark job; ``None`` if there is none."""
+    files, path = _locate(spark, location)
+    if not files.exists(path):
+        return None
+    with closing(files.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def _versions(spark: SparkSession, folder: str) -> list[Version]:
+    """List all versions, finished or not, newest first."""
+    files, pattern = _locate(spark, join_path(folder, "v[0-9]*"))
+    listing = files.globStatus(pattern) or []
+    matches = (_VERSION_NAME.fullmatch(entry.getPath().getName()) for entry in listing)
+    versions = [Version(int(m[1]), m[2], join_path(folder, m[0])) for m in matches if m]
+    return sorted(versions, key=lambda v: (v.number, v.kind == FULL, v.path), reverse=True)
+
+
+def _is_complete(spark: SparkSession, version: Version) -> bool:
+    files, marker = _locate(spark, join_path(version.path, MARKER))
+    return files.exists(marker)
+
+
 def _locate(spark: SparkSession, location: str):
     """Return the Hadoop file system that serves ``location``, and its path object."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))

@@ -10,7 +10,15 @@ from pyspark.sql.types import StructType
 from riskloom.session import map_concurrently
 from riskloom.sources.keyed_table import merge_versions
 from riskloom.sources.schemas import SCHEMAS
-from riskloom.sources.storage import BATCH, CHANGES, join_path, live_versions, publish
+from riskloom.sources.storage import (
+    BATCH,
+    CHANGES,
+    MERGED,
+    first_merged,
+    join_path,
+    live_versions,
+    publish,
+)
 
 # Parquet builds a dictionary per column as it writes. In wide tables of computed values they
 # crowd each other out of the processor's cache and save little, so they are turned off.
@@ -20,8 +28,8 @@ MAX_DOUBLE_DICTIONARIES = 50
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the current rows of the table stored under ``name``, or else ``<name>.parquet``.
 
-    A declared table is read with its schema. That saves listing file footers and widens compact
-    storage types back to those that the formulas expect. A column that the files lack is null.
+    A declared table is read with its schema, which widens compact storage types back to those that
+    the formulas expect. The case of its column names does not matter, but an absent one raises.
     """
     path = join_path(folder, name)
     return _read(spark, path, f"{path}.parquet", SCHEMAS.get(name))
@@ -54,8 +62,15 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 
 
 def append_batch(df: DataFrame, folder: str, name: str, batch_id: int) -> None:
-    """Add one batch of a stream to the append-only table ``name``; a repeat counts once."""
-    publish(df.sparkSession, join_path(folder, name), df.write.parquet, batch_id, BATCH)
+    """Add one batch of a stream to the append-only table ``name``; a repeat counts once.
+
+    Batches are merged in tiers, so the versions to read grow with the logarithm of their number.
+    """
+    spark, path, first = df.sparkSession, join_path(folder, name), first_merged(batch_id)
+    earlier = live_versions(spark, path, below=batch_id) if first < batch_id else []
+    if merged := [version.path for version in earlier if version.number >= first]:
+        df = df.union(spark.read.schema(df.schema).parquet(*merged)).hint("rebalance")
+    publish(spark, path, df.write.parquet, batch_id, MERGED if merged else BATCH)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -76,8 +91,11 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
 def _read(spark: SparkSession, folder: str, plain: str, schema: StructType | None) -> DataFrame:
     """Read the versions in ``folder`` or, if it has none, the Parquet files at ``plain``."""
     versions = live_versions(spark, folder)
-    if versions and versions[0].kind == CHANGES:
-        rows = merge_versions(spark, versions)
-        return rows.to(schema) if schema else rows
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(*([version.path for version in versions] or [plain]))
+    paths = [version.path for version in versions] or [plain]
+    is_keyed = bool(versions) and versions[0].kind == CHANGES
+    rows = merge_versions(spark, versions) if is_keyed else spark.read.parquet(*paths)
+    if schema is None or schema == rows.schema:
+        return rows
+    if absent := sorted(set(schema.names) - {name.lower() for name in rows.columns}):
+        raise ValueError(f"{paths[0]} lacks the columns {', '.join(absent)}")
+    return rows.to(schema) if is_keyed else spark.read.schema(schema).parquet(*paths)

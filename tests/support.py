@@ -1,22 +1,24 @@
 """Helpers shared by the tests: table comparison, DuckDB access and brute-force statistics."""
 
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from riskloom.sources.schemas import SCHEMAS
 
 
-def run_sql(sql: str, folder: str) -> pa.Table:
+def run_sql(sql: str, folder: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
     """Run DuckDB SQL over the tables in ``folder``."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS FROM '{Path(folder) / name}.parquet'")
         return connection.sql(sql).to_arrow_table()
 
@@ -32,6 +34,12 @@ def table_rows(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
+def write_rows(folder: Path, name: str, rows: list[dict]) -> None:
+    """Store rows of a declared table as ``<name>.parquet``."""
+    table = pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name]))
+    pq.write_table(table, folder / f"{name}.parquet")
+
+
 def assert_same_rows(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9
 ) -> None:

@@ -97,7 +97,7 @@ def test_deliveries_may_come_in_parts_out_of_order_twice_and_after_a_stop(
         patch.setattr(KeyedTable, "upsert", stop_before_the_loans)
         merge(lines.where("line_no % 2 = 1"))
     merge(lines.where("line_no % 2 = 1"))
-    store = merge(lines)
+    store = merge(lines.where("line_no % 3 = 0"))
 
     merged = run_sql(deliveries_sql.MERGED_LOANS, rough_dir)
     assert_same_rows(store.loans.read(), merged)
