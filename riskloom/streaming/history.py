@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.operators.joins import semi_join
 from riskloom.plans.history import newest_status
 from riskloom.plans.recipes import INSTALLMENT_FINAL
+from riskloom.sources.bucketed_table import BucketedTable
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.schemas import APPLICANT, LOAN
 from riskloom.sources.storage import checkpoint, join_path
@@ -16,6 +17,7 @@ from riskloom.streaming.runner import start_batches
 
 STATUS_TABLE = "loan_status"
 FEATURE_TABLE = "installment_features"
+LOAN_BUCKETS = 16
 
 
 def track_loan_status(
@@ -32,22 +34,24 @@ def track_loan_status(
 
 
 def track_installment_features(
-    payments: DataFrame, output_dir: str, interval: str | None = None
+    payments: DataFrame, output_dir: str, interval: str | None = None, buckets: int = LOAN_BUCKETS
 ) -> StreamingQuery:
     """Upsert the ten deployed repayment features of every applicant with new payments.
 
     The stream keeps the summary of each loan. A changed summary can lower an applicant's maximum,
-    so the features of those applicants are combined anew from their stored loan summaries.
+    so the features of those applicants are combined anew from their stored loan summaries. These
+    lie in ``buckets`` by applicant, and a batch reads and compacts only the buckets it touches.
     """
     spark = payments.sparkSession
-    loans = KeyedTable(spark, join_path(output_dir, "installment_loans"), [LOAN, APPLICANT])
+    loan_path = join_path(output_dir, "installment_loans")
+    loans = BucketedTable(spark, loan_path, [LOAN, APPLICANT], APPLICANT, buckets)
     features = KeyedTable(spark, join_path(output_dir, FEATURE_TABLE), [APPLICANT])
 
     def store(changed_loans: DataFrame, batch_id: int) -> None:
         changed_loans = checkpoint(changed_loans)
-        loans.upsert(changed_loans, version=batch_id)
+        stored = loans.upsert(changed_loans, batch_id)
         applicants = changed_loans.select(APPLICANT).distinct()
-        their_loans = semi_join(loans.read(), applicants, APPLICANT)
+        their_loans = loans.current(semi_join(stored, applicants, APPLICANT))
         features.upsert(INSTALLMENT_FINAL.combine(their_loans), version=batch_id)
 
     summaries = INSTALLMENT_FINAL.units(payments)

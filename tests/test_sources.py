@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.sources import storage
+from riskloom.sources.bucketed_table import BucketedTable
 from riskloom.sources.csv_files import read_csv, write_csv
 from riskloom.sources.csv_lines import infer_field_types, parse_lines
 from riskloom.sources.keyed_table import KeyedTable
@@ -44,6 +45,36 @@ def test_a_batch_written_twice_is_read_once(spark, tmp_path):
     assert sorted(row.id for row in read_table(spark, str(tmp_path), "log").collect()) == [0, 1]
 
 
+def test_appended_batches_are_merged_in_tiers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "MERGE_FACTOR", 2)
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 6):
+        append_batch(spark.range(batch_id, batch_id + 1, 1, 1), str(tmp_path), "log", batch_id)
+    assert_same_rows(read_table(spark, str(tmp_path), "log"), spark.range(7))
+    assert [v.number for v in storage.live_versions(spark, str(tmp_path / "log"))] == [6, 5, 3]
+
+
+def test_a_declared_column_may_change_case_but_not_be_absent(spark, tiny_dir, tmp_path):
+    bureau = read_table(spark, tiny_dir, "bureau")
+    write_table(bureau.toDF(*map(str.upper, bureau.columns)), str(tmp_path), "bureau")
+    assert_same_rows(read_table(spark, str(tmp_path), "bureau"), bureau)
+    write_table(bureau.withColumnRenamed("amt_credit_sum", "credit"), str(tmp_path), "bureau")
+    with pytest.raises(ValueError, match="lacks the columns amt_credit_sum"):
+        read_table(spark, str(tmp_path), "bureau")
+
+
+def test_a_batch_of_one_owner_reads_and_folds_only_its_bucket(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), ["key"], "owner", buckets=4, max_change_sets=2)
+    table.upsert(spark.range(40).selectExpr("id AS key", "id div 2 AS owner", "0L AS value"), 0)
+    for batch_id, parts in [(1, 2), (2, 1), (2, 1), (3, 2)]:
+        batch = small_table(spark, [(6, 3, batch_id)], "key long, owner long, value long")
+        stored = table.upsert(batch, batch_id)
+        folders = {Path(file).parent for file in stored.inputFiles()}
+        assert len(folders) == parts and len({folder.name for folder in folders}) == 1
+        current = table.current(stored).where("owner = 3")
+        assert sorted(current.collect()) == [(6, 3, batch_id), (7, 3, 0)]
+    assert len(list(tmp_path.glob("v*/bucket=*"))) == 4 + 4
+
+
 @pytest.mark.parametrize("max_change_sets", [2, 16])
 def test_keyed_table_applies_upserts_and_deletes_in_order(spark, tmp_path, max_change_sets):
     def rows(**values):
@@ -105,6 +136,17 @@ def test_csv_round_trip_keeps_every_text(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path / "csv"), df.schema), df, tolerance=0)
 
 
+def test_a_large_csv_file_is_split_beside_one_with_line_breaks(spark, tmp_path, request):
+    (tmp_path / "plain.csv").write_text("text\n" + '"a ""b"", c"\n' * 5_000)
+    (tmp_path / "with breaks.csv").write_text("text\n" + '"l1\nl2,l3"\n' * 5_000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.files.maxPartitionBytes"))
+    rows = read_csv(spark, str(tmp_path), StructType.fromDDL("text string"))
+    texts = rows.withColumn("task", F.spark_partition_id()).groupBy("text")
+    counts = texts.agg(F.count("*"), F.count_distinct("task"))
+    assert sorted(counts.collect()) == [('a "b", c', 5_000, 4), ("l1\nl2,l3", 5_000, 1)]
+
+
 def test_csv_columns_are_matched_by_name_and_others_inferred(spark, tmp_path: Path):
     path = tmp_path / "loans.csv"
     path.write_bytes(b"EXTRA,AMOUNT,ID\r\n3,NaN,1\r\n,2.5,2\r\n")
