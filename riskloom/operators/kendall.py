@@ -78,7 +78,10 @@ def kendall_pairs(
     stripes = Stripes(sample, len(columns), count)
     rows = spread(rows)
     between = sums_between_stripes(rows, stripes, numbered, band_cells, band_sums, SUMS)
-    within = sums_within_stripes(rows, stripes, numbered)
+    is_single = all(dtype == "float" for name, dtype in df.dtypes if name in columns)
+    # Where the edges run out, stripes outgrow a task and are taken in parts.
+    parts = max(math.ceil(total / count / stripe_rows), 1)
+    within = sums_within_stripes(rows, stripes, numbered, parts, np.float32 if is_single else float)
     return _per_pair(between.union(within), pairs).selectExpr(
         "column_a",
         "column_b",

@@ -5,8 +5,10 @@ shuffle binary blocks, one per task batch and group, rather than one record per
 """
 
 import math
+import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -86,11 +88,17 @@ def band_sums(table: np.ndarray, pair: int, is_top: bool) -> tuple[float, ...]:
     return row_count, net_pairs_of_table(table), untied_pairs(table.sum(axis=1)), untied_b
 
 
-def sums_within_stripes(rows: DataFrame, stripes: Stripes, pairs: Pairs) -> DataFrame:
+def sums_within_stripes(
+    rows: DataFrame, stripes: Stripes, pairs: Pairs, parts: int, dtype: type
+) -> DataFrame:
     """Count the pairs of rows that share a stripe which is not flat.
 
     Stripes of a pair's first column compare the second column's values. Stripes of the second
     compare the first column's stripes, which leaves out the rows that share both.
+
+    A stripe's rows are dealt into ``parts``, and a task takes one part or two. Pairs within a part
+    are then met ``parts - 1`` times beside another part, and the part's own task takes the surplus
+    off again. Rows are shuffled as ``dtype``, which must hold their values exactly.
     """
     column_count = stripes.column_count
     partners = defaultdict(list)
@@ -100,25 +108,28 @@ def sums_within_stripes(rows: DataFrame, stripes: Stripes, pairs: Pairs) -> Data
 
     def deal_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = as_matrix(batch.column(0), column_count)
-            for column in range(column_count):
+            values = as_matrix(batch.column(0), column_count).astype(dtype, copy=False)
+            own = _row_hashes(values) % parts if parts > 1 else np.zeros(len(values), int)
+            for column, other in product(range(column_count), range(parts)):
                 stripe = stripes.of(column, values[:, column])
+                tile = (stripe * parts + np.minimum(own, other)) * parts + np.maximum(own, other)
                 kept = np.flatnonzero((stripe >= 0) & ~stripes.flat(column)[stripe])
-                kept = kept[np.argsort(stripe[kept])]
-                yield _pack_blocks(stripe[kept] * column_count + column, values[kept])
+                kept = kept[np.argsort(tile[kept])]
+                yield _pack_blocks(tile[kept] * column_count + column, values[kept])
 
     def sum_stripe(key: tuple[pa.Scalar, ...], blocks: pa.Table) -> pa.Table:
-        column = key[0].as_py() % column_count
-        values = np.ascontiguousarray(_unpack_blocks(blocks, np.float64, column_count).T)
+        tile, column = divmod(key[0].as_py(), column_count)
+        weight = 2.0 - parts if tile // parts % parts == tile % parts else 1.0
+        values = np.ascontiguousarray(_unpack_blocks(blocks, dtype, column_count).T, float)
         ranks = _dense_ranks(values[column])
         sums = []
         for pair, partner, is_first in partners[column]:
             known = ~np.isnan(values[partner])
             x, y = ranks[known], values[partner][known]
             y = _dense_ranks(y) if is_first else stripes.of(partner, y)
-            untied = untied_pairs(np.bincount(x))
+            untied = weight * untied_pairs(np.bincount(x))
             untied_a, untied_b = (untied, 0.0) if is_first else (0.0, untied)
-            sums.append((pair, 0.0, net_pairs_of_rows(x, y), untied_a, untied_b))
+            sums.append((pair, 0.0, weight * net_pairs_of_rows(x, y), untied_a, untied_b))
         return pa.Table.from_batches([_sums_batch(sums, SUMS)])
 
     blocks = rows.mapInArrow(deal_rows, _BLOCKS)
@@ -138,6 +149,10 @@ def _joined(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
         yield np.hstack(held)
 
 
+def _row_hashes(values: np.ndarray) -> np.ndarray:
+    return np.fromiter(map(zlib.crc32, values), np.int64, len(values))
+
+
 def _dense_ranks(values: np.ndarray) -> np.ndarray:
     return np.unique(values, return_inverse=True)[1]
 

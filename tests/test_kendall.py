@@ -50,6 +50,21 @@ def assert_matches(result, table, column="tau", tolerance=1e-12):
     np.testing.assert_allclose(result[column], expected, rtol=0, atol=tolerance)
 
 
+@pytest.mark.parametrize("dtype", ["float64", "float32"])
+def test_stripes_that_outgrow_a_task_are_taken_in_parts(spark, awkward, monkeypatch, dtype):
+    def bounded_count(x, y):
+        if len(x) > 330:
+            raise MemoryError(f"{len(x)} rows in one task")
+        return net_pairs_of_rows(x, y)
+
+    table = awkward[["base", "gappy", "noisy", "reversed"]].astype(dtype)
+    monkeypatch.setattr(kendall, "MAX_EDGES", 3 * table.shape[1])
+    monkeypatch.setattr("riskloom.operators.kendall_sums.net_pairs_of_rows", bounded_count)
+    pairs = list(combinations(table.columns, 2))
+    result = kendall.kendall_pairs(as_spark(spark, table), pairs, stripe_rows=120)
+    assert_matches(to_pandas(result), table)
+
+
 @given(st.lists(st.tuples(st.integers(0, 9), st.integers(0, 20)), min_size=1, max_size=40))
 def test_pairs_within_a_block_are_counted_exactly(points):
     x, y = np.array(points).T
