@@ -2,16 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.naming import indicator_names, require_unique
 from riskloom.functions.sql import literal, quote
 from riskloom.operators.columns import with_expressions
+from riskloom.operators.ordering import running_totals
 from riskloom.operators.reshape import cells, melt
 from riskloom.sources.tables import collect_bounded, small_table
 
-# Every level becomes a column, so a vocabulary has to be small.
+# The most levels that can each become a column.
 MAX_LEVELS = 10_000
 
 Vocabulary = Mapping[str, Sequence[str]]
@@ -56,22 +57,22 @@ def one_hot(df: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_expressions(df, dict(indicators)).drop(*vocabulary)
 
 
-def level_shares(df: DataFrame, key: str, vocabulary: Vocabulary) -> DataFrame:
-    """Count each known level per key, with its share of all the key's rows.
+def level_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Return what ``vocabulary_table`` does for any number of levels, without collecting them."""
+    levels = melt(df, columns, value="level_value", dtype="string").dropna().distinct()
+    levels = levels.withColumn("levels", F.lit(1))
+    counted = running_totals(levels, ["column_name"], {"level_value": "asc"}, ["levels"])
+    return counted.selectExpr("column_name", "level_value", "int(running_levels - 1) level_index")
 
-    Nulls and unknown values are counted as one rest, so a key has at most one row per level when
-    the shares are computed, however many rows it owns.
+
+def level_shares(df: DataFrame, key: str, columns: Sequence[str], levels: DataFrame) -> DataFrame:
+    """Count each level of a ``level_table`` per key, with its share of all the key's rows.
+
+    Rows are counted before they are joined, so a key sends one row per level that it has.
     """
-    if sum(map(len, vocabulary.values())) > MAX_LEVELS:
-        raise ValueError(f"more than {MAX_LEVELS} levels")
-    levels = F.broadcast(vocabulary_table(df.sparkSession, vocabulary))
-    known_value = F.when(F.isnotnull("level_index"), F.col("level_value")).alias("level_value")
-    counts = (
-        melt(df, list(vocabulary), [key], value="level_value", dtype="string")
-        .join(levels, ["column_name", "level_value"], "left")
-        .groupBy(key, "column_name", known_value, "level_index")
-        .agg(F.count("*").alias("level_count"))
+    values = melt(df, columns, [key], value="level_value", dtype="string")
+    counts = values.groupBy(*values.columns).agg(F.count("*").alias("level_count"))
+    shares = counts.join(df.groupBy(key).count(), key).join(levels, ["column_name", "level_value"])
+    return shares.selectExpr(
+        *map(quote, values.columns), "level_index", "level_count", "level_count / count level_share"
     )
-    rows = F.sum("level_count").over(Window.partitionBy(key, "column_name"))
-    shares = counts.withColumn("level_share", F.col("level_count") / rows)
-    return shares.where(F.isnotnull("level_index"))

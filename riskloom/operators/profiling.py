@@ -99,6 +99,13 @@ def value_frequencies(df: DataFrame, columns: Sequence[str], dtype: str = "strin
     )
 
 
+def top_value_share(df: DataFrame) -> DataFrame:
+    """Give the percentage of each column's known rows that hold its most frequent value."""
+    counts = _value_counts(df, df.columns, "string").where("value IS NOT NULL")
+    share = F.expr("100 * max(copies) / sum(copies) AS top_value_percent")
+    return name_columns(counts.groupBy("position").agg(share), df.columns, zero=[])
+
+
 def category_entropy(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Measure how much each column varies, in nats and relative to its number of levels.
 

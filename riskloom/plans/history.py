@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.categories import (
-    learn_vocabulary,
+    MAX_LEVELS,
     level_shares,
+    level_table,
     one_hot,
-    vocabulary_table,
+    read_vocabulary,
 )
 from riskloom.operators.reshape import melt, stack
 from riskloom.operators.rollup import Recipe, latest_per_key
 from riskloom.plans import recipes
 from riskloom.sources.schemas import APPLICANT, LOAN
 from riskloom.sources.storage import work_folder
-from riskloom.sources.tables import read_table, read_tables, write_table, write_tables
+from riskloom.sources.tables import read_table, read_tables, write_table
 
 
 def newest_status(snapshots: DataFrame) -> DataFrame:
@@ -38,16 +39,19 @@ def category_rollup(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Count each applicant's earlier applications per level of four categories.
 
     The levels are learned from the data and stored, as are the indicators of every application.
+    Where there are too many levels for a column each, only the indicators that are 1 are listed.
     """
     columns = list(recipes.PREVIOUS_LEVELS)
     previous = read_table(spark, data_dir, "previous_application").select(LOAN, APPLICANT, *columns)
-    vocabulary = learn_vocabulary(previous, columns)
-    outputs = {
-        "category_levels": vocabulary_table(spark, vocabulary),
-        "category_indicators": one_hot(previous, vocabulary),
-    }
-    write_tables(outputs, work_folder(spark, output_dir))
-    return level_shares(previous, APPLICANT, vocabulary)
+    output_dir = work_folder(spark, output_dir)
+    levels = write_table(level_table(previous, columns), output_dir, "category_levels")
+    if levels.count() <= MAX_LEVELS:
+        write_table(one_hot(previous, read_vocabulary(levels)), output_dir, "category_indicators")
+    else:
+        values = melt(previous, columns, [LOAN, APPLICANT], value="level_value", dtype="string")
+        ones = values.join(levels, ["column_name", "level_value"]).drop("level_value")
+        write_table(ones, output_dir, "sparse_category_indicators")
+    return level_shares(previous, APPLICANT, columns, levels)
 
 
 def card_features_wide(

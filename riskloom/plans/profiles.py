@@ -30,9 +30,9 @@ CLASS_BINS = 10
 GAP_KINDS = ("amount", "days")
 LARGEST_AMOUNTS = 20
 
-# A column is not worth keeping beyond these. The entropy is that of a flag set once in 320 rows.
+# A column is not worth keeping beyond these. The second is a share of the known rows.
 MAX_MISSING_PERCENT = 99
-MIN_NORMALIZED_ENTROPY = 0.03
+MAX_TOP_VALUE_PERCENT = 99.7
 
 # The tables with one row per application or loan, and those with one per month or payment.
 ENTITY_TABLES = ("applications", "previous_application", "bureau")
@@ -127,12 +127,13 @@ def category_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
 def columns_to_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the columns that are almost always missing or whose values hardly vary, and why."""
     gaps = _per_table(spark, data_dir, ENTITY_TABLES, profiling.missing_report)
-    report = gaps.join(category_entropy(spark, data_dir), ["table_name", "column_name"], "left")
+    tops = _per_table(spark, data_dir, ENTITY_TABLES, profiling.top_value_share)
+    report = gaps.join(tops, ["table_name", "column_name"], "left")
     reason = F.when(F.col("missing_percent") > MAX_MISSING_PERCENT, "mostly_missing").when(
-        F.col("normalized_entropy") < MIN_NORMALIZED_ENTROPY, "nearly_constant"
+        F.col("top_value_percent") > MAX_TOP_VALUE_PERCENT, "nearly_constant"
     )
     return report.select(
-        "table_name", "column_name", reason.alias("reason"), "missing_percent", "normalized_entropy"
+        "table_name", "column_name", reason.alias("reason"), "missing_percent", "top_value_percent"
     ).where(F.isnotnull("reason"))
 
 

@@ -124,13 +124,22 @@ CATEGORY_ENTROPY = union_all(
     and (dtype == "string" or column.startswith(("flag_", "nflag_")))
 )
 
+_TOP_VALUE_SHARES = union_all(
+    f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name,
+        100 * max(copies) / sum(copies) AS top_value_percent
+    FROM (SELECT count(*) AS copies FROM {table} WHERE {column} IS NOT NULL GROUP BY {column})
+    """
+    for table, column, _ in SOURCE_COLUMNS
+    if table in ("applications", "previous_application", "bureau")
+)
+
 COLUMNS_TO_DROP = f"""
 SELECT table_name, column_name,
     CASE WHEN missing_percent > 99 THEN 'mostly_missing' ELSE 'nearly_constant' END AS reason,
-    missing_percent, normalized_entropy
-FROM ({MISSING_REPORT}) LEFT JOIN ({CATEGORY_ENTROPY}) USING (table_name, column_name)
-WHERE table_name IN ('applications', 'previous_application', 'bureau')
-    AND (missing_percent > 99 OR normalized_entropy < 0.03)
+    missing_percent, top_value_percent
+FROM ({MISSING_REPORT}) JOIN ({_TOP_VALUE_SHARES}) USING (table_name, column_name)
+WHERE missing_percent > 99 OR top_value_percent > 99.7
 """
 
 SNAPSHOTS_WITHOUT_TERM = "SELECT * FROM pos_cash_balance WHERE cnt_instalment IS NULL"
