@@ -7,9 +7,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.ml.sample_fits import SAMPLE_ROWS
 from riskloom.ml.tuning import TRIALS, Search
+from riskloom.operators.columns import lower_case
 from riskloom.operators.evaluation import DECISION_THRESHOLD
-from riskloom.plans import associations, exploration, forms, profiles, scoring
+from riskloom.plans import associations, exploration, forms, history_levels, profiles, scoring
 from riskloom.plans.deliveries import BureauStore
 from riskloom.plans.feature_tables import build_feature_table
 from riskloom.plans.final_model import run_final_model
@@ -17,7 +19,7 @@ from riskloom.plans.ingest import history_coverage, ingest_sources, read_sources
 from riskloom.plans.model import DefaultModel
 from riskloom.plans.recipes import FEATURE_SETS
 from riskloom.plans.roles import SEED
-from riskloom.plans.selection import history_uplift, run_selection
+from riskloom.plans.selection import history_uplift, run_selection, selected_inputs
 from riskloom.plans.training import Experiment, as_split, cross_validate_model
 from riskloom.session import start_session
 from riskloom.sources.csv_files import read_csv
@@ -60,18 +62,22 @@ _HELP = {
     "application_dir": "folder for the train and test tables",
     "applications": "an application table, as Parquet or as a path ending in .csv",
     "arrivals": "folder in which Parquet files arrive",
+    "buckets": "how many buckets the stored loans are dealt into, fixed by the first batch",
     "data_dir": "folder that holds the applications and the six history tables",
     "feature_set": "which history features to add",
     "form_requests": "Parquet table of raw loan forms",
     "history_dir": "folder of the history tables",
     "interval": "keep running, with a batch this often, such as '30 seconds'",
+    "levels_dir": "folder of the category levels that the wide features count",
     "lines": "Parquet table of delivered CSV lines",
     "model_dir": "folder of the model and its reports",
     "name": "the report to write",
     "output_dir": "folder for the results",
     "sample_dir": "folder for the seven sample tables",
+    "sample_rows": "the most labelled rows that one fit of a search sees",
     "seed": "seed of all random draws",
-    "single_line": "no text holds a line break, so large files can be split",
+    "selection_dir": "folder written by select-features; the model then uses just its inputs",
+    "single_line": "no text holds a line break, which saves the pass that looks for them",
     "source_dir": "folder that holds <table>.csv for the seven sources",
     "table": "the history table to explore",
     "test": "labelled applications to hold out",
@@ -91,7 +97,7 @@ def ingest(
     single_line: bool = False,
 ) -> None:
     """Turn seven CSV sources into compact train, test, history and sample tables."""
-    sources = read_sources(spark, source_dir, multiline=not single_line)
+    sources = read_sources(spark, source_dir, single_line)
     ingest_sources(sources, application_dir, history_dir, sample_dir, seed).show(truncate=False)
 
 
@@ -118,16 +124,36 @@ def features(
     history_dir: str,
     output_dir: str,
     feature_set: str = "final",
+    levels_dir: str = "",
 ) -> None:
     """Write any application table together with its history features."""
-    build_feature_table(_applications(spark, applications), history_dir, output_dir, feature_set)
+    rows = _applications(spark, applications)
+    if not levels_dir:
+        build_feature_table(rows, history_dir, output_dir, feature_set)
+    elif feature_set == "wide":
+        levels = history_levels.load_levels(spark, levels_dir)
+        table = history_levels.with_wide_history(rows, history_dir, levels)
+        write_table(table, output_dir, "feature_table_wide")
+    else:
+        raise ValueError("only the wide features count category levels")
+
+
+def learn_levels(spark: SparkSession, train: str, history_dir: str, levels_dir: str) -> None:
+    """Learn and save the category levels of the labelled applicants' history."""
+    history_levels.learn_levels(_applications(spark, train), history_dir, levels_dir)
 
 
 def select_features(
-    spark: SparkSession, train: str, history_dir: str, model_dir: str, seed: int = SEED
+    spark: SparkSession,
+    train: str,
+    history_dir: str,
+    model_dir: str,
+    seed: int = SEED,
+    sample_rows: int = SAMPLE_ROWS,
 ) -> None:
     """Compare learners and encodings, eliminate weak features and save the resulting model."""
-    run_selection(_applications(spark, train), history_dir, model_dir, seed)
+    rows = _applications(spark, train)
+    run_selection(rows, history_dir, model_dir, seed, sample_rows=sample_rows)
     read_table(spark, model_dir, "leaderboard").orderBy("model_rank").show()
 
 
@@ -146,10 +172,14 @@ def final_model(
     model_dir: str,
     seed: int = SEED,
     trials: int = TRIALS,
+    sample_rows: int = SAMPLE_ROWS,
+    selection_dir: str = "",
 ) -> None:
     """Tune and save the default classifier, then evaluate, explain and price the hold-out."""
     applications = as_split(_applications(spark, train), _applications(spark, test))
-    run_final_model(applications, history_dir, model_dir, seed, Search(trials=trials))
+    inputs = selected_inputs(spark, selection_dir) if selection_dir else None
+    search = Search(trials=trials, sample_rows=sample_rows)
+    run_final_model(applications, history_dir, model_dir, seed, search, inputs)
     read_table(spark, model_dir, "roc_auc").show(truncate=False)
 
 
@@ -190,11 +220,15 @@ def merge_bureau(spark: SparkSession, lines: str, history_dir: str) -> None:
 
 
 def stream_payments(
-    spark: SparkSession, arrivals: str, output_dir: str, interval: str = ""
+    spark: SparkSession,
+    arrivals: str,
+    output_dir: str,
+    interval: str = "",
+    buckets: int = history.LOAN_BUCKETS,
 ) -> None:
     """Keep the repayment features current from a folder of arriving payments."""
     payments = read_arrivals(spark, arrivals, "installments_payments")
-    history.track_installment_features(payments, output_dir, interval).awaitTermination()
+    history.track_installment_features(payments, output_dir, interval, buckets).awaitTermination()
 
 
 def stream_snapshots(
@@ -236,6 +270,7 @@ JOBS = (
     explore,
     report,
     features,
+    learn_levels,
     select_features,
     train_model,
     final_model,
@@ -281,5 +316,6 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., None]) ->
 
 def _applications(spark: SparkSession, path: str) -> DataFrame:
     """Read applications, labelled or not, from CSV or Parquet with all the columns they have."""
-    is_csv = path.rstrip("/").endswith(".csv")
-    return read_csv(spark, path, NEW_APPLICATIONS) if is_csv else read_path(spark, path)
+    if path.rstrip("/").endswith(".csv"):
+        return read_csv(spark, path, NEW_APPLICATIONS)
+    return lower_case(read_path(spark, path))

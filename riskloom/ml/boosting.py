@@ -113,7 +113,8 @@ class Sample(NamedTuple):
             left = 2 * (splits.cumsum() - 1)
             child = first + np.where(splits, count + left, np.arange(count))
             margin = pull / np.maximum(weight, 1e-300)
-            levels.append((inputs, np.where(splits, codes, BINS - 1), child, margin, gains * splits))
+            codes[~splits], gains[~splits] = BINS - 1, 0
+            levels.append((inputs, codes, child, margin, gains))
             rows, nodes = rows[splits[nodes]], nodes[splits[nodes]]
             nodes = left[nodes] + (self.codes[rows, inputs[nodes]] > codes[nodes])
             first, count = first + count, 2 * int(splits.sum())

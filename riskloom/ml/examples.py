@@ -24,6 +24,9 @@ LARGEST_INPUT = 1e38
 
 # Input values per training task: worth starting a task for, and the most it should hold.
 SMALL_TASK_VALUES, LARGE_TASK_VALUES = 500_000, 32_000_000
+# Small tables are spread over at most this many tasks. The trees' random draws follow the layout,
+# so it must depend on the data alone and never on the size of the cluster.
+SMALL_TABLE_TASKS = 8
 
 
 class InputAssemblerModel(Model, ColumnsStage):
@@ -43,13 +46,16 @@ class InputAssemblerModel(Model, ColumnsStage):
 
 
 class InputAssembler(Estimator, Stage):
-    """Takes every numeric column as an input, except ``skipCols`` and names starting with ``_``."""
+    """Takes the numeric columns as inputs, except ``skipCols`` and names starting with ``_``."""
 
     skipCols = param("skipCols", "numeric columns that are not inputs, such as key and label")
+    keepCols = param("keepCols", "the only columns that may be inputs, or None for all")
+    DEFAULTS = {"keepCols": None}
 
     def _fit(self, dataset: DataFrame) -> InputAssemblerModel:
         inputs = column_names(dataset, "numeric", skip_prefix="_", skip=self["skipCols"])
-        return InputAssemblerModel(inputCols=inputs)
+        allowed = set(self["keepCols"] or inputs)
+        return InputAssemblerModel(inputCols=[name for name in inputs if name in allowed])
 
 
 class Examples(NamedTuple):
@@ -103,7 +109,6 @@ def _training_set(vectors: DataFrame, key: str) -> DataFrame:
     if not counts:
         raise ValueError("there are no rows to train on")
     values = sum(counts.values()) * len(vectors.first()[FEATURES])
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(values / SMALL_TASK_VALUES, cores), values / LARGE_TASK_VALUES)
+    tasks = max(min(values / SMALL_TASK_VALUES, SMALL_TABLE_TASKS), values / LARGE_TASK_VALUES)
     weighted = with_class_weights(vectors, EXAMPLE_LABEL, counts).drop("ratio_weight")
     return checkpoint(weighted.repartition(math.ceil(tasks), key).sortWithinPartitions(key))

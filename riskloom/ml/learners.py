@@ -27,11 +27,6 @@ class BoostingSettings:
     row_fraction: float = 1.0
     column_fraction: float = 0.3
 
-    @property
-    def passes(self) -> int:
-        """How often training reads its rows at most: once per level of each tree."""
-        return self.max_depth * self.tree_count
-
 
 def boosted_trees(settings: BoostingSettings, seed: int) -> GBTClassifier:
     """Return gradient-boosted trees in which both classes carry the same total weight."""

@@ -80,11 +80,14 @@ class PrincipalComponents(Estimator, ColumnsStage):
 
     outputPrefix = param("outputPrefix", "the start of the score columns' names")
     varianceShare = param("varianceShare", "the share of the variance to exceed")
-    DEFAULTS = {"outputPrefix": "pca", "varianceShare": 0.9}
+    isCentred = param("isCentred", "whether the columns are known to have the mean 0")
+    DEFAULTS = {"outputPrefix": "pca", "varianceShare": 0.9, "isCentred": False}
 
     def _fit(self, dataset: DataFrame) -> PrincipalComponentsModel:
         columns = self["inputCols"]
-        centres = [column.centre or 0.0 for column in _moments(dataset, columns)]
+        centres = [0.0] * len(columns)
+        if not self["isCentred"]:
+            centres = [column.centre or 0.0 for column in _moments(dataset, columns)]
         variances, axes = np.linalg.eigh(_scatter_matrix(dataset, columns, centres))
         loadings, ratios = [], []
         for variance, axis in zip(variances[::-1], axes.T[::-1]):

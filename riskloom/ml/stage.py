@@ -8,7 +8,9 @@ from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, MLWritable, MLWriter
 from pyspark.sql import SparkSession
 
-from riskloom.sources.storage import join_path, newest_version, publish, write_text
+from riskloom.sources.storage import join_path, newest_version, publish, read_text, write_text
+
+_ORIGIN = "origin.json"
 
 
 def param(name: str, doc: str) -> Param:
@@ -59,9 +61,24 @@ class ColumnsStage(Stage):
     inputCols = param("inputCols", "the columns to work on")
 
 
-def save_model(model: Transformer, folder: str) -> str:
-    """Store a fitted stage or pipeline as the newest version in ``folder``; return its path."""
-    return publish(SparkSession.active(), folder, model.save).path
+def save_model(model: Transformer, folder: str, origin: str = "") -> str:
+    """Store a fitted stage or pipeline as the newest version in ``folder``; return its path.
+
+    ``origin`` says what it was fitted from, for ``has_model_from``.
+    """
+    spark = SparkSession.active()
+
+    def write(path: str) -> None:
+        model.save(path)
+        write_text(spark, join_path(path, _ORIGIN), origin)
+
+    return publish(spark, folder, write).path
+
+
+def has_model_from(spark: SparkSession, folder: str, origin: str) -> bool:
+    """Tell whether the newest model in ``folder`` was saved with this origin."""
+    version = newest_version(spark, folder)
+    return version is not None and read_text(spark, join_path(version.path, _ORIGIN)) == origin
 
 
 def model_path(spark: SparkSession, folder: str) -> str:

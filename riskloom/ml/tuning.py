@@ -1,8 +1,7 @@
-"""Sequential Bayesian search over boosting settings, in which every trial is a Spark fit.
+"""Sequential Bayesian search over boosting settings.
 
-A Gaussian process over the finished trials picks the next one by expected improvement per unit of
-cost (Snoek, Larochelle and Adams, 2012). The cost is the number of passes over the training rows.
-It varies twenty-fold within the search space, so large models are tried once they promise more.
+The first trials are drawn uniformly. After them a Gaussian process over the finished trials picks
+each next one by its expected improvement (Snoek, Larochelle and Adams, 2012).
 """
 
 import json
@@ -17,15 +16,15 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 from riskloom.ml.learners import BoostingSettings
+from riskloom.ml.sample_fits import SAMPLE_ROWS
 from riskloom.session import map_concurrently
 from riskloom.sources.storage import complete_versions, join_path, publish, write_text
 
 Evaluate = Callable[[BoostingSettings], float | None]
 
 TRIALS = 30
-RANDOM_TRIALS = 5
-# A random trial is the cheapest of this many draws; a guided one the best of that many.
-DRAWS_PER_RANDOM_TRIAL = 4
+RANDOM_TRIALS = 10
+# A guided trial is the most promising of this many draws.
 DRAWS_PER_GUIDED_TRIAL = 4_000
 # Scores are taken to vary smoothly over this share of each range, with this share of noise.
 LENGTH_SCALE, NOISE = 0.6, 0.05
@@ -67,34 +66,30 @@ class Trial(NamedTuple):
 
 
 class Search(NamedTuple):
-    """Where to search and for how long."""
+    """Where to search, for how long, and on how many labelled rows at most a trial is fitted."""
 
     space: Mapping[str, Range] = SEARCH_SPACE
     trials: int = TRIALS
     random_trials: int = RANDOM_TRIALS
+    sample_rows: int = SAMPLE_ROWS
 
     def run(self, evaluate: Evaluate, seed: int) -> list[Trial]:
         """Maximise ``evaluate``: random trials side by side, then guided ones one by one."""
         random = np.random.default_rng(seed)
 
-        def draw(count: int) -> tuple[np.ndarray, np.ndarray]:
-            points = random.random((count, len(self.space)))
-            return points, np.array([self._settings(point).passes for point in points])
-
         def attempt(point: np.ndarray) -> Trial:
             settings = self._settings(point)
             trial = Trial(settings, evaluate(settings))
             log.info("finished %s", trial)
             return trial
 
-        first_draws = (draw(DRAWS_PER_RANDOM_TRIAL) for _ in range(self.random_trials))
-        tried = [points[costs.argmin()] for points, costs in first_draws][: self.trials]
+        tried = list(random.random((self.random_trials, len(self.space))))[: self.trials]
         trials = map_concurrently(attempt, tried)
         while len(trials) < self.trials:
-            points, costs = draw(DRAWS_PER_GUIDED_TRIAL)
+            points = random.random((DRAWS_PER_GUIDED_TRIAL, len(self.space)))
             scores = np.array([trial.score or 0.0 for trial in trials])
             promise = _expected_improvement(np.array(tried), scores, points)
-            tried.append(points[(promise / costs).argmax()])
+            tried.append(points[promise.argmax()])
             trials.append(attempt(tried[-1]))
         return trials
 

@@ -63,9 +63,14 @@ def score_models(cases: Sequence[tuple[Transformer, DataFrame]]) -> list[Score]:
         position: with_probability(model, vectors, "value").select("value", EXAMPLE_LABEL)
         for position, (model, vectors) in enumerate(cases)
     }
-    sums = rank_sums(stack(predictions, "position"), EXAMPLE_LABEL).collect()
+    return score_predictions(stack(predictions, "position"), len(cases))
+
+
+def score_predictions(predictions: DataFrame, count: int) -> list[Score]:
+    """Score the labelled ``value`` rows of each ``position`` below ``count``."""
+    sums = rank_sums(predictions, EXAMPLE_LABEL).collect()
     scores = {row.position: Score(row.positives + row.negatives, row.auc) for row in sums}
-    return [scores.get(position, Score()) for position in predictions]
+    return [scores.get(position, Score()) for position in range(count)]
 
 
 def mean_auc(scores: Iterable[Score]) -> float | None:

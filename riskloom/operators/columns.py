@@ -44,6 +44,11 @@ def category_names(df: DataFrame, flag_prefix: str | tuple[str, ...] = ()) -> li
     return [name for name in df.columns if name in texts or name.startswith(flag_prefix)]
 
 
+def lower_case(df: DataFrame) -> DataFrame:
+    """Spell all column names in lower case, as the rules and recipes do."""
+    return df.toDF(*(name.lower() for name in df.columns))
+
+
 def require_columns(df: DataFrame, columns: Iterable[str]) -> None:
     """Raise unless ``df`` has all the columns."""
     if unknown := sorted(set(columns) - set(df.columns)):

@@ -6,8 +6,8 @@ many there are, a recipe scans its table once, and Spark combines rows before ev
 an entity that owns much of the table sends one partial row per task and group.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -116,6 +116,11 @@ class Recipe:
         """The output columns besides the key. They never depend on the data."""
         return [feature_name(self.prefix, name) for name in self.features]
 
+    def only(self, names: Collection[str]) -> "Recipe":
+        """Keep just the named features. Spark then drops the aggregates that none of them needs."""
+        named = zip(self.feature_names, self.features.items())
+        return replace(self, features=dict(entry for name, entry in named if name in names))
+
     def __call__(self, history: DataFrame) -> DataFrame:
         """Compute the features of every key that has history."""
         return self.combine(self.units(history))

@@ -1,5 +1,7 @@
 """Applications joined with the features of their history."""
 
+from collections.abc import Collection
+
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,23 +10,27 @@ from riskloom.operators.columns import column_names
 from riskloom.operators.joins import Lookup, align_features, attach_features
 from riskloom.operators.reshape import melt, spread
 from riskloom.plans import rules
-from riskloom.plans.recipes import BUREAU_FINAL, FEATURE_SETS, PREVIOUS_FINAL, feature_names
+from riskloom.plans.recipes import BUREAU_FINAL, PREVIOUS_FINAL, feature_names, recipes_for
 from riskloom.sources.schemas import APPLICANT, APPLICANT_HISTORY_TABLES, LABEL
 from riskloom.sources.storage import require_separate, work_folder
 from riskloom.sources.tables import read_table, read_tables, write_table, write_tables
 
 
 def feature_blocks(
-    spark: SparkSession, history_dir: str, feature_set: str, batch: DataFrame | None = None
+    spark: SparkSession,
+    history_dir: str,
+    feature_set: str,
+    batch: DataFrame | None = None,
+    features: Collection[str] | None = None,
 ) -> list[DataFrame]:
-    """Roll each history table up to one row per applicant.
+    """Roll the history up to one row per applicant: the whole set, or only its ``features``.
 
     If the applicants of ``batch`` are few enough to broadcast, other people's history is dropped
     as it is read. Otherwise all history is rolled up, which is cheaper than shuffling raw rows.
     """
     wanted = Lookup(batch.select(APPLICANT), APPLICANT) if batch is not None else None
     blocks = []
-    for recipe in FEATURE_SETS[feature_set]:
+    for recipe in recipes_for(feature_set, features):
         history = read_table(spark, history_dir, recipe.table)
         if wanted and wanted.is_small:
             history = wanted.keep_matching(history)
@@ -33,14 +39,18 @@ def feature_blocks(
 
 
 def with_history(
-    applications: DataFrame, history_dir: str, feature_set: str = "final", is_batch: bool = False
+    applications: DataFrame,
+    history_dir: str,
+    feature_set: str = "final",
+    is_batch: bool = False,
+    features: Collection[str] | None = None,
 ) -> DataFrame:
     """Add the history features to any application table, labelled or not; they are 0 if absent.
 
     Set ``is_batch`` when the applications cover only a small part of the stored history.
     """
     batch = applications if is_batch else None
-    blocks = feature_blocks(applications.sparkSession, history_dir, feature_set, batch)
+    blocks = feature_blocks(applications.sparkSession, history_dir, feature_set, batch, features)
     return attach_features(applications, blocks, APPLICANT)
 
 
@@ -49,17 +59,24 @@ class HistoryJoiner(Transformer, Stage):
 
     historyDir = param("historyDir", "folder that holds the history tables")
     featureSet = param("featureSet", "name of the set of history features to add")
+    features = param("features", "the only features of that set to add, or None for all")
+    DEFAULTS = {"features": None}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return with_history(dataset, self["historyDir"], self["featureSet"], is_batch=True)
+        folder, feature_set = self["historyDir"], self["featureSet"]
+        return with_history(dataset, folder, feature_set, is_batch=True, features=self["features"])
 
 
 def build_feature_table(
-    applications: DataFrame, history_dir: str, output_dir: str, feature_set: str = "final"
+    applications: DataFrame,
+    history_dir: str,
+    output_dir: str,
+    feature_set: str = "final",
+    features: Collection[str] | None = None,
 ) -> DataFrame:
     """Write the applications with their history features, for training and scoring to reuse."""
-    features = with_history(spread(applications), history_dir, feature_set)
-    return write_table(features, output_dir, f"feature_table_{feature_set}")
+    table = with_history(spread(applications), history_dir, feature_set, features=features)
+    return write_table(table, output_dir, f"feature_table_{feature_set}")
 
 
 def feature_table_final(

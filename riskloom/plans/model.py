@@ -31,12 +31,16 @@ class DefaultModel:
 
     @classmethod
     def save(
-        cls, folder: str, feature_set: str, preprocessing: PipelineModel, classifier: Transformer
+        cls,
+        folder: str,
+        history: HistoryJoiner,
+        preprocessing: PipelineModel,
+        classifier: Transformer,
+        origin: str = "",
     ) -> "DefaultModel":
         """Store the fitted parts together as the newest model in ``folder``."""
-        stages = [HistoryJoiner(featureSet=feature_set), *preprocessing.stages, classifier]
-        pipeline = PipelineModel(stages)
-        return cls(pipeline, save_model(pipeline, folder))
+        pipeline = PipelineModel([history, *preprocessing.stages, classifier])
+        return cls(pipeline, save_model(pipeline, folder, origin))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "DefaultModel":

@@ -69,7 +69,7 @@ def housing_stages(filled: Sequence[str] = HOUSING) -> list[Estimator]:
     return [
         NumericImputer(inputCols=filled),
         Standardizer(inputCols=HOUSING),
-        PrincipalComponents(inputCols=HOUSING, outputPrefix="pca_housing"),
+        PrincipalComponents(inputCols=HOUSING, outputPrefix="pca_housing", isCentred=True),
     ]
 
 
@@ -88,19 +88,28 @@ def preprocessor(
     cross_fit: bool = False,
     seed: int = SEED,
     numeric: PipelineModel | None = None,
+    inputs: Sequence[str] | None = None,
 ) -> Preprocessor:
     """Return the whole preprocessing, for applications that already carry their history.
 
     ``numeric`` holds ``numeric_stages`` that have already been fitted on the same training rows.
+    ``inputs`` restricts the model's inputs to those names.
     """
     stages = [
         *(numeric.stages if numeric else numeric_stages()),
         *category_stages(encoding, CODE_FOLD if cross_fit else None),
-        InputAssembler(skipCols=[APPLICANT, LABEL]),
+        InputAssembler(skipCols=[APPLICANT, LABEL], keepCols=inputs),
     ]
     return Preprocessor(Pipeline(stages=stages), APPLICANT, LABEL, seed, cross_fit)
 
 
+def history_behind(inputs: Sequence[str] | None) -> list[str] | None:
+    """Name the features that model inputs may be computed from; ``None`` stands for all."""
+    if inputs is None:
+        return None
+    return [*inputs, *(rules.CREDIT_HELD if "ratio_total_credit_income" in inputs else ())]
+
+
 def impute_median(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill the numeric and housing columns with exact training medians; one row per value."""
     output_dir, columns = work_folder(spark, output_dir), NUMERIC + HOUSING

@@ -4,7 +4,7 @@ Every table has three: the *wide* candidates for feature selection, the *final*
 deployed model uses, and a middle-sized *exploratory* set for correlation studies.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -40,7 +40,8 @@ def day_windows(column: str) -> dict[str, str | None]:
     }
 
 
-# The stored vocabularies. They fix the feature columns; any other value matches no level.
+# The default vocabularies. They fix the feature columns; any other value matches no level.
+# ``history_levels`` learns them from the data instead.
 CARD_STATUSES = ("active", "repaid", "signed", "approved", "called_in", "offer_sent", "declined")
 POS_STATUSES = (
     "active",
@@ -158,12 +159,17 @@ CARD_FINAL = Recipe(
 # Earlier applications
 
 
+def previous_level(column: str) -> str:
+    """Spell a category of earlier applications as a level, without its colons."""
+    return as_level(f"replace({column}, ':', '')")
+
+
 def previous_recipe(spec: Spec, levels: Mapping[str, Sequence[str]]) -> Recipe:
     """Aggregate the cleaned earlier applications, and count them per level of each category."""
 
     def prepare(previous: DataFrame) -> DataFrame:
         measured = rules.add_previous_measures(rules.clean_previous_rows(previous))
-        spelled = {f"pre_{name}": as_level(f"replace({name}, ':', '')") for name in levels}
+        spelled = {f"pre_{name}": previous_level(name) for name in levels}
         return with_expressions(measured, spelled)
 
     features = aggregates(spec)
@@ -415,6 +421,13 @@ FEATURE_SETS = {
 }
 
 
+def recipes_for(feature_set: str, features: Collection[str] | None = None) -> list[Recipe]:
+    """Return a set's recipes, or just the parts of them that compute the given ``features``."""
+    recipes = FEATURE_SETS[feature_set]
+    needed = (recipe if features is None else recipe.only(features) for recipe in recipes)
+    return [recipe for recipe in needed if recipe.features]
+
+
 def feature_names(feature_set: str) -> list[str]:
     """List the history features of one of the ``FEATURE_SETS``."""
     return [name for recipe in FEATURE_SETS[feature_set] for name in recipe.feature_names]

@@ -1,5 +1,6 @@
 """Train, cross-validate and tune the default classifier on the deployed features."""
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
@@ -8,21 +9,18 @@ from pyspark.sql import functions as F
 
 from riskloom.ml.examples import Examples
 from riskloom.ml.learners import BoostingSettings, boosted_trees
+from riskloom.ml.sample_fits import SampledFolds
 from riskloom.ml.tuning import Search, Trial, best_trial, remembered
-from riskloom.ml.validation import (
-    FoldScore,
-    cross_validate,
-    mean_auc,
-    prepare_folds,
-    validation_auc,
-)
+from riskloom.ml.validation import FoldScore, cross_validate, mean_auc, prepare_folds
 from riskloom.operators.sampling import stratified_split
-from riskloom.plans.feature_tables import build_feature_table
+from riskloom.plans.feature_tables import HistoryJoiner, build_feature_table
 from riskloom.plans.model import PREDICTION, PROBABILITY, DefaultModel
-from riskloom.plans.preprocessing import preprocessor
+from riskloom.plans.origin import describe_origin
+from riskloom.plans.preprocessing import history_behind, preprocessor
 from riskloom.plans.roles import SEED
+from riskloom.session import run_concurrently
 from riskloom.sources.schemas import APPLICANT, LABEL
-from riskloom.sources.storage import join_path, newest_version, work_folder
+from riskloom.sources.storage import join_path, work_folder
 from riskloom.sources.tables import read_table, small_table, write_table
 
 UNTUNED = BoostingSettings()
@@ -32,23 +30,32 @@ PREDICTION_COLUMNS = (APPLICANT, LABEL, "split", PROBABILITY, PREDICTION)
 
 @dataclass(frozen=True)
 class Experiment:
-    """A stored feature table whose ``split`` column holds out the test rows, and a seed."""
+    """A stored feature table whose ``split`` column holds out the test rows, and a seed.
+
+    With ``inputs``, models use only those, and the table has only the history that they need.
+    """
 
     table: DataFrame
     feature_set: str
     seed: int
+    inputs: Sequence[str] | None = None
 
     @classmethod
     def build(
-        cls, applications: DataFrame, history_dir: str, feature_set: str = "final", seed: int = SEED
+        cls,
+        applications: DataFrame,
+        history_dir: str,
+        feature_set: str = "final",
+        seed: int = SEED,
+        inputs: Sequence[str] | None = None,
     ) -> "Experiment":
         """Add history to applications that have a ``split`` column.
 
         An applicant's features depend on no other applicant, so one table serves all folds.
         """
-        folder = work_folder(applications.sparkSession)
-        table = build_feature_table(applications, history_dir, folder, feature_set)
-        return cls(table, feature_set, seed)
+        folder, features = work_folder(applications.sparkSession), history_behind(inputs)
+        table = build_feature_table(applications, history_dir, folder, feature_set, features)
+        return cls(table, feature_set, seed, inputs)
 
     @classmethod
     def from_folder(
@@ -69,33 +76,49 @@ class Experiment:
 
     def folds(self, encoding: str = "target", cross_fit: bool = False) -> list[Examples]:
         """Cut the training rows into three folds, each with its own fitted preprocessing."""
-        return prepare_folds(self.train, preprocessor(encoding, cross_fit, self.seed))
+        stages = preprocessor(encoding, cross_fit, self.seed, inputs=self.inputs)
+        return prepare_folds(self.train, stages)
+
+    def examples(self, cross_fit: bool = False) -> Examples:
+        """Fit the preprocessing on all training rows."""
+        stages = preprocessor(cross_fit=cross_fit, seed=self.seed, inputs=self.inputs)
+        examples = stages.examples(self.train)
+        if unknown := sorted(set(self.inputs or ()) - set(examples.inputs)):
+            raise ValueError(f"unknown inputs: {', '.join(unknown)}")
+        return examples
 
     def fit(self, model_dir: str, settings: BoostingSettings = UNTUNED) -> DefaultModel:
         """Fit preprocessing and trees on all training rows, save them and load them again."""
-        examples = preprocessor(seed=self.seed).examples(self.train)
-        classifier = boosted_trees(settings, self.seed).fit(examples.training)
-        DefaultModel.save(model_dir, self.feature_set, examples.preprocessing, classifier)
-        return DefaultModel.load(self.table.sparkSession, model_dir)
+        return self._fit(self.examples(), model_dir, settings)
 
     def tune(
-        self, folds: Sequence[Examples], model_dir: str, search: Search = FULL_SEARCH
+        self, folds: Sequence[Examples], model_dir: str, origin: str, search: Search = FULL_SEARCH
     ) -> DefaultModel:
         """Search the settings on the folds, write ``tuning_trials``, then fit and save the best.
 
-        A search that was stopped continues after its last finished trial.
+        A stopped search continues after its last finished trial, if its ``origin`` is the same.
         """
         spark = self.table.sparkSession
-        previous_model = newest_version(spark, model_dir)
-        model_number = previous_model.number + 1 if previous_model else 0
+        sampled, examples = run_concurrently(
+            lambda: SampledFolds(folds, search.sample_rows), self.examples
+        )
+        run = hashlib.sha256(f"{origin} {search.sample_rows}".encode()).hexdigest()[:16]
         evaluate = remembered(
             spark,
-            join_path(model_dir, "tuning_progress", f"model_{model_number}"),
-            lambda settings: validation_auc(folds, boosted_trees(settings, self.seed)),
+            join_path(model_dir, "tuning_progress", run),
+            lambda settings: sampled.validation_auc(settings, self.seed),
         )
         trials = search.run(evaluate, self.seed)
         write_table(trial_report(spark, trials), model_dir, "tuning_trials")
-        return self.fit(model_dir, best_trial(trials).settings)
+        return self._fit(examples, model_dir, best_trial(trials).settings, origin)
+
+    def _fit(
+        self, examples: Examples, model_dir: str, settings: BoostingSettings, origin: str = ""
+    ) -> DefaultModel:
+        classifier = boosted_trees(settings, self.seed).fit(examples.training)
+        history = HistoryJoiner(featureSet=self.feature_set, features=history_behind(self.inputs))
+        DefaultModel.save(model_dir, history, examples.preprocessing, classifier, origin)
+        return DefaultModel.load(self.table.sparkSession, model_dir)
 
 
 def split_applications(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -162,8 +185,13 @@ def tune_hyperparameters(
 ) -> DataFrame:
     """Try 30 tree settings under cross-validation, save the best model and list the trials."""
     model_dir = join_path(work_folder(spark, output_dir), "model")
-    experiment = Experiment.from_folder(spark, data_dir)
-    experiment.tune(experiment.folds(), model_dir, search)
+    applications = split_applications(spark, data_dir)
+    train = applications.where("split = 'train'")
+    experiment, origin = run_concurrently(
+        lambda: Experiment.build(applications, data_dir),
+        lambda: describe_origin("tuning", train, data_dir, "final", seed=SEED),
+    )
+    experiment.tune(experiment.folds(), model_dir, origin, search)
     return read_table(spark, model_dir, "tuning_trials")
 
 

@@ -1,10 +1,12 @@
 """Start a Spark session and submit independent jobs to it side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+import pickle
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -51,3 +53,25 @@ def map_concurrently(action: Callable[[Item], Result], items: Iterable[Item]) ->
 def run_concurrently(*actions: Callable[[], Result]) -> list[Result]:
     """Run unrelated Spark actions at the same time and return their results in order."""
     return map_concurrently(lambda action: action(), actions)
+
+
+def map_in_tasks(action: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+    """Run one Spark task per item and collect the results, whose size must be bounded."""
+    return SparkSession.active().sparkContext.parallelize(items, len(items)).map(action).collect()
+
+
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size to Python workers, which need not have this package."""
+    return spark.sparkContext.broadcast(_ByValue(value))
+
+
+class _ByValue:
+    """Pickles an object together with the code of its class."""
+
+    def __init__(self, value: object):
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        arrays = []
+        code = cloudpickle.dumps(self.value, protocol=5, buffer_callback=arrays.append)
+        return partial(pickle.loads, buffers=arrays), (code,)

@@ -1,16 +1,18 @@
 """Cross-validation, elimination, tuning and explanations, on rows with a planted signal."""
 
 import math
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from itertools import permutations
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
+from riskloom.ml.boosting import Sample
 from riskloom.ml.encoders import TargetEncoder
 from riskloom.ml.examples import CODE_FOLD, WEIGHT, InputAssembler, Preprocessor
 from riskloom.ml.imputers import NumericImputer
@@ -21,7 +23,8 @@ from riskloom.ml.learners import (
     random_forest,
     with_probability,
 )
-from riskloom.ml.selection import eliminate, keep_inputs, select_inputs
+from riskloom.ml.sample_fits import SampledFolds, shared_sample
+from riskloom.ml.selection import eliminate, select_inputs
 from riskloom.ml.trees import TreeEnsemble
 from riskloom.ml.tuning import SEARCH_SPACE, Search, best_trial, remembered
 from riskloom.ml.validation import cross_validate, prepare_folds, validation_auc
@@ -89,22 +92,56 @@ def test_fold_scores_are_exact_and_beat_the_baseline(folds):
     assert validation_auc(folds, MajorityClassifier()) == 0.5
 
 
-def test_skipped_refits_change_no_step_of_the_elimination(everything):
-    sizes, inputs, importance = [12, 10, 8, 6, 4, 2, 1], everything.inputs, {}
-    steps = eliminate(everything, sizes, SMALL, seed=1)
-    assert len({step.model for step in steps}) < len(sizes)
-    assert steps[-2].inputs == ["a", "b"]
-    for size, step in zip(sizes, steps):
-        weakest = sorted(importance, key=importance.get)[: len(inputs) - size]
-        inputs = [name for name in inputs if name not in weakest]
-        vectors = keep_inputs(everything, inputs)
-        refitted = boosted_trees(SMALL, seed=1).fit(vectors)
-        importance = dict(zip(inputs, refitted.featureImportances.toArray()))
-        assert step.inputs == inputs
-        assert_same_rows(
-            with_probability(step.model, everything.training, "p").select("key", "p"),
-            with_probability(refitted, vectors, "p").select("key", "p"),
-        )
+def test_the_model_does_not_depend_on_the_number_of_cores(rows, monkeypatch):
+    def probabilities(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        training = PLAIN.examples(rows).training
+        assert training.rdd.getNumPartitions() > 2
+        model = boosted_trees(replace(SMALL, row_fraction=0.5), seed=1).fit(training)
+        return with_probability(model, training, "p").select("key", "p")
+
+    monkeypatch.setattr("riskloom.ml.examples.SMALL_TASK_VALUES", 4_000)
+    assert_same_rows(probabilities(2), probabilities(16))
+
+
+def test_trees_fitted_in_one_task_equal_those_of_mllib_where_bins_are_exact(rows):
+    coarse = PLAIN.examples(rows.selectExpr("key", "y", *(f"round(2 * {c}) {c}" for c in "abcd")))
+    settings = replace(SMALL, max_depth=3, tree_count=5)
+    model = boosted_trees(settings, seed=1).fit(coarse.training)
+    scored = with_probability(model, coarse.training, "p").collect()
+    trees = shared_sample(coarse).value.fit(settings, seed=1)
+    log_odds = trees.log_odds(np.array([row.features for row in scored]))
+    np.testing.assert_allclose(1 / (1 + np.exp(-log_odds)), [row.p for row in scored])
+
+
+def test_a_bounded_fit_is_scored_exactly_on_every_held_out_row(folds):
+    sampled = SampledFolds(folds, max_rows=400)
+    assert [len(sample.value.labels) for sample in sampled.samples] == [400] * 3
+    expected = []
+    for fold, sample in zip(folds, sampled.samples):
+        labels, values = zip(*fold.held_out.select("label", "features").collect())
+        risks = sample.value.fit(SMALL, seed=1).log_odds(np.array(values))
+        expected.append(brute_force_auc(labels, risks))
+    assert sampled.validation_auc(SMALL, seed=1) == pytest.approx(np.mean(expected))
+
+
+def test_unused_inputs_go_by_their_correlation_and_not_by_their_position():
+    random = np.random.default_rng(2)
+    labels, noise = random.integers(0, 2, 4_000), np.array([1, 30, 0, 0.5, 4, 2])
+    values = labels[:, None] + noise * random.normal(size=(len(labels), len(noise)))
+    steps = eliminate(Sample.of(values, labels, np.ones(len(labels))), SMALL, seed=1, step=1)
+    assert np.flatnonzero(steps[0].model.importance).tolist() == [2]
+    assert [noise[inputs].max() for inputs, _ in steps] == [30, 4, 2, 1, 0.5, 0]
+    assert all(((model.log_odds(values) > 0) == labels).all() for _, model in steps)
+
+
+def test_folds_of_unequal_width_each_drop_five_inputs_a_step(rows, everything):
+    variants = rows.drop("k", "l"), rows.withColumns({f"x{n}": F.rand(n) for n in range(5)})
+    folds = [PLAIN.examples(variant, F.col("key") < 1_000) for variant in variants]
+    sizes = [[len(s.inputs) for s in eliminate(shared_sample(f).value, SMALL, 1)] for f in folds]
+    assert sizes == [[10, 5, 1], [17, 12, 7, 2, 1]]
+    curve = select_inputs(folds, everything, SMALL, seed=1).curve
+    assert [size for size, score in curve if score > 0.7] == [12, 7, 2, 1]
 
 
 def test_selection_keeps_the_planted_inputs(folds, everything):
@@ -133,6 +170,15 @@ def test_the_search_is_repeatable_stays_in_range_and_pays_for_better_settings(sp
     assert 7 <= best.settings.max_depth <= 9 and 0.03 < best.settings.learning_rate < 0.08
 
 
+def test_the_cost_of_a_setting_plays_no_part_in_the_search(spark):
+    def noise(settings):
+        return settings.learning_rate * 1e9 % 1
+
+    searches = [Search(trials=20).run(noise, seed) for seed in range(12)]
+    counts = np.array([[trial.settings.tree_count for trial in trials] for trials in searches])
+    assert 155 < counts[:, :10].mean() < 195 and 145 < counts[:, 10:].mean() < 205
+
+
 def test_a_stopped_search_repeats_no_finished_trial(spark, tmp_path):
     fitted = []
 

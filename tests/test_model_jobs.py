@@ -5,6 +5,7 @@ import pytest
 
 from riskloom.ml.learners import boosted_trees
 from riskloom.plans import forms, forms_sql, scoring
+from riskloom.plans.feature_tables import HistoryJoiner
 from riskloom.plans.model import DefaultModel
 from riskloom.plans.preprocessing import preprocessor
 from riskloom.plans.roles import OUTSIDE_SCORES
@@ -57,7 +58,8 @@ def test_a_second_fit_scores_exactly_like_the_reloaded_first(trained, prediction
     experiment, loaded = trained
     examples = preprocessor().examples(experiment.train.repartition(5))
     classifier = boosted_trees(UNTUNED, experiment.seed).fit(examples.training)
-    fresh = DefaultModel.save(str(tmp_path), "final", examples.preprocessing, classifier)
+    history = HistoryJoiner(featureSet="final")
+    fresh = DefaultModel.save(str(tmp_path), history, examples.preprocessing, classifier)
     assert fresh.inputs == loaded.inputs and not {"sk_id_curr", "target"} & set(fresh.inputs)
     assert_same_rows(fresh.score(experiment.table).select(*PREDICTION_COLUMNS), predictions, 1e-12)
 

@@ -6,14 +6,19 @@ from pyspark.ml import Pipeline
 
 from riskloom.ml.examples import InputAssembler, Preprocessor
 from riskloom.ml.learners import BoostingSettings
+from riskloom.ml.stage import save_model
 from riskloom.ml.tuning import SEARCH_SPACE, Range, Search
 from riskloom.ml.validation import prepare_folds
 from riskloom.plans import final_model, selection, training
+from riskloom.plans.feature_tables import with_history
 from riskloom.plans.model import DefaultModel
+from riskloom.plans.origin import describe_origin
+from riskloom.plans.preprocessing import history_behind
 from riskloom.plans.training import Experiment
 from riskloom.sources.tables import read_table
-from tests.support import assert_same_rows, brute_force_auc, to_pandas
+from tests.support import assert_same_rows, brute_force_auc, physical_plan, to_pandas
 
+POS_INPUT = "pos_cash_cnt_instalment_max_sum"
 STUMPS = BoostingSettings(max_depth=1, tree_count=3, min_leaf_rows=2)
 SHORT_SEARCH = Search(
     SEARCH_SPACE | {"tree_count": Range(2, 4), "max_depth": Range(1, 3)}, trials=3, random_trials=2
@@ -62,7 +67,7 @@ def test_the_selection_job_ranks_setups_and_inputs_and_fits_only_once(
         return to_pandas(read_table(spark, str(tmp_path), name))
 
     train = read_table(spark, tiny_dir, "applications")
-    result = selection.run_selection(train, tiny_dir, str(tmp_path), 1, STUMPS, STUMPS)
+    result = selection.run_selection(train, tiny_dir, str(tmp_path), 1, STUMPS)
     ranking = to_pandas(result)
     assert len(ranking) == 512 + ranking.feature.str.startswith("pca_housing_").sum()
     assert (ranking.selected == (ranking.ranking == 1)).all()
@@ -90,7 +95,41 @@ def test_the_selection_job_ranks_setups_and_inputs_and_fits_only_once(
     assert to_pandas(scored.select("default_probability")).default_probability.between(0, 1).all()
 
     monkeypatch.delattr(Experiment, "build")
-    assert_same_rows(selection.run_selection(train, tiny_dir, str(tmp_path)), result)
+    assert_same_rows(selection.run_selection(train, tiny_dir, str(tmp_path), 1, STUMPS), result)
+
+
+def test_selected_inputs_read_and_compute_only_the_history_they_need(spark, tiny_dir):
+    applications = read_table(spark, tiny_dir, "applications").select("sk_id_curr")
+    features = history_behind(["ext_source_2", "ratio_total_credit_income", POS_INPUT])
+    table = with_history(applications, tiny_dir, "wide", features=features)
+    tables = {path.rpartition("/")[2].removesuffix(".parquet") for path in table.inputFiles()}
+    assert tables == {"applications", "previous_application", "bureau", "pos_cash_balance"}
+    assert len(table.columns) == 4 and "sk_dpd" not in physical_plan(table)
+    assert_same_rows(table, with_history(applications, tiny_dir, "wide").select(table.columns))
+
+
+def test_a_model_of_selected_inputs_replaces_that_of_another_job(spark, tiny_dir, tmp_path):
+    def run(inputs):
+        return final_model.tuned_model(shouted, tiny_dir, str(tmp_path), 1, SHORT_SEARCH, inputs)[1]
+
+    applications = training.split_applications(spark, tiny_dir)
+    shouted = applications.toDF(*map(str.upper, applications.columns))
+    save_model(InputAssembler(skipCols=[]), str(tmp_path))
+    inputs = ["amt_credit", "code_gender", "pca_housing_1", "ratio_total_credit_income", POS_INPUT]
+    model = run([name.upper() for name in inputs])
+    assert sorted(model.inputs) == sorted(inputs)
+    new = model.add_history(read_table(spark, tiny_dir, "new_applications"), tiny_dir)
+    assert model.score(new).where("default_probability BETWEEN 0 AND 1").count() == 25
+    assert run(inputs[::-1]).path == model.path
+
+
+def test_an_origin_tells_jobs_seeds_and_data_apart(spark, tiny_dir, rough_dir):
+    def origin(job="a", train=spark.range(9), history_dir=tiny_dir, seed=1):
+        return describe_origin(job, train, history_dir, "wide", [POS_INPUT], seed=seed)
+
+    assert origin() == origin(train=spark.range(8, -1, -1))
+    others = {"job": "b", "train": spark.range(1, 10), "history_dir": rough_dir, "seed": 2}
+    assert len({origin(), *(origin(**{name: value}) for name, value in others.items())}) == 5
 
 
 def test_uplift_is_measured_against_the_application_alone(spark, tiny_dir):
