@@ -1,14 +1,11 @@
 """Run array code over texts in chunks of bounded size."""
 
-import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,23 +20,6 @@ ROW_BYTES = 128
 Columns = Mapping[str, object]
 
 
-class _ByValue:
-    """Pickles an object together with the code of its class."""
-
-    def __init__(self, value: object):
-        self.value = value
-
-    def __reduce__(self) -> tuple:
-        arrays = []
-        code = cloudpickle.dumps(self.value, protocol=5, buffer_callback=arrays.append)
-        return partial(pickle.loads, buffers=arrays), (code,)
-
-
-def share(df: DataFrame, value: object) -> Broadcast:
-    """Broadcast a value of bounded size to Python workers, which need not have this package."""
-    return df.sparkSession.sparkContext.broadcast(_ByValue(value))
-
-
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut rows into runs of about ``limit`` bytes. A text is never cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES

@@ -15,6 +15,7 @@ from riskloom.llm.batches import Columns, owners_of
 from riskloom.llm.char_ngrams import CHUNK_BYTES, FEATURES, NgramCounts
 from riskloom.llm.frames import text_of, uniform, unused_name
 from riskloom.llm.ftrl import Ftrl, fit_temperature, log_softmax
+from riskloom.session import share
 from riskloom.sources.storage import checkpoint
 from riskloom.sources.tables import collect_bounded, small_table
 
@@ -73,7 +74,7 @@ class LanguageModel(NamedTuple):
     def _annotate(
         self, docs: DataFrame, text_col: str, compute: Callable[..., Columns], schema: str
     ) -> DataFrame:
-        shared = batches.share(docs, self)
+        shared = share(docs.sparkSession, self)
 
         def per_chunk(texts: pa.Array) -> Columns:
             return compute(shared.value, NgramCounts.of(texts))
@@ -149,7 +150,7 @@ class LanguageIdentifier:
         sharded = sample.withColumn("shard", F.pmod(F.xxhash64("place"), F.lit(shards)))
         features, state = np.empty(0, np.int32), np.empty((0, 2, classes), np.float32)
         for _ in range(self.epochs):
-            shared = batches.share(sample, (idf, features, state))
+            shared = share(sample.sparkSession, (idf, features, state))
             steps = batches.map_groups(
                 sharded,
                 ["shard"],

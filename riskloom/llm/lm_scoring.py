@@ -15,6 +15,7 @@ from riskloom.llm.batches import Columns, from_blobs, run_bounds, to_blobs
 from riskloom.llm.bloom import LogFrequencyFilter, build_shard, shard_of
 from riskloom.llm.frames import look_up, named, row_keys, shard_count, text_of, unused_name
 from riskloom.llm.words import count_within, hashed_words, scramble
+from riskloom.session import share
 from riskloom.sources.storage import checkpoint
 
 # The hash that stands for the end of a text.
@@ -155,7 +156,7 @@ class BloomLanguageModel:
         scorer, text = self.scorer, text_of(text_col)
         if self.size_bytes <= max_broadcast_bytes:
             counts = _Counts.of(self.table.toArrow().sort_by("shard"), self.shards)
-            shared = batches.share(docs, counts)
+            shared = share(docs.sparkSession, counts)
 
             def by_probing(texts: pa.Array) -> Columns:
                 return scorer.score(texts, shared.value.filter.counts, shared.value.exact)

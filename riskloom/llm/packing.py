@@ -17,6 +17,7 @@ from riskloom.llm.batches import Columns, from_blobs, offsets_of, run_bounds, to
 from riskloom.llm.bm25 import CorpusStatistics, ShardIndex, TermCounts
 from riskloom.llm.frames import text_of, uniform
 from riskloom.llm.token_ids import TokenEncoder
+from riskloom.session import share
 
 # The ids of a shard's sequences start at its number times this.
 SEQUENCES_PER_SHARD = 1 << 36
@@ -51,10 +52,10 @@ class RetrievalPacker:
         """
         text = F.make_valid_utf8(text_of(self.text_col))
         texts = docs.select(F.col(self.id_col).alias("id"), text.alias("text"))
-        statistics = batches.share(docs, CorpusStatistics.gather(texts))
+        statistics = share(docs.sparkSession, CorpusStatistics.gather(texts))
         encoder = TokenEncoder(self.tokenizer_path)
         id_type = np.promote_types(encoder.id_type, np.min_scalar_type(self.separator))
-        encoder = batches.share(docs, encoder)
+        encoder = share(docs.sparkSession, encoder)
 
         def prepare(rows: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             topic_bytes = statistics.value.topic_bytes

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from riskloom.llm import batches
 from riskloom.llm.batches import Columns, code_points, offsets_of, owners_of, ranges
 from riskloom.llm.frames import text_of
+from riskloom.session import share
 
 # How SentencePiece vocabularies write the space before a word.
 WORD_START = "▁"
@@ -139,7 +140,7 @@ def count_tokens(
     vocabulary counts one token per UTF-8 byte. A null or empty text has no tokens. Each row is
     counted by itself without a shuffle, so repeated rows get equal counts.
     """
-    segmenter = batches.share(docs, TrieSegmenter(vocabulary))
+    segmenter = share(docs.sparkSession, TrieSegmenter(vocabulary))
 
     def count(texts: pa.Array) -> Columns:
         split = pc.split_pattern(pc.if_else(pc.equal(texts, ""), None, texts), " ")
