@@ -15,6 +15,8 @@ from riskloom.ml.learners import BoostingSettings
 BINS = 32
 # Pairs of a row and a tree that are scored at once.
 SCORED_PAIRS = 1 << 18
+# Values that are counted at once, few enough to stay in the processor's cache.
+CACHED_VALUES = 1 << 14
 
 
 class SampleTrees(NamedTuple):
@@ -43,16 +45,19 @@ class SampleTrees(NamedTuple):
 
 
 class Sample(NamedTuple):
-    """Weighted rows with 0/1 labels. A value's code counts the ``edges`` of its input below it."""
+    """Rows with 0/1 labels. A value's code counts the ``edges`` of its input below it."""
 
     codes: np.ndarray
     edges: np.ndarray
     labels: np.ndarray
-    weights: np.ndarray
+    class_weights: np.ndarray
 
     @classmethod
-    def of(cls, values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> "Sample":
-        """Bin each column of ``values`` by its quantiles, or by its values if they are few."""
+    def of(cls, values: np.ndarray, labels: np.ndarray, balanced: bool = False) -> "Sample":
+        """Bin each column of ``values`` by its quantiles, or by its values if they are few.
+
+        If ``balanced``, both classes carry the same total weight.
+        """
         codes, edges = np.empty(values.shape, np.uint8), np.full((values.shape[1], BINS), np.inf)
         for at, column in enumerate(values.T):
             levels, counts = np.unique(column.astype(float), return_counts=True)
@@ -62,7 +67,8 @@ class Sample(NamedTuple):
                 cuts = np.unique(quantiles.clip(max=cuts[-1]))
             edges[at, : len(cuts)] = (levels[cuts] + levels[cuts + 1]) / 2
             codes[:, at] = edges[at].searchsorted(column)
-        return cls(codes, edges, labels, weights)
+        weights = len(labels) / 2 / np.bincount(labels, minlength=2).clip(min=1)
+        return cls(codes, edges, labels.astype(np.int64), weights if balanced else np.ones(2))
 
     def with_inputs(self, inputs: np.ndarray) -> "Sample":
         """Keep only the inputs at these positions."""
@@ -74,7 +80,7 @@ class Sample(NamedTuple):
         margins, targets, rate, trees = np.zeros(len(signs)), signs, 1.0, []
         for _ in range(settings.tree_count):
             rows = np.flatnonzero(random.random(len(signs)) < settings.row_fraction)
-            tree = self._grow(rows, targets * self.weights, settings, random)
+            tree = self._grow(rows, targets, settings, random)
             trees.append(tree._replace(margin=rate * tree.margin))
             margins += trees[-1].log_odds(self.codes) / 2
             targets, rate = 2 * (signs - np.tanh(margins)), settings.learning_rate
@@ -88,15 +94,16 @@ class Sample(NamedTuple):
     def _grow(
         self,
         rows: np.ndarray,
-        pulls: np.ndarray,
+        targets: np.ndarray,
         settings: BoostingSettings,
         random: np.random.Generator,
     ) -> SampleTrees:
-        """Grow one regression tree on codes, level by level; ``pulls`` are weighted targets."""
-        width = self.codes.shape[1]
+        """Grow one regression tree on codes, level by level."""
+        width, weights = self.codes.shape[1], self.class_weights[self.labels]
+        pulls = weights * targets
         nodes, count, first, levels = np.zeros(len(rows), np.int64), 1, 0, []
         while count:
-            weight, pull = (np.bincount(nodes, part[rows], count) for part in (self.weights, pulls))
+            weight, pull = (np.bincount(nodes, part[rows], count) for part in (weights, pulls))
             inputs, codes, gains = np.zeros(count, int), np.zeros(count, int), np.zeros(count)
             is_open = np.bincount(nodes, minlength=count) >= 2 * settings.min_leaf_rows
             if len(levels) < settings.max_depth and is_open.any():
@@ -126,21 +133,29 @@ class Sample(NamedTuple):
         self, rows: np.ndarray, nodes: np.ndarray, drawn: np.ndarray, pulls: np.ndarray, least: int
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Return the input, code and gain of each node's best split among its ``drawn`` inputs."""
-        cells = (np.arange(drawn.size).reshape(drawn.shape) * BINS)[nodes]
-        cells += self.codes.ravel().take(drawn[nodes] + (rows * self.codes.shape[1])[:, None])
-
-        def sides(measure: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-            spread = None if measure is None else measure[rows].repeat(drawn.shape[1])
-            sums = np.bincount(cells.ravel(), spread, drawn.size * BINS)
-            left = sums.reshape(*drawn.shape, BINS).cumsum(axis=2)
+        counts, sums = np.empty((*drawn.shape, BINS, 2)), np.empty((*drawn.shape, BINS, 2))
+        starts, labels, pulls = rows * self.codes.shape[1], self.labels[rows], pulls[rows]
+        step = min(max(CACHED_VALUES // len(rows), 1), drawn.shape[1])
+        firsts = (np.arange(step)[:, None] * len(drawn) + nodes) * 2 * BINS + labels
+        pulls = np.tile(pulls, step)
+        for low in range(0, drawn.shape[1], step):
+            inputs = drawn.T[low : low + step]
+            codes = self.codes.take(inputs.take(nodes, axis=1) + starts)
+            cells = (firsts[: len(inputs)] + 2 * codes).ravel()
+            for table, weights in ((counts, None), (sums, pulls[: len(cells)])):
+                filled = np.bincount(cells, weights, inputs.size * BINS * 2)
+                table[:, low : low + step] = filled.reshape(*inputs.shape, BINS, 2).swapaxes(0, 1)
+
+        def sides(table: np.ndarray, first: float = 1, second: float = 1) -> tuple[np.ndarray, ...]:
+            left = (first * table[..., 0] + second * table[..., 1]).cumsum(axis=2)
             return left, left[..., -1:] - left
 
-        (left, right), (left_pull, right_pull) = sides(self.weights), sides(pulls)
+        (left, right), (left_pull, right_pull) = sides(counts, *self.class_weights), sides(sums)
         gains = np.divide(
             (left_pull * right - right_pull * left) ** 2,
             left * right * (left + right),
             out=np.zeros_like(left),
-            where=np.minimum(*sides(None)) >= least,
+            where=np.minimum(*sides(counts)) >= least,
         ).reshape(len(drawn), -1)
         best, each = gains.argmax(axis=1), np.arange(len(drawn))
         return drawn[each, best // BINS], best % BINS, gains[each, best]

@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from riskloom.ml.boosting import Sample, SampleTrees
-from riskloom.ml.examples import EXAMPLE_LABEL, FEATURES, WEIGHT, Examples
+from riskloom.ml.examples import EXAMPLE_LABEL, FEATURES, Examples
 from riskloom.ml.learners import BoostingSettings
 from riskloom.ml.validation import Score, mean_auc, score_predictions
 from riskloom.operators.reshape import as_matrix, stack
@@ -30,9 +30,9 @@ def shared_sample(examples: Examples, max_rows: int = SAMPLE_ROWS) -> Broadcast:
     training = examples.training
     key, values = training.columns[0], vector_to_array(FEATURES, "float32").alias(FEATURES)
     drawn = training.orderBy(F.xxhash64(key), key).limit(max_rows)
-    rows = drawn.select(values, EXAMPLE_LABEL, WEIGHT).toArrow()
+    rows = drawn.select(values, EXAMPLE_LABEL).toArrow()
     matrix = as_matrix(rows[FEATURES].combine_chunks(), len(examples.inputs))
-    sample = Sample.of(matrix, rows[EXAMPLE_LABEL].to_numpy(), rows[WEIGHT].to_numpy())
+    sample = Sample.of(matrix, rows[EXAMPLE_LABEL].to_numpy(), balanced=True)
     return share(training.sparkSession, sample)
 
 

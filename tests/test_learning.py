@@ -129,7 +129,7 @@ def test_unused_inputs_go_by_their_correlation_and_not_by_their_position():
     random = np.random.default_rng(2)
     labels, noise = random.integers(0, 2, 4_000), np.array([1, 30, 0, 0.5, 4, 2])
     values = labels[:, None] + noise * random.normal(size=(len(labels), len(noise)))
-    steps = eliminate(Sample.of(values, labels, np.ones(len(labels))), SMALL, seed=1, step=1)
+    steps = eliminate(Sample.of(values, labels), SMALL, seed=1, step=1)
     assert np.flatnonzero(steps[0].model.importance).tolist() == [2]
     assert [noise[inputs].max() for inputs, _ in steps] == [30, 4, 2, 1, 0.5, 0]
     assert all(((model.log_odds(values) > 0) == labels).all() for _, model in steps)
