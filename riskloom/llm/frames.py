@@ -35,6 +35,13 @@ def broadcast_limit(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` and free the shuffle files behind it, which nothing will read again."""
+    stored = checkpoint(df)
+    df._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return stored
+
+
 def join_side(df: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:
     """Store one side of a join, and mark it for broadcast if its measured size allows.
 

@@ -13,10 +13,17 @@ from pyspark.sql import functions as F
 from riskloom.llm import batches
 from riskloom.llm.batches import Columns, from_blobs, run_bounds, to_blobs
 from riskloom.llm.bloom import LogFrequencyFilter, build_shard, shard_of
-from riskloom.llm.frames import look_up, named, row_keys, shard_count, text_of, unused_name
+from riskloom.llm.frames import (
+    look_up,
+    materialise,
+    named,
+    row_keys,
+    shard_count,
+    text_of,
+    unused_name,
+)
 from riskloom.llm.words import count_within, hashed_words, scramble
 from riskloom.session import share
-from riskloom.sources.storage import checkpoint
 
 # The hash that stands for the end of a text.
 END = np.uint64(0)
@@ -129,7 +136,7 @@ class BloomLanguageModel:
             "shard long, words binary, tokens binary, token_counts binary, "
             "texts long, total long, types long",
         )
-        table = checkpoint(table)
+        table = materialise(table)
         size = F.length("words") + 2 * F.length("tokens")
         sums = (F.zeroifnull(F.sum(measure)) for measure in (size, "texts", "total", "types"))
         size_bytes, *totals = table.agg(*sums).first()
@@ -199,7 +206,7 @@ class BloomLanguageModel:
             answer, "key long, quantised double, exact long"
         )
         listed = F.collect_list(F.struct("key", "quantised", "exact")).alias(name)
-        return asked.join(checkpoint(answers), "key").groupBy("row_id", "text_hash").agg(listed)
+        return asked.join(materialise(answers), "key").groupBy("row_id", "text_hash").agg(listed)
 
 
 def _ngram_keys(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
