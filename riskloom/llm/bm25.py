@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm import batches
-from riskloom.llm.batches import Columns, offsets_of, owners_of, ranges, run_bounds
+from riskloom.llm.batches import Columns, owners_of, ranges, run_bounds
 from riskloom.llm.words import WHITE_SPACE, count_within, hashed_words
 
 # Words are hashed to this many terms, which bounds the statistics whatever the vocabulary.

@@ -177,7 +177,7 @@ class JaccardJoin:
         return checkpoint(homed.join(homes, "home").select("set_id", "prefix", cell.alias("cell")))
 
     def _tiles(self, sets: DataFrame) -> DataFrame:
-        """Deal the sets into tiles: one indexed cell and a bounded part of the cells that search it.
+        """Deal the sets into tiles: one indexed cell and a bounded part of those that search it.
 
         Of two cells the lighter searches the heavier, so every pair of sets meets at most once.
         """
@@ -196,7 +196,7 @@ class JaccardJoin:
         return sets.join(join_side(routed), "set_id")
 
     def _search(self, tile: pa.RecordBatch) -> Columns:
-        """Return for each linked set of a tile the rows it links with and its tree in the forest."""
+        """Return for each linked set of a tile how many rows it links with, and its tree."""
         tile = tile.sort_by([("indexed", "descending"), ("set_id", "ascending")])
         shingles = tile["shingles"].flatten().to_numpy()
         sizes = tile["shingles"].value_lengths().to_numpy().astype(np.int64)

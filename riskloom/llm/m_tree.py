@@ -97,7 +97,7 @@ class MTree(NamedTuple):
 
 
 def _split(members: np.ndarray, lifted: np.ndarray, count: int) -> list[tuple[np.ndarray, int]]:
-    """Return groups of the members with their routing objects; inseparable ones are dealt evenly."""
+    """Group the members under routing objects; inseparable ones are dealt evenly."""
     centres = members[:: math.ceil(len(members) / count)]
     closeness = lifted[members] @ lifted[centres].T
     nearest = closeness.argmax(axis=1)

@@ -57,8 +57,7 @@ class PiiDetector:
         if held_back.all() or not held_back.any():
             raise ValueError("too few labelled texts hold a candidate to both fit and calibrate")
         values, labels = np.stack(rows["features"].to_numpy()), rows["label"].to_numpy()
-        fitted = ~held_back
-        trees = Sample.of(values[fitted], labels[fitted], np.ones(fitted.sum())).fit(SETTINGS, 0)
+        trees = Sample.of(values[~held_back], labels[~held_back]).fit(SETTINGS, seed=0)
         log_odds, labels = trees.log_odds(values[held_back]), labels[held_back]
         slope, intercept = _platt_scaling(log_odds, labels)
         chances, kinds = _sigmoid(slope * log_odds + intercept), values[held_back, 0]

@@ -42,7 +42,8 @@ def test_the_index_returns_each_pair_within_the_radius_once(spark):
     queries = sorted({random.choice(items) ^ flip for flip in flips})
     index = HammingIndex()
     entries = index.entries(small_table(spark, zip(items), "item long"), "item")
-    pairs = index.search(small_table(spark, zip(queries), "query long"), "query", entries, "item", [])
+    asked = small_table(spark, zip(queries), "query long")
+    pairs = index.search(asked, "query", entries, "item", [])
     expected = [(q, i) for q in queries for i in items if ((q ^ i) % 2**64).bit_count() <= 19]
     assert sorted(pairs.select("query", "item").collect()) == sorted(expected)
 

@@ -42,7 +42,9 @@ def test_ngrams_are_counted_within_words_and_never_across_texts(texts):
     counted = NgramCounts.of(pa.array(texts))
     for text, counts in zip(texts, np.split(counted.counts, counted.offsets[1:-1])):
         words = [f" {word} " for word in regex.findall(r"\p{L}+", text.lower())]
-        ngrams = Counter(w[i : i + n] for w in words for n in (1, 2, 3) for i in range(len(w) - n + 1))
+        ngrams = Counter(
+            w[at : at + n] for w in words for n in (1, 2, 3) for at in range(len(w) - n + 1)
+        )
         del ngrams[" "]
         assert sorted(counts) == sorted(ngrams.values())
 
@@ -61,7 +63,8 @@ def test_the_temperature_undoes_overconfidence():
 
 
 def test_unseen_texts_are_identified_with_fitting_confidence(spark, model):
-    texts, labels = zip(*labelled_rows(2, 60), ("e " * 500 + prose(Random(3), 30_000, "bbba"), "bb"))
+    late_clues = "e " * 500 + prose(Random(3), 30_000, "bbba")
+    texts, labels = zip(*labelled_rows(2, 60), (late_clues, "bb"))
     rows = sorted(model.predict(documents(spark, enumerate(texts))).collect())
     right = [row.lang_pred == label for row, label in zip(rows, labels)]
     assert np.mean(right) >= 0.97 and right[-1]

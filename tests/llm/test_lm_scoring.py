@@ -79,5 +79,6 @@ def test_word_order_matters_to_the_model_but_not_to_the_base(spark):
 
 def test_a_model_of_an_empty_table_knows_nothing(spark):
     model = BloomLanguageModel.fit(documents(spark, []))
-    assert {(r.n_known, r.score) for r in model.score(documents(spark, ODD_ROWS)).collect()} == {(0, 0)}
+    rows = model.score(documents(spark, ODD_ROWS)).collect()
+    assert {(row.n_known, row.score) for row in rows} == {(0, 0)}
     assert model.score(documents(spark, [])).collect() == []

@@ -18,7 +18,7 @@ PLAIN_RULES = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-PARTS = [*"a@._+- (é😀0٣", "a@b.c", "1.2.", "255", "256", "0007", "4242", "424242424242", "+12345678"]
+PARTS = [*"a@._+- (é😀0٣", "a@b.c", "1.2.", "255", "256", "0007", "4242", "42" * 6, "+12345678"]
 
 
 def passes(kind, value):
@@ -57,6 +57,7 @@ def test_unseen_sentences_are_labelled_far_better_than_by_strict_rules(spark, de
 
 
 def test_format_and_context_decide_what_is_redacted(spark, detector):
+    long_runs = "x" * 300_000 + " " + "7" * 50_000
     expected = {
         "😀 mail jo@example.org, 10.0.0.7": "😀 mail [EMAIL], [IP]",
         "write to jo [at] example [dot] org now": "write to [EMAIL] now",
@@ -65,7 +66,7 @@ def test_format_and_context_decide_what_is_redacted(spark, detector):
         "try +1 (826) 555-4081 190.137.223.204 next": "try [PHONE] [IP] next",
         "both 4242424242424242 4012888888881881 work": "both [CARD] [CARD] work",
         "see a@1.2.3.4.org": "see [EMAIL]",
-        "x" * 300_000 + " " + "7" * 50_000 + " jo@example.org": "x" * 300_000 + " " + "7" * 50_000 + " [EMAIL]",
+        f"{long_runs} jo@example.org": f"{long_runs} [EMAIL]",
     }
     docs = documents(spark, [*enumerate(expected), *ODD_ROWS])
     redacted = detector.redact(docs)

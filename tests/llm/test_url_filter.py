@@ -40,7 +40,8 @@ def test_site_rules_equal_brute_force(spark):
     urls = [f"https://{host}{path}" for host, path in itertools.product(hosts, paths)]
     urls += [None, "", "example.net/en/", "a://b://c.net/", "http://a.net/" + "x/" * 50_000]
     rows = [*enumerate(urls), (1, urls[1]), (None, urls[1]), (1, urls[12])]
-    compiled = site_rules(small_table(spark, [*rules, (None, "org", "/"), ("block", None, "")], SITES))
+    incomplete = [(None, "org", "/"), ("block", None, "")]
+    compiled = site_rules(small_table(spark, rules + incomplete, SITES))
     judged = judge_urls(pages(spark, rows), compiled)
     found = judged.select("page_id", "host", "path", "rule", "verdict").collect()
     assert Counter(map(tuple, found)) == Counter((n, *brute_force(url, rules)) for n, url in rows)
