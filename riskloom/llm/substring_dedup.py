@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import batches
 from riskloom.llm.batches import Columns, byte_view, offsets_of, ranges, to_blobs
-from riskloom.llm.frames import join_side, look_up, shard_count, text_of, unused_name
+from riskloom.llm.frames import join_side, look_up, materialise, shard_count, text_of, unused_name
 from riskloom.llm.minimizers import cut_segments
 from riskloom.llm.suffix_array import BUCKET_SUFFIXES, DifferenceCoverSorter
-from riskloom.sources.storage import checkpoint, work_folder
+from riskloom.sources.storage import work_folder
 from riskloom.sources.tables import write_table
 
 SPANS = "array<struct<start:long,end:long>>"
@@ -63,9 +63,9 @@ class SubstringDedup:
         )
         wanted = F.struct("at.start", "size", "anchor", "digest", "copies")
         requests = distinct.groupBy("at.key").agg(F.collect_list(wanted).alias("wanted"))
-        segments = checkpoint(
+        segments = materialise(
             texts.drop("copies")
-            .join(join_side(requests, 96 * F.size("wanted")), "key")
+            .join(_stored(requests), "key")
             .select("text", F.inline("wanted"))
             .withColumn("text", F.expr("substr(text, start + 1, size)"))
             .selectExpr("anchor", "digest AS key", "text", "copies")
@@ -74,7 +74,7 @@ class SubstringDedup:
         spans = occurrences.join(found, "digest").select("key", "start", F.explode("spans"))
         span = F.expr("struct(start + col.start AS start, start + col.end AS end)")
         spans = spans.select("key", span.alias("span")).distinct()
-        return _span_table(spans.groupBy("key").agg(F.collect_list("span").alias("spans")))
+        return _stored(spans.groupBy("key").agg(F.collect_list("span").alias("spans")))
 
     def _shared_segments(self, texts: DataFrame, anchor_bytes: int) -> DataFrame:
         """List the segments whose anchor occurs more than once, without their bytes."""
@@ -89,8 +89,8 @@ class SubstringDedup:
         folder = work_folder(texts.sparkSession)
         segments = write_table(batches.map_batches(texts, cut, schema), folder, "segments")
         counts = segments.groupBy("anchor").agg(F.sum("copies").alias("count"))
-        shared = join_side(counts.where("count > 1").select("anchor"))
-        return checkpoint(segments.join(shared, "anchor", "left_semi"))
+        shared = _stored(counts.where("count > 1").select("anchor"))
+        return materialise(segments.join(shared, "anchor", "left_semi"))
 
     def _sorted_out(self, segments: DataFrame, anchor_bytes: int) -> DataFrame:
         """Find the repeated spans of distinct segments, in shards of bounded size.
@@ -108,7 +108,7 @@ class SubstringDedup:
             longer = self.length - (self.length - anchor_bytes) // 4
             rest = segments.join(crowded, "anchor", "left_semi").drop("anchor")
             found = found.union(self._repeated_spans(rest.dropDuplicates(["key"]), longer))
-        return _span_table(found)
+        return _stored(found)
 
     def _sort_shard(self, segments: pa.RecordBatch) -> Columns:
         """Return the spans of the windows whose run in the suffix array weighs more than one."""
@@ -128,8 +128,9 @@ class SubstringDedup:
         return {"key": segments["key"].filter(filled), "spans": spans.filter(filled)}
 
 
-def _span_table(spans: DataFrame) -> DataFrame:
-    return join_side(spans, 48 * F.size("spans"))
+def _stored(side: DataFrame) -> DataFrame:
+    """Store a side of a join that grows with the corpus, and is therefore never broadcast."""
+    return materialise(side).hint("merge")
 
 
 def _merged_spans(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
