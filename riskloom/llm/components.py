@@ -10,7 +10,7 @@ from riskloom.sources.storage import checkpoint
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` of the undirected ``edges`` (a, b) to its component's smallest, ``root``.
 
-    Roots themselves are left out. The rounds needed grow with the logarithm of a component's
+    Roots themselves are left out. The steps needed grow with the logarithm of a component's
     size, and the neighbours of a node are only ever reduced to their minimum, never gathered.
     """
     links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
