@@ -11,12 +11,13 @@ from riskloom.ml.tuning import SEARCH_SPACE, Range, Search
 from riskloom.ml.validation import prepare_folds
 from riskloom.plans import final_model, selection, training
 from riskloom.plans.feature_tables import with_history
+from riskloom.plans.history_sql import POS_FEATURES_WIDE
 from riskloom.plans.model import DefaultModel
 from riskloom.plans.origin import describe_origin
 from riskloom.plans.preprocessing import history_behind
 from riskloom.plans.training import Experiment
-from riskloom.sources.tables import read_table
-from tests.support import assert_same_rows, brute_force_auc, physical_plan, to_pandas
+from riskloom.sources.tables import read_table, small_table, write_table
+from tests.support import assert_same_rows, brute_force_auc, physical_plan, run_sql, to_pandas
 
 POS_INPUT = "pos_cash_cnt_instalment_max_sum"
 STUMPS = BoostingSettings(max_depth=1, tree_count=3, min_leaf_rows=2)
@@ -108,19 +109,33 @@ def test_selected_inputs_read_and_compute_only_the_history_they_need(spark, tiny
     assert_same_rows(table, with_history(applications, tiny_dir, "wide").select(table.columns))
 
 
-def test_a_model_of_selected_inputs_replaces_that_of_another_job(spark, tiny_dir, tmp_path):
-    def run(inputs):
-        return final_model.tuned_model(shouted, tiny_dir, str(tmp_path), 1, SHORT_SEARCH, inputs)[1]
+def test_a_model_of_selected_inputs_replaces_a_foreign_one_and_is_then_reused(
+    spark, tiny_dir, tmp_path, monkeypatch
+):
+    inputs = ["amt_credit", "code_gender", "pca_housing_1", "ratio_total_credit_income", POS_INPUT]
 
+    def select(spark, data_dir, output_dir):
+        names = small_table(spark, zip(inputs), "feature string")
+        write_table(names, output_dir, "selected_features")
+
+    model_dir = str(tmp_path / "model")
+    save_model(InputAssembler(skipCols=[]), model_dir)
+    monkeypatch.setattr(final_model, "recursive_feature_selection", select)
+    result = final_model.build_model_from_selection(spark, tiny_dir, str(tmp_path), SHORT_SEARCH)
+    rows = to_pandas(result)
+    assert rows.feature.value_counts().to_dict() == dict.fromkeys(inputs, 150 + 25)
+    assert (rows.split.isna() == (rows.source_table == "new_applications")).all()
+    assert (rows.predicted_class == (rows.default_probability > 0.5)).all()
+    terms = to_pandas(run_sql(POS_FEATURES_WIDE, tiny_dir))
+    own = rows[rows.feature == POS_INPUT].merge(terms, "left", "sk_id_curr")
+    np.testing.assert_allclose(own.feature_value, own[POS_INPUT].fillna(0))
+
+    monkeypatch.delattr(Experiment, "tune")
     applications = training.split_applications(spark, tiny_dir)
     shouted = applications.toDF(*map(str.upper, applications.columns))
-    save_model(InputAssembler(skipCols=[]), str(tmp_path))
-    inputs = ["amt_credit", "code_gender", "pca_housing_1", "ratio_total_credit_income", POS_INPUT]
-    model = run([name.upper() for name in inputs])
+    names = [name.upper() for name in inputs]
+    _, model = final_model.tuned_model(shouted, tiny_dir, model_dir, inputs=names)
     assert sorted(model.inputs) == sorted(inputs)
-    new = model.add_history(read_table(spark, tiny_dir, "new_applications"), tiny_dir)
-    assert model.score(new).where("default_probability BETWEEN 0 AND 1").count() == 25
-    assert run(inputs[::-1]).path == model.path
 
 
 def test_an_origin_tells_jobs_seeds_and_data_apart(spark, tiny_dir, rough_dir):
