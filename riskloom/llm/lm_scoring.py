@@ -1,8 +1,9 @@
 """Score texts with an n-gram language model whose counts live in a log-frequency Bloom filter."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm import batches
-from riskloom.llm.batches import Columns, from_blobs, run_bounds, to_blobs
+from riskloom.llm.batches import Columns, from_blobs, offsets_of, run_bounds, to_blobs
 from riskloom.llm.bloom import LogFrequencyFilter, build_shard, shard_of
 from riskloom.llm.frames import (
     look_up,
@@ -28,6 +29,7 @@ from riskloom.session import share
 # The hash that stands for the end of a text.
 END = np.uint64(0)
 SCORES = "n_tokens long, n_known long, base_score double, score double"
+SIZES = ("shard", "word_count", "types")
 
 CountOf = Callable[[np.ndarray], np.ndarray]
 
@@ -88,14 +90,18 @@ class _Counts(NamedTuple):
     token_counts: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table, shards: int) -> "_Counts":
-        rows = {name: column.combine_chunks() for name, column in zip(rows.column_names, rows)}
-        words = from_blobs(rows["words"], np.uint64)
-        return cls(
-            LogFrequencyFilter(*words, rows["shard"].to_numpy(), shards),
-            from_blobs(rows["tokens"], np.uint64)[0],
-            from_blobs(rows["token_counts"], np.int64)[0],
-        )
+    def of(cls, sizes: Iterable[Sequence[int]], rows: Iterable[Mapping], shards: int) -> "_Counts":
+        """Copy shards into place one by one, given each one's number, words and distinct tokens."""
+        held, *counts = np.array(sorted(sizes), np.int64).reshape(-1, 3).T
+        word_starts, token_starts = map(offsets_of, counts)
+        starts = {"words": word_starts, "tokens": token_starts, "token_counts": token_starts}
+        arrays = {name: np.empty(offsets[-1], np.uint64) for name, offsets in starts.items()}
+        for row in rows:
+            at = held.searchsorted(row["shard"])
+            for name, offsets in starts.items():
+                arrays[name][offsets[at] : offsets[at + 1]] = np.frombuffer(row[name], np.uint64)
+        bloom = LogFrequencyFilter(arrays["words"], word_starts, held, shards)
+        return cls(bloom, arrays["tokens"], arrays["token_counts"].view(np.int64))
 
     def exact(self, keys: np.ndarray) -> np.ndarray:
         return _find(self.tokens, self.token_counts, keys)
@@ -136,8 +142,8 @@ class BloomLanguageModel:
             "shard long, words binary, tokens binary, token_counts binary, "
             "texts long, total long, types long",
         )
-        table = materialise(table)
-        size = F.length("words") + 2 * F.length("tokens")
+        table = materialise(table.withColumn("word_count", F.expr("length(words) div 8")))
+        size = F.expr("8 * word_count + 16 * types")
         sums = (F.zeroifnull(F.sum(measure)) for measure in (size, "texts", "total", "types"))
         size_bytes, *totals = table.agg(*sums).first()
         return cls(table, shards, size_bytes, _Scorer(settings, *totals))
@@ -162,7 +168,8 @@ class BloomLanguageModel:
         """
         scorer, text = self.scorer, text_of(text_col)
         if self.size_bytes <= max_broadcast_bytes:
-            counts = _Counts.of(self.table.toArrow().sort_by("shard"), self.shards)
+            sizes = self.table.select(*SIZES).collect()
+            counts = _Counts.of(sizes, self.table.toLocalIterator(), self.shards)
             shared = share(docs.sparkSession, counts)
 
             def by_probing(texts: pa.Array) -> Columns:
@@ -194,7 +201,8 @@ class BloomLanguageModel:
             return {"asked": pa.ListArray.from_arrays(offsets, asked)}
 
         def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-            counts, keys = _Counts.of(shard, shards), asked["key"].to_numpy().view(np.uint64)
+            rows, keys = shard.to_pylist(), asked["key"].to_numpy().view(np.uint64)
+            counts = _Counts.of(map(itemgetter(*SIZES), rows), rows, shards)
             found = {"quantised": counts.filter.counts(keys), "exact": counts.exact(keys)}
             return pa.table({"key": asked["key"]} | found)
 
