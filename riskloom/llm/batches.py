@@ -1,6 +1,8 @@
 """Run array code over texts in chunks of bounded size."""
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import suppress
 from itertools import pairwise
 
 import numpy as np
@@ -16,6 +18,8 @@ from riskloom.llm.frames import with_fields
 CHUNK_BYTES = 4 << 20
 # What a row counts besides its text, so that chunks of empty texts are bounded too.
 ROW_BYTES = 128
+# The session setting for the size of the batches that travel to Python workers.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, object]
 
@@ -42,13 +46,16 @@ def annotate(
     limit: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, computed from chunks of ``inputs``; the first is the text."""
+    _prefer_small_batches(df)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
     @F.arrow_udf(fields)
     def per_chunk(*arrays: pa.Array) -> pa.Array:
         results = (compute(*(a[rows] for a in arrays)) for rows in chunks(arrays[0], limit))
-        return pa.concat_arrays([as_batch(r, arrow_schema).to_struct_array() for r in results])
+        structs = pa.concat_arrays([as_batch(r, arrow_schema).to_struct_array() for r in results])
+        _release_freed_memory()
+        return structs
 
     # The mark keeps the optimizer from running the function again inside a later filter.
     return with_fields(df, per_chunk.asNondeterministic()(*inputs))
@@ -58,8 +65,15 @@ def map_batches(
     df: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn the batches of each partition into any number of rows of ``schema``."""
+    _prefer_small_batches(df)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return df.mapInArrow(lambda rows: (as_batch(c, arrow_schema) for c in compute(rows)), schema)
+
+    def per_partition(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_freed_memory()
+        yield from (as_batch(columns, arrow_schema) for columns in compute(rows))
+        _release_freed_memory()
+
+    return df.mapInArrow(per_partition, schema)
 
 
 def map_groups(
@@ -135,3 +149,17 @@ def word_view(data: np.ndarray, padding: int = 0) -> np.ndarray:
     """Return the 8 bytes from each position on as big-endian numbers, with zeros past the end."""
     padded = np.concatenate([data, np.zeros(padding + 8, np.uint8)])
     return np.ndarray(len(data) + padding, ">u8", padded, strides=(1,))
+
+
+def _prefer_small_batches(df: DataFrame) -> None:
+    """Have both sides buffer only two chunks, unless the session has chosen a size."""
+    if df.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        df.sparkSession.conf.set(BATCH_SETTING, str(2 * CHUNK_BYTES))
+
+
+def _release_freed_memory() -> None:
+    """Hand freed memory back to the system, since a worker lives on through later stages."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this call.
+    with suppress(AttributeError, OSError, TypeError):
+        ctypes.CDLL(None).malloc_trim(0)

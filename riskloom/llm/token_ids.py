@@ -2,6 +2,7 @@
 
 import json
 import re
+from functools import cached_property
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -14,7 +15,7 @@ from riskloom.llm.batches import byte_view, chunks, offsets_of, ranges
 from riskloom.llm.words import CACHED_BYTES, hash_spans
 
 # A worker remembers the ids of one part per slot, and starts afresh once it holds so many ids.
-CACHE_SLOTS, CACHE_IDS = 1 << 23, 1 << 24
+CACHE_SLOTS, CACHE_IDS = 1 << 21, 1 << 23
 # New parts go through the tokenizer in runs of this many.
 PARTS_PER_CALL = 256
 # The bytes with which a white-space character can start in UTF-8, besides those up to 0x20.
@@ -46,22 +47,27 @@ class TokenEncoder:
         # A byte-level vocabulary spells each byte as one character.
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._tokenizer: Tokenizer | None = None
+        self._ids, self._used = np.empty(0, self.id_type), 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts end to end, and their offsets."""
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self.definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-            self._ranked = self.ranks and tiktoken.Encoding(
-                "ranked", pat_str=PRE_TOKEN, mergeable_ranks=self.ranks, special_tokens={}
-            )
-            self._forget(0)
         blocks = [self._encode_block(texts[rows]) for rows in chunks(texts, CACHED_BYTES)]
         ids, counts = map(np.concatenate, zip(*blocks))
         return ids, offsets_of(counts)
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _ranked(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
+            "ranked", pat_str=PRE_TOKEN, mergeable_ranks=self.ranks, special_tokens={}
+        )
+
     def _forget(self, room: int) -> None:
         self._slots = np.zeros(CACHE_SLOTS, [("key", "u8"), ("start", "i4"), ("size", "i4")])
         self._ids, self._used = np.empty(max(CACHE_IDS, room), self.id_type), 0
@@ -70,7 +76,7 @@ class TokenEncoder:
         data, offsets = byte_view(texts)
         if not self.starts_word.any():
             return self._tokenise(data, offsets)
-        if self._used + len(data) > len(self._ids):
+        if self._used + len(data) >= len(self._ids):
             self._forget(len(data))
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
@@ -113,7 +119,7 @@ class TokenEncoder:
         return np.fromiter(chain.from_iterable(lists), self.id_type), counts
 
     def _ids_of(self, text: str) -> list[int]:
-        if self._ranked and len(text) <= MAX_RANKED_CHARS and not self.unranked.search(text):
+        if self.ranks and len(text) <= MAX_RANKED_CHARS and not self.unranked.search(text):
             return self._ranked.encode_ordinary(text)
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
