@@ -29,6 +29,8 @@ from riskloom.session import share
 # The hash that stands for the end of a text.
 END = np.uint64(0)
 SCORES = "n_tokens long, n_known long, base_score double, score double"
+# Text that a worker scores at once. Its arrays take 25 times that, beside the whole filter.
+PROBED_BYTES = 1 << 20
 SIZES = ("shard", "word_count", "types")
 
 CountOf = Callable[[np.ndarray], np.ndarray]
@@ -175,7 +177,7 @@ class BloomLanguageModel:
             def by_probing(texts: pa.Array) -> Columns:
                 return scorer.score(texts, shared.value.filter.counts, shared.value.exact)
 
-            return batches.annotate(docs, by_probing, SCORES, text)
+            return batches.annotate(docs, by_probing, SCORES, text, limit=PROBED_BYTES)
 
         def by_answers(texts: pa.Array, answers: pa.ListArray) -> Columns:
             keys, quantised, exact = (field.to_numpy() for field in answers.flatten().flatten())
