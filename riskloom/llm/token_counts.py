@@ -143,7 +143,7 @@ def count_tokens(
     segmenter = share(docs.sparkSession, TrieSegmenter(vocabulary))
 
     def count(texts: pa.Array) -> Columns:
-        split = pc.split_pattern(pc.if_else(pc.equal(texts, ""), None, texts), " ")
+        split, filled = pc.split_pattern(texts, " "), pc.binary_length(texts).to_numpy() > 0
         words = split.flatten().dictionary_encode()
         points, offsets = code_points(words.dictionary)
         points = np.insert(points, offsets[:-1], ord(WORD_START))
@@ -155,7 +155,8 @@ def count_tokens(
 
         def per_text(measure: np.ndarray) -> np.ndarray:
             per_word = np.add.reduceat(measure, offsets_of(parts)[:-1])
-            return np.bincount(owners, per_word[codes], len(texts)).astype(measure.dtype)
+            sums = np.bincount(owners, per_word[codes], len(texts))
+            return np.where(filled, sums, 0).astype(measure.dtype)
 
         return {
             "n_pre_tokens": per_text(np.ones_like(starts)),

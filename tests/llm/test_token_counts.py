@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from riskloom.llm.batches import code_points
+from riskloom.llm.batches import CHUNK_BYTES, code_points
 from riskloom.llm.queries import COUNTING_MODEL, tokenizer_file
 from riskloom.llm.token_counts import TrieSegmenter, UnigramVocabulary, count_tokens
 from tests.llm.corpora import ODD_ROWS, documents, prose
@@ -66,3 +66,9 @@ def test_documents_are_counted_whole_and_without_a_shuffle(spark):
         assert row.log_probability == pytest.approx(-sum(loss for loss, _ in words))
     assert count_tokens(documents(spark, [(1, None)]), vocabulary).first().n_tokens == 0
     assert count_tokens(documents(spark, []), vocabulary).collect() == []
+
+
+def test_later_chunks_of_a_batch_are_counted_like_the_first(spark):
+    rows = [(1, "b " * (CHUNK_BYTES // 2)), (2, "a a"), (3, ""), (4, "é")]
+    counted = count_tokens(documents(spark, rows).coalesce(1), UnigramVocabulary({"▁a": -1.0}))
+    assert [row.n_tokens for row in counted.drop("text").collect()[1:]] == [2, 0, 5]
