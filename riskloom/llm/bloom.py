@@ -40,7 +40,11 @@ class LogFrequencyFilter(NamedTuple):
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """Estimate each key's count as the middle of its level; 0 in a shard that is not held."""
-        levels, shard = np.zeros(len(keys), np.int32), shard_of(keys, self.shards)
+        return middle_of(self.levels(keys))
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """Return as one byte per key how many levels in a row hold it."""
+        levels, shard = np.zeros(len(keys), np.uint8), shard_of(keys, self.shards)
         alive = np.flatnonzero(np.isin(shard, self.held))
         place = self.held.searchsorted(shard[alive])
         starts, sizes = self.offsets[place], np.diff(self.offsets).astype(np.uint64)[place]
@@ -51,7 +55,12 @@ class LogFrequencyFilter(NamedTuple):
             if not len(alive):
                 break
             levels[alive] = level
-        return np.where(levels > 0, np.ldexp(0.75, levels) - 0.5, 0)
+        return levels
+
+
+def middle_of(levels: np.ndarray) -> np.ndarray:
+    """Return the mean of the counts that each level stands for."""
+    return np.where(levels > 0, np.ldexp(np.float64(0.75), levels) - 0.5, 0)
 
 
 def _probe(keys: np.ndarray, level: int, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,7 +1,7 @@
 """DataFrame steps that the corpus operators share. None of them runs Python on executors."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,6 +80,15 @@ def look_up(df: DataFrame, table: DataFrame, keys: Mapping[str, Column]) -> Data
     return joined.withColumns({c: found[c] for c in table.columns if c not in keys}).drop(name)
 
 
+def distinct_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the repeats of wide rows that ``keys`` tell apart. Only repeats are shuffled whole."""
+    name = unused_name(df, "_copies")
+    repeats = df.groupBy(*keys).agg(F.count("*").alias(name)).where(F.col(name) > 1)
+    marked = look_up(df, join_side(repeats), {key: F.col(key) for key in keys})
+    single = F.col(name).isNull()
+    return marked.where(single).union(marked.where(~single).distinct()).drop(name)
+
+
 def row_keys(id_col: str, text_col: str) -> dict[str, Column]:
     """Return keys that tell different rows apart and spread copies of a text over all tasks."""
     return {"row_id": F.col(id_col), "text_hash": F.xxhash64(text_of(text_col))}

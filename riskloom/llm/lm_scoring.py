@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -13,15 +14,16 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import batches
 from riskloom.llm.batches import Columns, from_blobs, offsets_of, run_bounds, to_blobs
-from riskloom.llm.bloom import LogFrequencyFilter, build_shard, shard_of
+from riskloom.llm.bloom import LogFrequencyFilter, build_shard, middle_of, shard_of
 from riskloom.llm.frames import (
+    distinct_rows,
+    join_side,
     look_up,
     materialise,
     named,
     row_keys,
     shard_count,
     text_of,
-    unused_name,
 )
 from riskloom.llm.words import count_within, hashed_words, scramble
 from riskloom.session import share
@@ -32,6 +34,7 @@ SCORES = "n_tokens long, n_known long, base_score double, score double"
 # Text that a worker scores at once. Its arrays take 25 times that, beside the whole filter.
 PROBED_BYTES = 1 << 20
 SIZES = ("shard", "word_count", "types")
+ROW = ("row_id", "text_hash")
 
 CountOf = Callable[[np.ndarray], np.ndarray]
 
@@ -43,7 +46,8 @@ class NgramSettings:
     Each order is mixed into the estimate of the order below with the weight
     ``mixing * c / (c + prior)``, where c counts its context. The lowest is the add-one unigram.
     With 12 ``bits_per_entry``, about 1% of probes answer yes wrongly. One shard of the filter is
-    built for every ``shard_bytes`` of training text.
+    built for every ``shard_bytes`` of training text. A filter too large to broadcast is asked by
+    blocks of about ``block_bytes`` of text.
     """
 
     order: int = 2
@@ -51,6 +55,7 @@ class NgramSettings:
     prior: float = 8.0
     bits_per_entry: int = 12
     shard_bytes: int = 8 << 20
+    block_bytes: int = 4 << 20
 
 
 class _Scorer(NamedTuple):
@@ -179,44 +184,66 @@ class BloomLanguageModel:
 
             return batches.annotate(docs, by_probing, SCORES, text, limit=PROBED_BYTES)
 
-        def by_answers(texts: pa.Array, answers: pa.ListArray) -> Columns:
-            keys, quantised, exact = (field.to_numpy() for field in answers.flatten().flatten())
-            keys, at = np.unique(keys.view(np.uint64), return_index=True)
-            return scorer.score(
-                texts, partial(_find, keys, quantised[at]), partial(_find, keys, exact[at])
-            )
-
-        keys, name = row_keys(id_col, text_col), unused_name(docs, "_answers")
-        answers = self._ask_shards(docs.select(*named(keys), text.alias("text")), name)
-        answered = look_up(docs, answers, keys)
-        return batches.annotate(answered, by_answers, SCORES, text, F.col(name)).drop(name)
-
-    def _ask_shards(self, texts: DataFrame, name: str) -> DataFrame:
-        """Give each text the counts of its n-grams. Each distinct n-gram is probed only once."""
-        order, shards = self.scorer.settings.order, self.shards
-
-        def ngrams(chunk: pa.Array) -> Columns:
-            keys, offsets = _ngram_keys(chunk, order)
-            keys, _, offsets = count_within(np.column_stack(keys).ravel(), offsets * order)
-            fields = keys.view(np.int64), shard_of(keys, shards)
-            asked = pa.StructArray.from_arrays(fields, ["key", "shard"])
-            return {"asked": pa.ListArray.from_arrays(offsets, asked)}
-
-        def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-            rows, keys = shard.to_pylist(), asked["key"].to_numpy().view(np.uint64)
-            counts = _Counts.of(map(itemgetter(*SIZES), rows), rows, shards)
-            found = {"quantised": counts.filter.counts(keys), "exact": counts.exact(keys)}
-            return pa.table({"key": asked["key"]} | found)
-
-        schema = "asked array<struct<key:long,shard:long>>"
-        asked = batches.annotate(texts, ngrams, schema, F.col("text"))
-        asked = asked.select("row_id", "text_hash", F.inline("asked")).distinct()
-        by_shard = asked.select("shard", "key").distinct().groupBy("shard")
-        answers = by_shard.cogroup(self.table.groupBy("shard")).applyInArrow(
-            answer, "key long, quantised double, exact long"
-        )
-        listed = F.collect_list(F.struct("key", "quantised", "exact")).alias(name)
-        return asked.join(materialise(answers), "key").groupBy("row_id", "text_hash").agg(listed)
+        keys = row_keys(id_col, text_col)
+        scores = self._score_in_blocks(docs.select(*named(keys), text.alias("text")))
+        return look_up(docs, join_side(materialise(scores)), keys)
+
+    def _score_in_blocks(self, texts: DataFrame) -> DataFrame:
+        """Score the distinct rows in bounded blocks, each of which asks once for an n-gram.
+
+        A block sends each shard one row of packed keys. The answers keep their order, so they
+        return without the keys.
+        """
+        scorer, shards, settings = self.scorer, self.shards, self.scorer.settings
+        schema = f"{texts.select(*ROW).schema.toNullable().toDDL()}, {SCORES}"
+
+        def wanted(texts: pa.Array) -> np.ndarray:
+            keys = np.sort(np.concatenate(_ngram_keys(texts, settings.order)[0]))
+            return keys[run_bounds(keys)[:-1]]
+
+        def ask(block: pa.RecordBatch) -> Columns:
+            parts, bounds = _by_shard(wanted(block["text"]), shards)
+            return parts | {"block": np.full(len(bounds) - 1, block["block"][0].as_py())}
+
+        def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+            texts, answers = block["text"].combine_chunks(), answers.sort_by("shard")
+            keys = wanted(texts)
+            quantised = middle_of(from_blobs(answers["levels"].combine_chunks(), np.uint8)[0])
+            exact = from_blobs(answers["exact"].combine_chunks(), np.int64)[0]
+            counts = partial(_find, keys, quantised), partial(_find, keys, exact)
+            return pa.table({key: block[key] for key in ROW} | scorer.score(texts, *counts))
+
+        count = shard_count(texts, settings.block_bytes)
+        block = F.pmod(F.xxhash64(*ROW), F.lit(count))
+        blocks = distinct_rows(texts, ROW).withColumn("block", block)
+        asked = batches.map_groups(blocks, ["block"], ask, "shard long, block long, keys binary")
+        answers = self._answer(asked).groupBy("block")
+        return blocks.groupBy("block").cogroup(answers).applyInArrow(score, schema)
+
+    def _answer(self, asked: DataFrame) -> DataFrame:
+        """Stream the questions past their shard, which sorts before them, however many they are."""
+        shards = self.shards
+
+        def answer(rows: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            counts = _Counts.of([], [], shards)
+            for batch in rows:
+                for start, stop in pairwise(run_bounds(batch["shard"].to_numpy()).tolist()):
+                    run = batch[start:stop]
+                    if not run["block"][0].is_valid:
+                        shard, run = run[:1].to_pylist(), run[1:]
+                        counts = _Counts.of(map(itemgetter(*SIZES), shard), shard, shards)
+                    keys, offsets = from_blobs(run["keys"], np.uint64)
+                    yield {
+                        "shard": run["shard"],
+                        "block": run["block"],
+                        "levels": to_blobs(counts.filter.levels(keys), offsets),
+                        "exact": to_blobs(counts.exact(keys), offsets),
+                    }
+
+        rows = self.table.unionByName(asked, allowMissingColumns=True)
+        rows = rows.repartition("shard").sortWithinPartitions("shard", F.asc_nulls_first("block"))
+        schema = "shard long, block long, levels binary, exact binary"
+        return batches.map_batches(rows, answer, schema)
 
 
 def _ngram_keys(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -230,16 +257,18 @@ def _ngram_keys(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarr
     return keys, offsets
 
 
+def _by_shard(sorted_keys: np.ndarray, shards: int) -> tuple[Columns, np.ndarray]:
+    """Pack the keys into one row per shard, and return the rows' offsets too."""
+    shard = shard_of(sorted_keys, shards)
+    bounds = run_bounds(shard)
+    return {"shard": shard[bounds[:-1]], "keys": to_blobs(sorted_keys, bounds)}, bounds
+
+
 def _partial_counts(keys: np.ndarray, order: int, shards: int) -> Columns:
     keys, counts = np.unique(keys, return_counts=True)
-    shard = shard_of(keys, shards)
-    bounds = run_bounds(shard)
-    return {
-        "shard": shard[bounds[:-1]],
-        "n": np.full(len(bounds) - 1, order),
-        "keys": to_blobs(keys, bounds),
-        "counts": to_blobs(counts.astype(np.uint32), bounds),
-    }
+    parts, bounds = _by_shard(keys, shards)
+    counts = to_blobs(counts.astype(np.uint32), bounds)
+    return parts | {"n": np.full(len(bounds) - 1, order), "counts": counts}
 
 
 def _shard_row(parts: pa.RecordBatch, bits_per_entry: int) -> Columns:

@@ -26,7 +26,7 @@ ODD_ROWS: list[Row] = [
 ]
 # Names that the operators use on the way or for their results.
 CLASHING_COLUMNS = (
-    *("_fields", "_found", "_leads", "_matched", "_repeated", "_answers", "_accepted", "_redacted"),
+    *("_fields", "_found", "_leads", "_matched", "_repeated", "_copies", "_accepted", "_redacted"),
     *("row_id", "text_hash", "key", "shard", "count", "Score", "spans", "item_id", "host", "token"),
 )
 

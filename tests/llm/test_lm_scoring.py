@@ -61,11 +61,25 @@ def test_scores_equal_those_from_exact_counts_when_the_filter_is_roomy(spark):
         assert (row.base_score, row.score) == pytest.approx((base, score))
 
 
-def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, without_broadcasts):
-    docs = documents(spark, corpus())
-    model = BloomLanguageModel.fit(docs.limit(40), NgramSettings(order=3, shard_bytes=500))
+def test_the_counts_of_very_frequent_keys_keep_their_size():
+    counts = 2 ** np.arange(50)
+    keys = np.random.default_rng(0).integers(0, 2**64, len(counts), np.uint64)
+    words = build_shard(keys, counts, bits_per_entry=4096)
+    bloom = LogFrequencyFilter(words, np.array([0, len(words)]), np.array([0]), 1)
+    assert bloom.counts(keys).tolist() == list(map(middle_of_level, counts))
+
+
+# With one byte of text for each, most shards hold nothing.
+@pytest.mark.parametrize("training_rows, shard_bytes", [(40, 500), (3, 1)])
+def test_a_filter_too_large_to_broadcast_gives_the_same_scores(
+    spark, without_broadcasts, training_rows, shard_bytes
+):
+    docs = documents(spark, corpus()).selectExpr("*", "1 AS block")
+    settings = NgramSettings(order=3, shard_bytes=shard_bytes, block_bytes=5000)
+    model = BloomLanguageModel.fit(docs.limit(training_rows), settings)
     assert model.shards > 1
     assert_same_rows(model.score(docs, max_broadcast_bytes=0), model.score(docs))
+    assert model.score(documents(spark, []), max_broadcast_bytes=0).collect() == []
 
 
 def test_word_order_matters_to_the_model_but_not_to_the_base(spark):
