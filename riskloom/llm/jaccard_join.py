@@ -7,10 +7,13 @@
    therefore searched only by itself and by the cells with which it shares a prefix shingle.
 5. Each search is a T-occurrence query on the cell's inverted lists. Tasks pass on link counts
    and a spanning forest, never the pairs.
+
+Deduplication needs the components but not every link. It first connects the *cores* of large groups
+through one hub cell each, and then leaves out the searches within a core.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,7 +65,7 @@ class JaccardJoin:
         ``component_id`` is the smallest id reachable by links, null if all those ids are.
         ``n_links`` counts the other rows that the row links with directly.
         """
-        rows = self._linked_rows(docs).withColumnRenamed("row_id", self.id_col)
+        rows = self._linked_rows(docs, self._all_links).withColumnRenamed("row_id", self.id_col)
         component_id = F.col("leader.row_id").alias("component_id")
         return rows.select(self.id_col, "n_shingles", component_id, "n_links")
 
@@ -71,8 +74,9 @@ class JaccardJoin:
         keys = row_keys(self.id_col, self.text_col)
         leads = F.struct("leader.row_id", "leader.text_hash") == F.struct(*keys)
         fate = unused_name(docs, "_leads")
-        linked = self._linked_rows(docs).where("n_links > 0").groupBy(*keys, leads.alias(fate))
-        surplus = join_side(linked.count().where(~F.col(fate) | (F.col("count") > 1)).drop("count"))
+        linked = self._linked_rows(docs, self._spanning_links).where("n_links > 0")
+        fates = linked.groupBy(*keys, leads.alias(fate)).count()
+        surplus = join_side(fates.where(~F.col(fate) | (F.col("count") > 1)).drop("count"))
         judged = look_up(docs, surplus, keys)
         kept = judged.where(F.col(fate).isNull())
         if surplus.where(F.col(fate)).count():
@@ -80,7 +84,7 @@ class JaccardJoin:
             kept = kept.union(repeats)
         return kept.drop(fate)
 
-    def _linked_rows(self, docs: DataFrame) -> DataFrame:
+    def _linked_rows(self, docs: DataFrame, link: Callable[[DataFrame], DataFrame]) -> DataFrame:
         keys = named(row_keys(self.id_col, self.text_col))
         texts = docs.select(*keys, text_of(self.text_col).alias("text"))
         rows = batches.annotate(texts, self._sets, "set_id long, n_shingles long", F.col("text"))
@@ -89,17 +93,13 @@ class JaccardJoin:
         sets = rows.where("n_shingles > 0").groupBy("set_id", "n_shingles")
         sets = checkpoint(sets.agg(F.count("*").alias("copies"), F.min(identity).alias("leader")))
 
-        linkable = self._shingles_of(texts, self._sieve(texts, sets))
-        schema = "set_id long, parent long, links long"
-        found = batches.map_groups(self._tiles(linkable), ["target", "part"], self._search, schema)
-        found = checkpoint(found)
-        roots = connected_components(found.selectExpr("set_id AS a", "parent AS b"))
+        found = link(self._shingles_of(texts, self._sieve(texts, sets)))
         links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
         linked = checkpoint(
             sets.join(links, "set_id", "left")
             .withColumn("n_links", F.zeroifnull("links") + F.col("copies") - 1)
             .where("n_links > 0")
-            .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+            .join(_roots(found), "set_id", "left")
             .select("set_id", "n_links", "leader", F.coalesce("root", "set_id").alias("root"))
         )
         leaders = join_side(linked.groupBy("root").agg(F.min("leader").alias("leader")))
@@ -150,11 +150,38 @@ class JaccardJoin:
         rows = batches.annotate(rows, self._sets, "shingles array<long>", F.col("text"))
         return checkpoint(rows.select("set_id", "copies", "shingles").dropDuplicates(["set_id"]))
 
-    def _cells(self, sets: DataFrame) -> DataFrame:
-        """Give each set its ``prefix`` and a ``cell``, in which heavier cells sort later.
+    def _all_links(self, sets: DataFrame) -> DataFrame:
+        """Find every link exactly once."""
+        cells = self._cells(self._homes(sets))
+        return self._links_between(sets, cells, _neighbours(cells))
+
+    def _spanning_links(self, sets: DataFrame) -> DataFrame:
+        """Find enough links to connect every component.
 
-        Sets go to the home of their smallest shingle, and a crowded home is split evenly.
+        A cell's hub is the heaviest cell of a crowded home with which it shares a prefix shingle.
         """
+        cells = self._cells(self._homes(sets))
+        crowded = cells.where("crowded")
+        if not crowded.count():
+            return self._links_between(sets, cells, _neighbours(cells))
+        hubs = join_side(_holders(crowded).groupBy("shingle").agg(F.max("cell").alias("hub")))
+        spokes = _holders(cells).join(hubs, "shingle").groupBy("cell")
+        first = self._links_between(sets, cells, spokes.agg(F.max("hub").alias("target")))
+        homed = cells.join(self._cores(cells, _roots(first)), "set_id", "left")
+        cells = self._cells(homed.withColumn("home", F.coalesce("core", "home")))
+        pairs = _neighbours(cells.where("core IS NULL")).union(_neighbours_of_cores(cells))
+        return first.union(self._links_between(sets, cells, pairs))
+
+    def _cores(self, cells: DataFrame, roots: DataFrame) -> DataFrame:
+        """Name the ``core`` of the sets that are known to be connected and overflow a cell."""
+        members = roots.selectExpr("stack(2, set_id, root, root, root) AS (set_id, core)")
+        members = members.distinct().join(cells.select("set_id", "weight"), "set_id")
+        totals = members.groupBy("core").agg(F.sum("weight").alias("total"))
+        large = join_side(totals.where(F.col("total") > self.cell_shingles))
+        return join_side(members.join(large, "core").select("set_id", "core"))
+
+    def _homes(self, sets: DataFrame) -> DataFrame:
+        """Give each set its ``prefix``, its ``weight`` and, as ``home``, its smallest shingle."""
         postings = sets.select("set_id", F.explode("shingles").alias("shingle"))
         counts = join_side(postings.groupBy("shingle").count().where(F.col("count") > RARE_SETS))
         rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
@@ -162,30 +189,29 @@ class JaccardJoin:
         common = F.coalesce("all", F.array())
         rare, length = F.array_except("shingles", common), self._spare(F.size("shingles")) + 1
         mostly_common = F.size("shingles") - F.size(common) < length
-        homed = sets.join(join_side(frequent, 16 * F.size("all")), "set_id", "left").select(
+        return sets.join(join_side(frequent, 16 * F.size("all")), "set_id", "left").select(
             "set_id",
             F.slice(F.concat(rare, common), 1, length.cast("int")).alias("prefix"),
             F.array_min(F.when(mostly_common, common).otherwise(F.col("shingles"))).alias("home"),
             (F.size("shingles") + SET_WEIGHT).alias("weight"),
         )
+
+    def _cells(self, homed: DataFrame) -> DataFrame:
+        """Give each set a ``cell``; heavier ones sort later. A ``crowded`` home is split evenly."""
         homes = join_side(homed.groupBy("home").agg(F.sum("weight").alias("total")))
         parts = F.ceil(F.col("total") / self.cell_shingles)
         cell = F.struct(
             F.ceil(F.col("total") / parts).alias("weight"),
             F.xxhash64("home", F.pmod("set_id", parts)).alias("id"),
         )
-        return checkpoint(homed.join(homes, "home").select("set_id", "prefix", cell.alias("cell")))
+        placed = homed.join(homes, "home").withColumns({"cell": cell, "crowded": parts > 1})
+        return checkpoint(placed.drop("total"))
 
-    def _tiles(self, sets: DataFrame) -> DataFrame:
-        """Deal the sets into tiles: one indexed cell and a bounded part of those that search it.
+    def _links_between(self, sets: DataFrame, cells: DataFrame, pairs: DataFrame) -> DataFrame:
+        """Have each ``cell`` of ``pairs`` search its ``target``.
 
-        Of two cells the lighter searches the heavier, so every pair of sets meets at most once.
+        A task takes one tile: an indexed cell and a bounded part of those that search it.
         """
-        cells = self._cells(sets)
-        holders = cells.select(F.explode("prefix").alias("shingle"), "cell").distinct()
-        neighbours = holders.join(holders.withColumnRenamed("cell", "target"), "shingle")
-        neighbours = neighbours.where("cell < target").select("cell", "target")
-        pairs = neighbours.union(cells.selectExpr("cell", "cell AS target")).distinct()
         load = F.sum("cell.weight").over(Window.partitionBy("target")) / self.cell_shingles
         pairs = pairs.withColumn("part", F.pmod("cell.id", F.ceil(load)))
         roles = "stack(2, cell.id, true, target.id, false) AS (cell, searches)"
@@ -193,7 +219,9 @@ class JaccardJoin:
         routes = routes.groupBy("cell", "target", "part").agg(F.max("searches").alias("searches"))
         routed = cells.selectExpr("set_id", "cell.id AS cell").join(join_side(routes), "cell")
         routed = routed.withColumn("indexed", F.expr("cell = target")).drop("cell")
-        return sets.join(join_side(routed), "set_id")
+        tiles = sets.join(join_side(routed), "set_id")
+        schema = "set_id long, parent long, links long"
+        return checkpoint(batches.map_groups(tiles, ["target", "part"], self._search, schema))
 
     def _search(self, tile: pa.RecordBatch) -> Columns:
         """Return for each linked set of a tile how many rows it links with, and its tree."""
@@ -220,6 +248,36 @@ class JaccardJoin:
         return {"set_id": set_ids[linked], "parent": parents[trees][linked], "links": links[linked]}
 
 
+def _holders(cells: DataFrame, *carried: str) -> DataFrame:
+    return cells.select(F.explode("prefix").alias("shingle"), "cell", *carried).distinct()
+
+
+def _neighbours(cells: DataFrame) -> DataFrame:
+    """Pair each cell with itself and with the heavier ones that share a prefix shingle."""
+    holders = _holders(cells)
+    pairs = holders.join(holders.withColumnRenamed("cell", "target"), "shingle")
+    pairs = pairs.where("cell < target").select("cell", "target")
+    return pairs.union(cells.selectExpr("cell", "cell AS target")).distinct()
+
+
+def _neighbours_of_cores(cells: DataFrame) -> DataFrame:
+    """Pair the cells of each core with those outside it that share a prefix shingle.
+
+    A cell first meets whole cores, so the pairs within one are never formed.
+    """
+    holders = _holders(cells, "core")
+    inner = holders.dropna(subset="core").selectExpr("shingle", "core AS met", "cell AS other")
+    meetings = holders.join(inner.select("shingle", "met").distinct(), "shingle")
+    pairs = meetings.where("core IS NULL OR core < met").join(inner, ["shingle", "met"])
+    return pairs.selectExpr("least(cell, other) cell", "greatest(cell, other) target").distinct()
+
+
+def _roots(found: DataFrame) -> DataFrame:
+    """Map the linked sets to their component's smallest, which is itself left out."""
+    roots = connected_components(found.selectExpr("set_id AS a", "parent AS b"))
+    return roots.withColumnRenamed("node", "set_id")
+
+
 def _postings(shingles: np.ndarray, offsets: np.ndarray, ceiling: int, buckets: int) -> Columns:
     """Pack a chunk's shingles up to ``ceiling`` by bucket, each once, with its owner or SHARED."""
     sieved = shingles <= ceiling

@@ -78,8 +78,23 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert Counter(row[:2] for row in kept.collect()) == Counter({copies[1], *ODD_ROWS})
 
 
+def test_large_groups_keep_one_row_however_they_are_bridged(spark):
+    random = Random(6)
+    chain = prose(random, 400).split()
+    # Crowds on a chain: the first two are bridged by stepping stones, and the third only overlaps.
+    crowds = [" ".join(chain[start : start + 120]) for start in (0, 36, 60)]
+    texts = [edited(random, crowd, 1) for crowd in crowds for _ in range(30)]
+    texts += [" ".join(chain[start : start + 120]) for start in (9, 18, 27)]
+    rows = [*enumerate(texts, 1000), *(row for row in awkward_corpus() if row not in ODD_ROWS)]
+    leaders = {leader for _, _, leader, _ in brute_force(rows)}
+    assert {leader for leader in leaders if leader >= 1000} == {1000, 1060}
+    kept = JaccardJoin(cell_shingles=1500).deduplicate(documents(spark, rows))
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(leaders)
+
+
 def test_an_empty_table_has_no_components(spark):
     assert JaccardJoin().components(documents(spark, [])).collect() == []
+    assert JaccardJoin().deduplicate(documents(spark, [])).collect() == []
 
 
 def test_a_shuffled_path_contracts_to_its_smallest_node(spark):
