@@ -54,7 +54,7 @@ def annotate(
     def per_chunk(*arrays: pa.Array) -> pa.Array:
         results = (compute(*(a[rows] for a in arrays)) for rows in chunks(arrays[0], limit))
         structs = pa.concat_arrays([as_batch(r, arrow_schema).to_struct_array() for r in results])
-        _release_freed_memory()
+        release_freed_memory()
         return structs
 
     # The mark keeps the optimizer from running the function again inside a later filter.
@@ -69,9 +69,9 @@ def map_batches(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def per_partition(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _release_freed_memory()
+        release_freed_memory()
         yield from (as_batch(columns, arrow_schema) for columns in compute(rows))
-        _release_freed_memory()
+        release_freed_memory()
 
     return df.mapInArrow(per_partition, schema)
 
@@ -151,15 +151,15 @@ def word_view(data: np.ndarray, padding: int = 0) -> np.ndarray:
     return np.ndarray(len(data) + padding, ">u8", padded, strides=(1,))
 
 
-def _prefer_small_batches(df: DataFrame) -> None:
-    """Have both sides buffer only two chunks, unless the session has chosen a size."""
-    if df.sparkSession.conf.get(BATCH_SETTING, None) is None:
-        df.sparkSession.conf.set(BATCH_SETTING, str(2 * CHUNK_BYTES))
-
-
-def _release_freed_memory() -> None:
-    """Hand freed memory back to the system, since a worker lives on through later stages."""
+def release_freed_memory() -> None:
+    """Hand freed memory back to the system, since the process lives on through later stages."""
     pa.default_memory_pool().release_unused()
     # Only the GNU C library has this call.
     with suppress(AttributeError, OSError, TypeError):
         ctypes.CDLL(None).malloc_trim(0)
+
+
+def _prefer_small_batches(df: DataFrame) -> None:
+    """Have both sides buffer only two chunks, unless the session has chosen a size."""
+    if df.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        df.sparkSession.conf.set(BATCH_SETTING, str(2 * CHUNK_BYTES))

@@ -164,7 +164,7 @@ class JaccardJoin:
         crowded = cells.where("crowded")
         if not crowded.count():
             return self._links_between(sets, cells, _neighbours(cells))
-        hubs = join_side(_holders(crowded).groupBy("shingle").agg(F.max("cell").alias("hub")))
+        hubs = _holders(crowded).groupBy("shingle").agg(F.max("cell").alias("hub")).hint("merge")
         spokes = _holders(cells).join(hubs, "shingle").groupBy("cell")
         first = self._links_between(sets, cells, spokes.agg(F.max("hub").alias("target")))
         homed = cells.join(self._cores(cells, _roots(first)), "set_id", "left")
@@ -178,7 +178,7 @@ class JaccardJoin:
         members = members.distinct().join(cells.select("set_id", "weight"), "set_id")
         totals = members.groupBy("core").agg(F.sum("weight").alias("total"))
         large = join_side(totals.where(F.col("total") > self.cell_shingles))
-        return join_side(members.join(large, "core").select("set_id", "core"))
+        return members.join(large, "core").select("set_id", "core")
 
     def _homes(self, sets: DataFrame) -> DataFrame:
         """Give each set its ``prefix``, its ``weight`` and, as ``home``, its smallest shingle."""
@@ -189,7 +189,7 @@ class JaccardJoin:
         common = F.coalesce("all", F.array())
         rare, length = F.array_except("shingles", common), self._spare(F.size("shingles")) + 1
         mostly_common = F.size("shingles") - F.size(common) < length
-        return sets.join(join_side(frequent, 16 * F.size("all")), "set_id", "left").select(
+        return sets.join(frequent.hint("merge"), "set_id", "left").select(
             "set_id",
             F.slice(F.concat(rare, common), 1, length.cast("int")).alias("prefix"),
             F.array_min(F.when(mostly_common, common).otherwise(F.col("shingles"))).alias("home"),

@@ -56,6 +56,7 @@ class RetrievalPacker:
         encoder = TokenEncoder(self.tokenizer_path)
         id_type = np.promote_types(encoder.id_type, np.min_scalar_type(self.separator))
         encoder = share(docs.sparkSession, encoder)
+        batches.release_freed_memory()
 
         def prepare(rows: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             topic_bytes = statistics.value.topic_bytes
