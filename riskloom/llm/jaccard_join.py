@@ -25,7 +25,15 @@ from riskloom.llm import batches
 from riskloom.llm.batches import Columns, from_blobs, owners_of, run_bounds, to_blobs
 from riskloom.llm.components import connected_components
 from riskloom.llm.divide_skip import InvertedLists
-from riskloom.llm.frames import join_side, look_up, named, row_keys, text_of, unused_name
+from riskloom.llm.frames import (
+    join_side,
+    look_up,
+    materialise,
+    named,
+    row_keys,
+    text_of,
+    unused_name,
+)
 from riskloom.llm.words import hash_each, shingle_sets
 from riskloom.sources.storage import checkpoint
 
@@ -140,7 +148,7 @@ class JaccardJoin:
         counts = batches.map_groups(buckets, ["bucket"], _count_private, "set_id long, private int")
         private = counts.groupBy("set_id").agg(F.sum("private").alias("private"))
         sets = sets.join(private, "set_id", "left")
-        return sets.where(F.zeroifnull("private") <= self._spare(F.col("n_shingles")))
+        return materialise(sets.where(F.zeroifnull("private") <= self._spare(F.col("n_shingles"))))
 
     def _shingles_of(self, texts: DataFrame, sets: DataFrame) -> DataFrame:
         """Fetch the shingles of each set from one of its rows."""
