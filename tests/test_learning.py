@@ -1,6 +1,8 @@
 """Cross-validation, elimination, tuning and explanations, on rows with a planted signal."""
 
 import math
+import threading
+import time
 from dataclasses import asdict, replace
 from itertools import permutations
 
@@ -13,7 +15,7 @@ from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from riskloom.ml.boosting import Sample
-from riskloom.ml.encoders import TargetEncoder
+from riskloom.ml.encoders import OrdinalEncoder, TargetEncoder
 from riskloom.ml.examples import CODE_FOLD, WEIGHT, InputAssembler, Preprocessor
 from riskloom.ml.imputers import NumericImputer
 from riskloom.ml.learners import (
@@ -27,7 +29,8 @@ from riskloom.ml.sample_fits import SampledFolds, shared_sample
 from riskloom.ml.selection import eliminate, select_inputs
 from riskloom.ml.trees import TreeEnsemble
 from riskloom.ml.tuning import SEARCH_SPACE, Search, best_trial, remembered
-from riskloom.ml.validation import cross_validate, prepare_folds, validation_auc
+from riskloom.ml.validation import cross_validate, fit_folds, prepare_folds, validation_auc
+from riskloom.sources.storage import checkpoint
 from tests.support import assert_same_rows, brute_force_auc, to_pandas
 
 SMALL = BoostingSettings(max_depth=2, tree_count=3, learning_rate=0.3, column_fraction=1.0)
@@ -228,3 +231,41 @@ def test_contributions_equal_shapley_values_over_all_orders(spark, rows, tmp_pat
     assert importance.split_count.sum() == sum(node.left_child >= 0 for node in nodes.values())
     assert importance.gain_share.sum() == pytest.approx(1)
     assert importance.loc["unused"].tolist() == [4, 0, 0]
+
+
+def test_encodings_share_one_compact_copy_and_give_the_vectors_of_separate_runs(rows, monkeypatch):
+    def crossed(*stages):
+        pipeline = Pipeline(stages=[NumericImputer(inputCols=["c"]), *stages, ASSEMBLER])
+        return Preprocessor(pipeline, "key", "y", seed=1, cross_fit=True)
+
+    def store(df):
+        stored.append(dict(df.dtypes)["features"])
+        return checkpoint(df)
+
+    table = rows.selectExpr("key", "y", "b", "string(nullif(key % 7, 3)) AS kind", "b AS c")
+    encodings = [
+        [OrdinalEncoder(inputCols=["kind"], keyCol="key")],
+        [TargetEncoder(inputCols=["kind"], keyCol="key", labelCol="y", foldCol=CODE_FOLD)],
+    ]
+    stored, is_training = [], F.col("key") < 1_000
+    monkeypatch.setattr("riskloom.ml.examples.checkpoint", store)
+    shared = crossed().examples_per_encoding(table, is_training, ["kind"], encodings)
+    assert stored == ["array<float>"]
+    for found, stages in zip(shared, encodings, strict=True):
+        alone = crossed(*stages).examples(table, is_training)
+        assert found.inputs == alone.inputs == ["b", "kind", "c"]
+        assert found.training.collect() == alone.training.collect()
+        unstored = found.preprocessing.transform(table.where(~is_training))
+        expected = dict(unstored.select("key", "features").collect())
+        assert dict(found.held_out.select("key", "features").collect()) == expected
+
+
+def test_folds_too_large_to_cache_together_are_fitted_in_turn(folds, monkeypatch):
+    class Probe(MajorityClassifier):
+        def _fit(self, dataset):
+            time.sleep(0.3)
+            return threading.get_ident()
+
+    assert len(set(fit_folds(folds, Probe()))) > 1
+    monkeypatch.setattr("riskloom.ml.validation.CACHED_VALUES_PER_CORE", 1)
+    assert len(set(fit_folds(folds, Probe()))) == 1
