@@ -13,6 +13,11 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_COMPRESSED = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": 500_000,
+}
 # Spark reads a quoted empty text as null unless some other text is declared to mean null.
 _NULL_TOKEN = "\x00null\x00"
 _FILE = "_metadata.file_path"
@@ -55,9 +60,13 @@ def read_csv(
     return rows.withColumns({name: F.expr(f"nanvl({quote(name)}, NULL)") for name in reals})
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` to a new folder in the form that ``read_csv`` reads; nulls are empty fields."""
-    df.write.options(**_DIALECT, nullValue="", emptyValue='""').csv(path)
+def write_csv(df: DataFrame, path: str, compressed: bool = False) -> None:
+    """Write ``df`` to a new folder in the form that ``read_csv`` reads; nulls are empty fields.
+
+    A ``compressed`` file is read by one task, so each holds a bounded number of records.
+    """
+    options = _DIALECT | (_COMPRESSED if compressed else {})
+    df.write.options(**options, nullValue="", emptyValue='""').csv(path)
 
 
 def _files_with_open_quotes(spark: SparkSession, path: str) -> list[str]:

@@ -190,3 +190,16 @@ def test_one_gap_or_word_changes_the_inferred_type(spark):
     types = [row.inferred_type for row in inferred]
     assert types == ["bigint", "double", "string", "double", "double"]
     assert [row.missing_count for row in inferred] == [0, 1, 0, 2, 0]
+
+
+def test_compressed_csv_is_smaller_and_gives_the_same_rows(spark, tmp_path):
+    # Made up for the test: texts that need quoting, in the first of two files only.
+    awkward = "get(array('', ' ', 'a \"b\", c', 'l1\\nl2', '😀'), int(id))"
+    df = spark.range(4_000, numPartitions=2).selectExpr("id", "'Active' AS s", f"{awkward} AS t")
+    sizes = []
+    for compressed in (False, True):
+        folder = tmp_path / str(compressed)
+        write_csv(df, str(folder), compressed)
+        assert sorted(read_csv(spark, str(folder), df.schema).collect()) == df.collect()
+        sizes.append(sum(file.stat().st_size for file in folder.glob("part-*")))
+    assert sizes[1] < sizes[0] / 2
