@@ -29,7 +29,13 @@ from riskloom.ml.sample_fits import SampledFolds, shared_sample
 from riskloom.ml.selection import eliminate, select_inputs
 from riskloom.ml.trees import TreeEnsemble
 from riskloom.ml.tuning import SEARCH_SPACE, Search, best_trial, remembered
-from riskloom.ml.validation import cross_validate, fit_folds, prepare_folds, validation_auc
+from riskloom.ml.validation import (
+    cross_validate,
+    fit_folds,
+    prepare_folds,
+    prepare_shared_folds,
+    validation_auc,
+)
 from riskloom.sources.storage import checkpoint
 from tests.support import assert_same_rows, brute_force_auc, to_pandas
 
@@ -269,3 +275,19 @@ def test_folds_too_large_to_cache_together_are_fitted_in_turn(folds, monkeypatch
     assert len(set(fit_folds(folds, Probe()))) > 1
     monkeypatch.setattr("riskloom.ml.validation.CACHED_VALUES_PER_CORE", 1)
     assert len(set(fit_folds(folds, Probe()))) == 1
+
+
+def test_tables_of_the_same_rows_share_one_fitted_preprocessing_per_fold(rows):
+    class CountingImputer(NumericImputer):
+        def _fit(self, dataset):
+            sizes.append(dataset.count())
+            return super()._fit(dataset)
+
+    sizes, narrow = [], rows.select("key", "y", "b")
+    pipeline = Pipeline(stages=[CountingImputer(inputCols=["b"]), ASSEMBLER])
+    filling = Preprocessor(pipeline, "key", "y", seed=1)
+    few, many = prepare_shared_folds([narrow, rows], filling)
+    assert sizes == [1_000] * 3 and [fold.inputs for fold in few] == [["b"]] * 3
+    for shared, alone in zip(many, prepare_folds(rows, filling), strict=True):
+        assert shared.training.collect() == alone.training.collect()
+        assert shared.held_out.collect() == alone.held_out.collect()
