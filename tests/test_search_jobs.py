@@ -1,5 +1,7 @@
 """The jobs that fit many models, run end to end with small budgets on the small tables."""
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline
@@ -7,7 +9,7 @@ from pyspark.ml import Pipeline
 from riskloom.ml.examples import InputAssembler, Preprocessor
 from riskloom.ml.learners import BoostingSettings
 from riskloom.ml.stage import save_model
-from riskloom.ml.tuning import SEARCH_SPACE, Range, Search
+from riskloom.ml.tuning import SEARCH_SPACE, Range, Search, Trial
 from riskloom.ml.validation import prepare_folds
 from riskloom.plans import final_model, selection, training
 from riskloom.plans.feature_tables import with_history
@@ -199,3 +201,22 @@ class TestReportsOnAPlantedSignal:
         assert trials.count() == 3 and best.mean_validation_auc > 0.85
         saved = DefaultModel.load(spark, str(tmp_path / "model")).classifier
         assert (saved.getNumTrees, saved.getStepSize()) == (best.tree_count, best.learning_rate)
+
+    def test_the_untuned_report_runs_beside_the_search_and_ends_before_the_model_is_saved(
+        self, spark, tiny_dir, tmp_path, monkeypatch
+    ):
+        def search(*_):
+            both_running.wait()
+            return [Trial(STUMPS, 0.9)]
+
+        def failing_report(*_):
+            both_running.wait()
+            raise OSError("stopped")
+
+        both_running, model_dir = threading.Barrier(2, timeout=120), str(tmp_path)
+        monkeypatch.setattr(Search, "run", search)
+        monkeypatch.setattr(final_model, "cross_validate", failing_report)
+        with pytest.raises(OSError, match="stopped"):
+            final_model.build_final_model(spark, tiny_dir, model_dir)
+        with pytest.raises(FileNotFoundError):
+            DefaultModel.load(spark, model_dir)
