@@ -39,9 +39,13 @@ def decide_requests(
     output_dir: str,
     threshold: float = DECISION_THRESHOLD,
     interval: str | None = None,
+    history: forms.HistoryIndex | None = None,
 ) -> StreamingQuery:
-    """Append one decision per request: ``accept``, ``reject`` or ``invalid``."""
-    history = forms.HistoryIndex(deliveries.sparkSession, history_dir, model.feature_set)
+    """Append one decision per request: ``accept``, ``reject`` or ``invalid``.
+
+    Pass ``history`` if the model's features have already been rolled up from ``history_dir``.
+    """
+    history = history or forms.HistoryIndex(deliveries.sparkSession, history_dir, model.feature_set)
 
     def decide(checked: DataFrame) -> DataFrame:
         scored = model.score(history.extend(forms.as_applications(checked)))
