@@ -30,6 +30,7 @@ from riskloom.ml.selection import eliminate, select_inputs
 from riskloom.ml.trees import TreeEnsemble
 from riskloom.ml.tuning import SEARCH_SPACE, Search, best_trial, remembered
 from riskloom.ml.validation import (
+    Score,
     cross_validate,
     fit_folds,
     prepare_folds,
@@ -291,3 +292,36 @@ def test_tables_of_the_same_rows_share_one_fitted_preprocessing_per_fold(rows):
     for shared, alone in zip(many, prepare_folds(rows, filling), strict=True):
         assert shared.training.collect() == alone.training.collect()
         assert shared.held_out.collect() == alone.held_out.collect()
+
+
+def test_many_guided_trials_are_foreseen_and_none_is_changed_by_that(spark):
+    def score(settings):
+        return -(math.log10(settings.learning_rate / 0.05) ** 2) - settings.max_depth / 8
+
+    hints = []
+    trials = Search().run(score, 42, lambda likely: hints.append(next(likely, None)))
+    assert trials == Search().run(score, 42) and len(hints) == 20
+    assert sum(hint == trial.settings for hint, trial in zip(hints, trials[11:])) >= 8
+
+
+@pytest.mark.parametrize(("cores", "early"), [(4, 0), (6, 1), (12, 3), (96, 3)])
+def test_spare_cores_fit_expected_settings_once_and_score_none_unasked(
+    folds, monkeypatch, cores, early
+):
+    class Watched(SampledFolds):
+        def fit(self, settings, seed):
+            fitted.append(settings.tree_count)
+            return super().fit(settings, seed)
+
+        def scores(self, models):
+            scored.append(len(models[0][0].roots))
+            return [[Score(1, len(trees.roots) / 10)] for (trees,) in models]
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+    fitted, scored, sampled = [], [], Watched(folds, max_rows=400)
+    first, *later = (replace(SMALL, tree_count=count) for count in range(1, 7))
+    sampled.expect(later)
+    aucs = [sampled.validation_auc(settings, seed=1) for settings in (first, later[0])]
+    sampled.finish()
+    assert aucs == pytest.approx([0.1, 0.2]) and scored == [1, 2]
+    assert sorted(fitted) == list(range(1, 2 + max(early, 1)))

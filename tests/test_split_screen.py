@@ -52,3 +52,24 @@ def test_histograms_sum_each_row_once(step, inputs):
     counter = BinCounter(codes)
     np.testing.assert_array_equal(counter.sums(rows, numbers, np.array(inputs)), expected)
     np.testing.assert_array_equal(counter.sums(rows, numbers, None)[inputs], expected)
+
+
+@pytest.mark.parametrize("step", [1, 2])
+def test_inputs_with_one_usual_bin_are_counted_from_their_other_rows_alone(step, monkeypatch):
+    random, rows = np.random.default_rng(1), np.arange(0, 5_000, step)
+    is_unusual = random.random((5_000, 4)) < [0, 0.001, 0.05, 0.1]
+    codes = np.where(is_unusual, random.integers(0, BINS, (5_000, 4)), [0, 31, 7, 0])
+    numbers = random.integers(-(2**38), 2**38, 5_000).astype(float)
+    expected = [np.bincount(column[rows], numbers[rows], BINS) for column in codes.T]
+    counter = BinCounter(codes.astype(np.uint8))
+    monkeypatch.delattr(counter, "high")
+    np.testing.assert_array_equal(counter.sums(rows, numbers, None), expected)
+
+
+@pytest.mark.parametrize("inputs", [[1], [0, 1, 5, 24, 28], list(range(28, -1, -1))])
+@pytest.mark.parametrize("column_fraction", [0.3, 1.0])
+def test_a_shared_counter_gives_the_trees_of_a_fresh_one(inputs, column_fraction):
+    whole, inputs = planted(5_000), np.array(inputs)
+    settings = BoostingSettings(5, tree_count=4, column_fraction=column_fraction)
+    sample, shared = whole.with_inputs(inputs), BinCounter(whole.codes).with_inputs(inputs)
+    np.testing.assert_equal(tuple(sample.fit(settings, 3, shared)), tuple(sample.fit(settings, 3)))
