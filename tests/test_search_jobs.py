@@ -7,10 +7,10 @@ import pytest
 from pyspark.ml import Pipeline
 
 from riskloom.ml.examples import InputAssembler, Preprocessor
-from riskloom.ml.learners import BoostingSettings
+from riskloom.ml.learners import BoostingSettings, boosted_trees
 from riskloom.ml.stage import save_model
 from riskloom.ml.tuning import SEARCH_SPACE, Range, Search, Trial
-from riskloom.ml.validation import prepare_folds
+from riskloom.ml.validation import cross_validate, cross_validate_all, prepare_folds
 from riskloom.plans import final_model, selection, training
 from riskloom.plans.feature_tables import with_history
 from riskloom.plans.history_sql import POS_FEATURES_WIDE
@@ -167,6 +167,23 @@ def planted(spark):
     return prepare_folds(rows, plain), plain.examples(rows)
 
 
+@pytest.mark.parametrize(("values_per_core", "is_cached"), [(10**8, True), (1, False)])
+def test_compared_learners_share_cached_vectors_only_if_they_fit_into_memory(
+    planted, monkeypatch, values_per_core, is_cached
+):
+    class Watched(Pipeline):
+        def _fit(self, dataset):
+            seen.append(dataset.storageLevel.useMemory)
+            return super()._fit(dataset)
+
+    seen, (folds, _), trees = [], planted, boosted_trees(STUMPS, seed=1)
+    monkeypatch.setattr("riskloom.ml.validation.CACHED_VALUES_PER_CORE", values_per_core)
+    (scores,) = cross_validate_all([(folds, [Watched(stages=[trees])] * 2)])
+    assert seen == [is_cached] * 6
+    assert not any(fold.training.storageLevel.useMemory for fold in folds)
+    assert scores == [cross_validate(folds, trees)] * 2
+
+
 @pytest.fixture
 def use_planted_examples(planted, monkeypatch):
     """Skip the feature table and the preprocessing, which the tests above already cover."""
@@ -195,6 +212,25 @@ class TestReportsOnAPlantedSignal:
         assert sorted(row[:2] for row in curve.collect()) == [(0, 8), (1, 3), (2, 1)]
         assert ("signal",) in read_table(spark, str(tmp_path), "selected_features").collect()
 
+    def test_the_selected_inputs_are_fitted_beside_the_comparison_and_saved_after_it(
+        self, spark, tiny_dir, tmp_path, monkeypatch
+    ):
+        def keep_inputs(examples, _):
+            both_running.wait()
+            return examples.training
+
+        def failing_comparison(*_):
+            both_running.wait()
+            raise OSError("stopped")
+
+        both_running, model_dir = threading.Barrier(2, timeout=120), str(tmp_path)
+        monkeypatch.setattr(selection, "keep_inputs", keep_inputs)
+        monkeypatch.setattr(selection, "rank_setups", failing_comparison)
+        with pytest.raises(OSError, match="stopped"):
+            selection.run_selection(spark.range(9), tiny_dir, model_dir, 1, STUMPS)
+        with pytest.raises(FileNotFoundError):
+            DefaultModel.load(spark, model_dir)
+
     def test_tuning(self, spark, tiny_dir, tmp_path):
         trials = training.tune_hyperparameters(spark, tiny_dir, str(tmp_path), SHORT_SEARCH)
         (best,) = trials.where("is_best").collect()
